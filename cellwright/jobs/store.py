@@ -146,7 +146,7 @@ def row_width_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_row_counts(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
+def approx_row_counts(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct row keys with a current cell, per table."""
     return current(spark, root).groupBy("table_name").agg(
         F.approx_count_distinct("row_key", rsd).cast("double").alias("rows")

@@ -31,7 +31,7 @@ RECORDS = "/data/records/"
 
 
 def _dir_blocks(spark: SparkSession, root: str, directory: str) -> DataFrame:
-    return directory_blocks(catalog.file_blocks(spark, root), directory)
+    return catalog.spread(directory_blocks(catalog.file_blocks(spark, root), directory))
 
 
 def _dir_lines(spark: SparkSession, root: str, directory: str, **kw) -> DataFrame:
@@ -91,7 +91,7 @@ def numbered_line_scan(spark: SparkSession, root: str, directory: str = FREE_TEX
 def multi_input_union(spark: SparkSession, root: str,
                       inputs: Sequence[tuple[str, str]] = (("qty", QUANTITIES), ("incoming", INCOMING))) -> DataFrame:
     """Each input directory is read by its own reader, then all lines are unioned (duplicates kept)."""
-    blocks = catalog.file_blocks(spark, root)
+    blocks = catalog.spread(catalog.file_blocks(spark, root))
     parts = [
         file_lines(directory_blocks(blocks, directory)).select(F.lit(source).alias("source"), "path", "line")
         for source, directory in inputs
@@ -103,7 +103,7 @@ def multi_input_union(spark: SparkSession, root: str,
 
 
 def file_line_stats(spark: SparkSession, root: str) -> DataFrame:
-    return fls.line_stats(visible_blocks(catalog.file_blocks(spark, root)))
+    return fls.line_stats(catalog.spread(visible_blocks(catalog.file_blocks(spark, root))))
 
 
 def repeated_lines(spark: SparkSession, root: str, directory: str = FREE_TEXT) -> DataFrame:
@@ -136,7 +136,7 @@ def item_totals_job(spark: SparkSession, root: str, output: str | None = None,
     Buckets are written as ``item<TAB>total`` lines sorted by item bytes.
     """
     output = output or work_path(spark, "item_totals")
-    blocks = catalog.file_blocks(spark, root)
+    blocks = catalog.spread(catalog.file_blocks(spark, root))
     lines = None
     for directory in inputs:
         part = file_lines(directory_blocks(blocks, directory))

@@ -195,3 +195,19 @@ FILE_REASSEMBLY = """
 SELECT path, CAST(sum(octet_length(encode(data))) AS BIGINT) AS size, count(*) AS blocks
 FROM file_blocks GROUP BY path
 """
+
+WORD_COUNT_TABLE_JOB = _tokens("/data/wc/") + """
+SELECT word AS row_key, 'content' AS family, 'count' AS qualifier, CAST(count(*) AS VARCHAR) AS value
+FROM tokens GROUP BY word
+"""
+
+WORD_COUNT_TABLE_REFRESH = _tokens("/data/wc/") + """
+SELECT word AS row_key, CAST(count(*) AS VARCHAR) AS value FROM tokens GROUP BY word
+"""
+
+WORD_COUNT_LOOKUP = _tokens("/data/wc/") + """
+, counts AS (SELECT word, count(*) AS cnt FROM tokens GROUP BY word),
+top AS (SELECT word FROM counts ORDER BY cnt DESC, word ASC LIMIT 10),
+asked AS (SELECT word FROM top UNION SELECT upper(word) FROM top UNION SELECT 'no-such-word')
+SELECT c.word, CAST(c.cnt AS VARCHAR) AS count FROM counts c WHERE c.word IN (SELECT word FROM asked)
+"""

@@ -49,25 +49,31 @@ def _join_pieces(order: str = "block_no") -> Column:
 # ---------------------------------------------------------------- tokens
 
 
-def file_tokens(blocks: DataFrame) -> DataFrame:
-    """One row ``(path, word)`` per token occurrence; a token cut across blocks is one row."""
-    cut = blocks.select("path", "block_no", split_tokens("data").alias("parts"))
+def file_tokens(blocks: DataFrame, flag: str | None = None) -> DataFrame:
+    """One row ``(path, word)`` per token occurrence; a token cut across blocks is one row.
 
-    whole = cut.select("path", F.explode(_interior(F.col("parts"))).alias("word"))
+    With ``flag`` (a boolean column of ``blocks``), each token also carries
+    ``flag``: true when any of its pieces comes from a flagged block.
+    """
+    extra = [flag] if flag else []
+    cut = blocks.select("path", "block_no", *extra, split_tokens("data").alias("parts"))
+
+    whole = cut.select("path", *extra, F.explode(_interior(F.col("parts"))).alias("word"))
 
     # Per-block columns are computed before the generator: Spark evaluates
     # expressions beside a generator once per generated row.
     edges = (
-        cut.select("path", "block_no", (F.size("parts") - 1).alias("t"), _edges(F.col("parts")).alias("e"))
-        .select("path", "block_no", "t", F.inline("e"))
+        cut.select("path", "block_no", *extra, (F.size("parts") - 1).alias("t"), _edges(F.col("parts")).alias("e"))
+        .select("path", "block_no", *extra, "t", F.inline("e"))
         .withColumn("t_last", F.when(F.col("j") == F.col("t"), F.col("t")).otherwise(F.lit(0)))
     )
     ctx = ordered_context(edges, ["path"], ["block_no", "j"], totals=["t_last"])
+    aggs = [_join_pieces().alias("word")] + ([F.max(flag).alias(flag)] if flag else [])
     joined = (
         ctx.where(F.col("piece") != "")
         .groupBy("path", (F.col("t_last_before") + F.col("j")).alias("idx"))
-        .agg(_join_pieces().alias("word"))
-        .select("path", "word")
+        .agg(*aggs)
+        .select("path", *extra, "word")
     )
     return whole.unionByName(joined)
 

@@ -142,6 +142,21 @@ class CellStore:
         if not self.exists(table):
             self.create(table, families, **kw)
 
+    def note(self, table: str, key: str) -> str | None:
+        """A small named note kept beside a table (e.g. how far it is up to date)."""
+        path = f"{self.table_dir(table)}/_note_{key}"
+        return self._read_text(path) if self._exists(path) else None
+
+    def set_note(self, table: str, key: str, value: str) -> None:
+        """Record a note as a new file; earlier values are kept as numbered files."""
+        path = f"{self.table_dir(table)}/_note_{key}"
+        if self._exists(path):
+            n = 1
+            while self._exists(f"{path}.{n}"):
+                n += 1
+            self._fs.rename(self._Path(path), self._Path(f"{path}.{n}"))
+        self._write_text(path, value)
+
     # -- writes
 
     def _checked(self, tables: Sequence[str], cells: DataFrame) -> DataFrame:

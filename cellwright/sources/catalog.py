@@ -81,6 +81,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when the input has fewer splits than cores.
+
+    A large table already has many splits and is left as it is; a small one
+    stored as a single row group would otherwise run its CPU-heavy text work
+    in one task.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def file_blocks(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "file_blocks")
 
@@ -98,4 +109,4 @@ def goods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "documents")
+    return spread(read_table(spark, root, "documents").select("doc_id", "text"))
