@@ -211,3 +211,7 @@ top AS (SELECT word FROM counts ORDER BY cnt DESC, word ASC LIMIT 10),
 asked AS (SELECT word FROM top UNION SELECT upper(word) FROM top UNION SELECT 'no-such-word')
 SELECT c.word, CAST(c.cnt AS VARCHAR) AS count FROM counts c WHERE c.word IN (SELECT word FROM asked)
 """
+
+PIPE_MAP_REDUCE = _items("/data/qty/") + """
+SELECT item AS key, CAST(sum(qty) AS VARCHAR) AS value FROM valid_items GROUP BY item
+"""
