@@ -49,7 +49,7 @@ def _join_pieces(order: str = "block_no") -> Column:
 # ---------------------------------------------------------------- tokens
 
 
-def file_tokens(blocks: DataFrame, flag: str | None = None) -> DataFrame:
+def file_tokens(blocks: DataFrame, flag: str | None = None, seg_bits: int = 16) -> DataFrame:
     """One row ``(path, word)`` per token occurrence; a token cut across blocks is one row.
 
     With ``flag`` (a boolean column of ``blocks``), each token also carries
@@ -67,7 +67,7 @@ def file_tokens(blocks: DataFrame, flag: str | None = None) -> DataFrame:
         .select("path", "block_no", *extra, "t", F.inline("e"))
         .withColumn("t_last", F.when(F.col("j") == F.col("t"), F.col("t")).otherwise(F.lit(0)))
     )
-    ctx = ordered_context(edges, ["path"], ["block_no", "j"], totals=["t_last"])
+    ctx = ordered_context(edges, ["path"], ["block_no", "j"], totals=["t_last"], seg_bits=seg_bits)
     aggs = [_join_pieces().alias("word")] + ([F.max(flag).alias(flag)] if flag else [])
     joined = (
         ctx.where(F.col("piece") != "")
@@ -208,7 +208,7 @@ def _assemble(placed: DataFrame, numbered: bool, offsets: bool) -> DataFrame:
     return placed.groupBy("path", "idx").agg(*aggs).drop("idx")
 
 
-def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False) -> DataFrame:
+def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False, seg_bits: int = 16) -> DataFrame:
     """Lines of every file in ``blocks``: ``(path, [line_no], [offset], line)``.
 
     ``line_no`` counts from 1 per file; ``offset`` is the UTF-8 byte position
@@ -216,7 +216,7 @@ def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False)
     terminator adds no line, and a line cut across blocks appears once, whole.
     """
     blocks = blocks.select("path", "block_no", "data")
-    ctx = _line_edge_context(blocks)
+    ctx = _line_edge_context(blocks, seg_bits)
     out = ["path"] + (["line_no"] if numbered else []) + (["offset"] if offsets else []) + ["line"]
     parts = split_lines("data")
 
