@@ -229,3 +229,8 @@ mem AS (SELECT row_key AS owner_key,
 SELECT a.account_key, a.owner_key, m.owner_name, a.account_name
 FROM acc a JOIN mem m ON a.owner_key = m.owner_key
 """
+
+STREAM_LATE_PUTS = LATE_PUTS.replace(
+    "SELECT DISTINCT p.put_id, p.table_name, p.row_key, p.family, p.qualifier, p.seq,",
+    "SELECT DISTINCT p.put_id,",
+)

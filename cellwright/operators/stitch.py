@@ -49,39 +49,54 @@ def _join_pieces(order: str = "block_no") -> Column:
 # ---------------------------------------------------------------- tokens
 
 
-def file_tokens(blocks: DataFrame, flag: str | None = None, seg_bits: int = 16) -> DataFrame:
-    """One row ``(path, word)`` per token occurrence; a token cut across blocks is one row.
-
-    With ``flag`` (a boolean column of ``blocks``), each token also carries
-    ``flag``: true when any of its pieces comes from a flagged block.
-    """
+def token_edges(blocks: DataFrame, flag: str | None = None) -> DataFrame:
+    """The first and last token piece of every block, with the block's piece count."""
     extra = [flag] if flag else []
     cut = blocks.select("path", "block_no", *extra, split_tokens("data").alias("parts"))
-
-    whole = cut.select("path", *extra, F.explode(_interior(F.col("parts"))).alias("word"))
-
     # Per-block columns are computed before the generator: Spark evaluates
     # expressions beside a generator once per generated row.
-    edges = (
+    return (
         cut.select("path", "block_no", *extra, (F.size("parts") - 1).alias("t"), _edges(F.col("parts")).alias("e"))
         .select("path", "block_no", *extra, "t", F.inline("e"))
         .withColumn("t_last", F.when(F.col("j") == F.col("t"), F.col("t")).otherwise(F.lit(0)))
     )
+
+
+def interior_tokens(blocks: DataFrame, flag: str | None = None) -> DataFrame:
+    """Tokens lying strictly inside a block: whole whatever the neighbours are."""
+    extra = [flag] if flag else []
+    return blocks.select("path", *extra, F.explode(_interior(split_tokens("data"))).alias("word"))
+
+
+def assemble_tokens(edges: DataFrame, flag: str | None = None, seg_bits: int = 16) -> DataFrame:
+    """Join edge pieces of neighbouring blocks into the tokens that cross block cuts."""
+    extra = [flag] if flag else []
     ctx = ordered_context(edges, ["path"], ["block_no", "j"], totals=["t_last"], seg_bits=seg_bits)
     aggs = [_join_pieces().alias("word")] + ([F.max(flag).alias(flag)] if flag else [])
-    joined = (
+    return (
         ctx.where(F.col("piece") != "")
         .groupBy("path", (F.col("t_last_before") + F.col("j")).alias("idx"))
         .agg(*aggs)
         .select("path", *extra, "word")
     )
+
+
+def file_tokens(blocks: DataFrame, flag: str | None = None, seg_bits: int = 16) -> DataFrame:
+    """One row ``(path, word)`` per token occurrence; a token cut across blocks is one row.
+
+    With ``flag`` (a boolean column of ``blocks``), each token also carries
+    ``flag``: true when any of its pieces comes from a flagged block.
+    """
+    whole = interior_tokens(blocks, flag)
+    joined = assemble_tokens(token_edges(blocks, flag), flag, seg_bits)
     return whole.unionByName(joined)
 
 
 # ---------------------------------------------------------------- lines
 
 
-def _line_edges(blocks: DataFrame) -> DataFrame:
+def line_edges(blocks: DataFrame) -> DataFrame:
+    """The first and last line piece of every block, with byte and line-end facts."""
     cut = (
         blocks.select(
             "path",
@@ -111,7 +126,7 @@ def _line_edges(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _line_edge_context(blocks: DataFrame, seg_bits: int = 16) -> DataFrame:
+def _line_edge_context(edges: DataFrame, seg_bits: int = 16) -> DataFrame:
     """Edge pieces with their raw piece index, byte base and phantom counts.
 
     One window pass per ``(path, block_no >> seg_bits)`` plus a pass over the
@@ -123,7 +138,7 @@ def _line_edge_context(blocks: DataFrame, seg_bits: int = 16) -> DataFrame:
     in earlier blocks), bytes_before, phantom (this row is the phantom LF
     piece) and phantoms_before (phantoms in earlier blocks).
     """
-    edges = _line_edges(blocks).withColumn("_seg", F.shiftright("block_no", seg_bits))
+    edges = edges.withColumn("_seg", F.shiftright("block_no", seg_bits))
     w = Window.partitionBy("path", "_seg").orderBy("block_no", "j")
     whole = Window.partitionBy("path", "_seg")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -208,6 +223,20 @@ def _assemble(placed: DataFrame, numbered: bool, offsets: bool) -> DataFrame:
     return placed.groupBy("path", "idx").agg(*aggs).drop("idx")
 
 
+def interior_lines(blocks: DataFrame) -> DataFrame:
+    """Lines lying strictly inside a block (between two of its line ends): always whole."""
+    return blocks.select("path", F.explode(_interior(split_lines("data"))).alias("line"))
+
+
+def assemble_lines(edges: DataFrame, seg_bits: int = 16) -> DataFrame:
+    """Lines that touch a block cut, joined from the edge pieces of ``line_edges``."""
+    ctx = _line_edge_context(edges, seg_bits)
+    rows = ctx.withColumn("block_phantom", F.col("phantom")).withColumn(
+        "block_phantoms_before", F.col("phantoms_before")
+    )
+    return _assemble(_place(rows), False, False)
+
+
 def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False, seg_bits: int = 16) -> DataFrame:
     """Lines of every file in ``blocks``: ``(path, [line_no], [offset], line)``.
 
@@ -216,7 +245,7 @@ def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False,
     terminator adds no line, and a line cut across blocks appears once, whole.
     """
     blocks = blocks.select("path", "block_no", "data")
-    ctx = _line_edge_context(blocks, seg_bits)
+    ctx = _line_edge_context(line_edges(blocks), seg_bits)
     out = ["path"] + (["line_no"] if numbered else []) + (["offset"] if offsets else []) + ["line"]
     parts = split_lines("data")
 
@@ -224,9 +253,7 @@ def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False,
         edge_rows = ctx.withColumn("block_phantom", F.col("phantom")).withColumn(
             "block_phantoms_before", F.col("phantoms_before")
         )
-        assembled = _assemble(_place(edge_rows), False, False)
-        whole = blocks.select("path", F.explode(_interior(parts)).alias("line"))
-        return whole.unionByName(assembled)
+        return interior_lines(blocks).unionByName(_assemble(_place(edge_rows), False, False))
 
     # Numbered or positioned lines: every piece meets its block's base values
     # in one join; edge pieces are then grouped, interior pieces are whole.

@@ -263,6 +263,8 @@ class CellStore:
         path = f"{self.table_dir(table)}/g={gen}"
         if not self._children(path):
             return self.spark.createDataFrame([], STORED)
+        # Batches may have been added since this path was last listed.
+        self.spark.catalog.refreshByPath(path)
         return self.spark.read.schema(STORED).option("basePath", path).parquet(path)
 
     def scan(self, table: str) -> DataFrame:
