@@ -27,24 +27,26 @@ def as_of(puts: DataFrame, at: str | dt.datetime) -> DataFrame:
     return puts.where(F.col("loaded_at") <= moment(at))
 
 
-def late_puts(valid: DataFrame) -> DataFrame:
+def late_puts(valid: DataFrame, keep_all: bool = False) -> DataFrame:
     """Valid puts that arrived after a newer write to the same cell had arrived.
 
     For each put, the greatest ``seq`` among puts of the same cell that
     arrived strictly earlier is a running maximum in arrival order. Puts are
     first combined per (cell, arrival time), then scanned with
     ``ordered_context`` in arrival-time segments, so a hot cell with a large
-    share of all writes is still spread over many tasks.
+    share of all writes is still spread over many tasks. With ``keep_all``
+    every put is returned with its ``newer_seq`` (null when none arrived before).
     """
-    micros = F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("loaded_at"))
     arrivals = valid.groupBy(*CELL_KEYS, micros.alias("t")).agg(F.max("seq").alias("arrived_max"))
     seen = ordered_context(
         arrivals, CELL_KEYS, ["t"], totals={"arrived_max": "max"}, seg_bits=ARRIVAL_SEG_BITS
     ).select(*CELL_KEYS, "t", F.col("arrived_max_before").alias("newer_seq"))
+    flagged = valid.select("put_id", *CELL_KEYS, "seq", micros.alias("t")).join(seen, [*CELL_KEYS, "t"])
+    if keep_all:
+        return flagged.drop("t")
     return (
-        valid.select("put_id", *CELL_KEYS, "seq", micros.alias("t"))
-        .join(seen, [*CELL_KEYS, "t"])
-        .where(F.col("newer_seq") > F.col("seq"))
+        flagged.where(F.col("newer_seq") > F.col("seq"))
         .select("put_id", *CELL_KEYS, "seq", "newer_seq")
         .distinct()
     )

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cellwright.functions.text import fields
 from cellwright.operators import cells as cl
+from cellwright.operators import history as hs
 from cellwright.operators import fields as fld
 from cellwright.operators import indexes as ix
 from cellwright.sinks.store import CellStore
@@ -160,54 +160,79 @@ def secondary_index_result(spark: SparkSession, store_root: str, table: str, qua
     return store_result(spark, store_root, tuple(f"{table}-{q}" for q in qualifiers)).where(F.col("value") != "")
 
 
-# Output of the late-put detector and the state it keeps per cell.
 LATE = T.StructType([T.StructField("put_id", T.LongType()), T.StructField("newer_seq", T.LongType())])
-LATE_STATE = T.StructType([T.StructField("max_seq", T.LongType()), T.StructField("emitted", T.ArrayType(T.LongType()))])
-
-
-def _late_in_group(key, frames, state):
-    """Per cell: flag puts for which a strictly earlier arrival had a higher seq."""
-    import pandas as pd
-
-    seen = None
-    emitted: set[int] = set()
-    if state.exists:
-        seen, prior = state.get
-        emitted = set(prior or [])
-    rows = pd.concat(list(frames), ignore_index=True)
-    out_ids, out_seq = [], []
-    for _, group in rows.sort_values("loaded_at").groupby("loaded_at", sort=True):
-        if seen is not None:
-            for pid, seq in zip(group["put_id"], group["seq"]):
-                if seq < seen and int(pid) not in emitted:
-                    out_ids.append(int(pid))
-                    out_seq.append(int(seen))
-                    emitted.add(int(pid))
-        top = int(group["seq"].max())
-        seen = top if seen is None else max(seen, top)
-    state.update((seen, sorted(emitted)))
-    yield pd.DataFrame({"put_id": out_ids, "newer_seq": out_seq}, columns=["put_id", "newer_seq"])
-
-
-def stream_late_puts(puts: DataFrame, families: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Flag late puts on arrival, once each, with per-cell state in the state store.
+
+
+class LatePutState:
+    """State of the late-put detector below ``root``.
+
+    ``seen/batch=<id>`` holds, per cell, the highest seq that arrived in that
+    batch; ``late/batch=<id>`` holds the puts flagged in that batch. Both are
+    written once per batch id, so a replayed batch changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _done(self, part: str, batch_id: int) -> bool:
+        return bool(self._fs.exists(self._Path(f"{self.root}/{part}/batch={batch_id}/_SUCCESS")))
+
+    def _read(self, part: str, before: int) -> DataFrame | None:
+        if not self._fs.exists(self._Path(f"{self.root}/{part}")):
+            return None
+        self.spark.catalog.refreshByPath(f"{self.root}/{part}")
+        return self.spark.read.parquet(f"{self.root}/{part}").where(F.col("batch") < before).drop("batch")
+
+    def apply(self, valid: DataFrame, batch_id: int) -> None:
+        if self._done("late", batch_id):
+            return
+        keys = cl.CELL_KEYS
+        seen = self._read("seen", batch_id)
+        earlier = (
+            seen.groupBy(*keys).agg(F.max("seq").alias("prior")) if seen is not None
+            else self.spark.createDataFrame([], "table_name string, row_key string, family string, "
+                                                "qualifier string, prior bigint")
+        )
+        # Within the batch: the running maximum of strictly earlier arrivals.
+        flagged = hs.late_puts(valid, keep_all=True).join(earlier, keys, "left").select(
+            "put_id", "seq", F.greatest("newer_seq", "prior").alias("newer_seq")
+        ).where(F.col("newer_seq") > F.col("seq"))
+        emitted = self._read("late", batch_id)
+        if emitted is not None:
+            flagged = flagged.join(emitted.select("put_id"), "put_id", "left_anti")
+        flagged.select("put_id", "newer_seq").distinct().write.mode("overwrite").parquet(
+            f"{self.root}/late/batch={batch_id}"
+        )
+        valid.groupBy(*keys).agg(F.max("seq").alias("seq")).write.mode("overwrite").parquet(
+            f"{self.root}/seen/batch={batch_id}"
+        )
+
+    def result(self) -> DataFrame:
+        late = self._read("late", 1 << 62)
+        if late is None:
+            return self.spark.createDataFrame([], LATE)
+        return late.groupBy("put_id").agg(F.max("newer_seq").alias("newer_seq"))
+
+
+def stream_late_puts(puts: DataFrame, families: DataFrame, state_root: str, checkpoint: str) -> StreamingQuery:
+    """Flag late puts on arrival, once each.
 
     Micro-batches must follow arrival order (a batch never holds an arrival
-    time earlier than a previous batch's); within a batch, puts are ordered
-    by their arrival time.
+    time earlier than a previous batch's). Within a batch the running maximum
+    over arrival time comes from the batch job's segmented scan; across
+    batches it comes from the per-cell maxima of earlier batches.
     """
-    valid = cl.valid_puts(puts, families).select(*cl.CELL_KEYS, "put_id", "seq", "loaded_at")
-    flagged = valid.groupBy(*cl.CELL_KEYS).applyInPandasWithState(
-        _late_in_group, LATE, LATE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return (
-        flagged.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .start()
-    )
-
-
-def late_puts_result(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(LATE).parquet(output).groupBy("put_id").agg(F.max("newer_seq").alias("newer_seq"))
+    state = LatePutState(puts.sparkSession, state_root)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        state.apply(cl.valid_puts(batch, families), batch_id)
+
+    return puts.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint).start()
+
+
+def late_puts_result(spark: SparkSession, state_root: str) -> DataFrame:
+    return LatePutState(spark, state_root).result()
