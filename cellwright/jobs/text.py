@@ -16,7 +16,7 @@ from cellwright.operators import fields as fld
 from cellwright.operators import files as fls
 from cellwright.operators import records as rec
 from cellwright.operators import wordcount as wc
-from cellwright.operators.stitch import file_lines
+from cellwright.operators.stitch import file_lines, numbered_line_parity
 from cellwright.plans.joins import broadcast_if_small
 from cellwright.session import work_path
 from cellwright.sinks.text import read_tab_lines, tab_line, write_bucketed, write_lines
@@ -157,14 +157,16 @@ def item_totals_quarantine(spark: SparkSession, root: str, quarantine: str | Non
     so valid and quarantined lines together account for every line.
     """
     quarantine = quarantine or work_path(spark, "item_quarantine")
-    parsed = fld.parse_items(_dir_lines(spark, root, directory, numbered=True))
+    # Only invalid lines need numbers: the filter reaches the pieces before
+    # they meet their block's line base, so valid lines never move for it.
+    numbered = fld.parse_items(_dir_lines(spark, root, directory, numbered=True))
     (
-        parsed.where(F.col("reason").isNotNull())
+        numbered.where(F.col("reason").isNotNull())
         .select("path", "line_no", "line", "reason")
         .write.mode("errorifexists")
         .parquet(quarantine)
     )
-    valid = parsed.where(F.col("reason").isNull())
+    valid = fld.parse_items(_dir_lines(spark, root, directory)).where(F.col("reason").isNull())
     return valid.groupBy("item").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("qty").cast("bigint")).alias("total")
     )
@@ -251,7 +253,7 @@ def line_parity_job(spark: SparkSession, root: str, output: str | None = None,
                     directory: str = RECORDS) -> DataFrame:
     """Odd- and even-line sums of the record files into two labelled bucket folders."""
     output = output or work_path(spark, "line_parity")
-    sums = rec.line_parity_sums(_dir_lines(spark, root, directory, numbered=True))
+    sums = rec.parity_rows(numbered_line_parity(_dir_blocks(spark, root, directory), rec.checked_line_int()))
     write_bucketed(sums, "bucket", [F.col("label")], tab_line("label", "total"), output)
     return read_tab_lines(spark, output, "label", "total").select(
         F.col("bucket").cast("int"), "label", "total"

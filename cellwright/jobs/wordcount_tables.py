@@ -91,14 +91,14 @@ def word_count_lookup(spark: SparkSession, root: str, words: Sequence[str] | Non
     upper-case forms and one absent word, all derived from the data.
     """
     cs = _store(spark, store)
-    counts = wc.word_count(_dir_blocks(spark, root, FREE_TEXT))
-    rebuild(cs, counts, _families(spark, root))
+    rebuild(cs, wc.word_count(_dir_blocks(spark, root, FREE_TEXT)), _families(spark, root))
+    table = cs.scan(WORDCOUNT_TABLE).select(F.col("row_key").alias("word"), F.col("value").alias("count"))
     if words is None:
-        top = counts.orderBy(F.col("cnt").desc(), F.col("word").asc()).limit(10).select("word")
+        # The most frequent words come from the stored table itself.
+        top = table.orderBy(F.col("count").cast("bigint").desc(), F.col("word").asc()).limit(10).select("word")
         asked = top.unionByName(top.select(F.upper("word").alias("word"))).unionByName(
             spark.createDataFrame([(ABSENT_WORD,)], "word string")
         )
     else:
         asked = spark.createDataFrame([(w,) for w in words], "word string")
-    table = cs.scan(WORDCOUNT_TABLE).select(F.col("row_key").alias("word"), F.col("value").alias("count"))
     return table.join(asked.distinct(), "word", "left_semi")

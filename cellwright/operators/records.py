@@ -54,22 +54,35 @@ def range_bucket_counts(values: DataFrame, bounds: Sequence[int] = RANGE_BOUNDS)
     )
 
 
+def checked_line_int() -> Column:
+    """The whole line as a 32-bit integer; any other line fails the job."""
+    value = strict_int("line")
+    failure = F.raise_error(F.concat(F.lit("line is not an integer: "), F.col("line")))
+    return F.when(value.isNotNull(), value).otherwise(failure.cast("int")).cast("bigint")
+
+
 def line_parity_sums(numbered: DataFrame, labels: Sequence[str] = PARITY_LABELS) -> DataFrame:
     """Sum whole-line integers of odd lines into bucket 0 and even lines into bucket 1.
 
-    Each line must be exactly an integer; anything else fails the job. A parity
-    with no lines gives no row.
+    ``numbered`` has ``line_no`` and ``line``. Each line must be exactly an
+    integer; anything else fails the job. A parity with no lines gives no row.
     """
-    value = strict_int("line")
-    failure = F.raise_error(F.concat(F.lit("line is not an integer: "), F.col("line")))
-    checked = F.when(value.isNotNull(), value).otherwise(failure.cast("int")).cast("bigint")
     bucket = F.pmod(F.col("line_no") + 1, F.lit(2)).cast("int")
     return (
         numbered.groupBy(bucket.alias("bucket"))
-        .agg(F.sum(checked).alias("total"))
+        .agg(F.sum(checked_line_int()).alias("total"))
         .select(
             "bucket",
             F.when(F.col("bucket") == 0, F.lit(labels[0])).otherwise(F.lit(labels[1])).alias("label"),
             "total",
         )
     )
+
+
+def parity_rows(sums: DataFrame, labels: Sequence[str] = PARITY_LABELS) -> DataFrame:
+    """``odd, lines, total`` per parity into labelled buckets; empty parities give no row."""
+    return sums.where(F.col("lines") > 0).select(
+        F.when(F.col("odd"), F.lit(0)).otherwise(F.lit(1)).cast("int").alias("bucket"),
+        F.when(F.col("odd"), F.lit(labels[0])).otherwise(F.lit(labels[1])).alias("label"),
+        "total",
+    )

@@ -283,3 +283,54 @@ def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False,
     whole = placed.where(~is_edge).withColumnRenamed("piece", "line").select(*out)
     assembled = _assemble(placed.where(is_edge), numbered, offsets).select(*out)
     return whole.unionByName(assembled)
+
+
+def numbered_line_parity(blocks: DataFrame, value: Column, seg_bits: int = 16) -> DataFrame:
+    """Per line-number parity, the count and sum of ``value`` (an expression of ``line``).
+
+    Returns ``odd`` (boolean: line number is odd), ``lines`` and ``total``.
+    Lines inside a block are combined per block before anything moves: the
+    block's partial sums by local position parity meet the block's line base
+    in a join of one row per block. Only lines crossing block cuts are
+    assembled and numbered one by one.
+    """
+    blocks = blocks.select("path", "block_no", "data")
+    ctx = _line_edge_context(line_edges(blocks), seg_bits)
+    base = ctx.where(F.col("j") == 0).select(
+        "path",
+        "block_no",
+        # Parity offset of the block's interior lines: line_no = base + j.
+        F.pmod(F.col("raw_before") + 1 - F.col("phantoms_before") - F.col("phantom").cast("long"), F.lit(2)).alias("p"),
+    )
+    inner = blocks.select("path", "block_no", F.posexplode(_interior(split_lines("data"))).alias("k", "line"))
+    v = value.cast("bigint")
+    even_j = F.pmod(F.col("k") + 1, F.lit(2)) == 0
+    per_block = inner.groupBy("path", "block_no").agg(
+        F.count_if(even_j).alias("n_even"),
+        F.count_if(~even_j).alias("n_odd"),
+        F.sum(F.when(even_j, v)).alias("s_even"),
+        F.sum(F.when(~even_j, v)).alias("s_odd"),
+    )
+    placed = per_block.join(base, ["path", "block_no"])
+    # Interior line j is odd-numbered when (p + j) is odd.
+    inside = placed.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit(True).alias("odd"),
+                         F.when(F.col("p") == 0, F.col("n_odd")).otherwise(F.col("n_even")).alias("lines"),
+                         F.when(F.col("p") == 0, F.col("s_odd")).otherwise(F.col("s_even")).alias("total")),
+                F.struct(F.lit(False).alias("odd"),
+                         F.when(F.col("p") == 0, F.col("n_even")).otherwise(F.col("n_odd")).alias("lines"),
+                         F.when(F.col("p") == 0, F.col("s_even")).otherwise(F.col("s_odd")).alias("total")),
+            )
+        )
+    )
+    rows = ctx.withColumn("block_phantom", F.col("phantom")).withColumn("block_phantoms_before", F.col("phantoms_before"))
+    crossing = _assemble(_place(rows), True, False).select(
+        (F.pmod(F.col("line_no"), F.lit(2)) == 1).alias("odd"),
+        F.lit(1).cast("bigint").alias("lines"),
+        value.cast("bigint").alias("total"),
+    )
+    return inside.unionByName(crossing).groupBy("odd").agg(
+        F.sum("lines").cast("bigint").alias("lines"), F.sum("total").cast("bigint").alias("total")
+    )

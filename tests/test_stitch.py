@@ -85,3 +85,34 @@ def test_token_flag_marks_tokens_touching_flagged_blocks(spark):
     )
     got = sorted((r.word, r.new) for r in file_tokens(blocks, flag="new").collect())
     assert got == [("ab", False), ("cd", True), ("ef", True)]
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+@pytest.mark.parametrize("seg_bits", [1, 16])
+def test_parity_sums_match_numbered_lines(spark, seed, seg_bits):
+    from pyspark.sql import functions as F
+
+    from cellwright.operators.stitch import numbered_line_parity
+
+    rng = random.Random(seed)
+    texts = {}
+    for i in range(8):
+        ends = ["\n", "\r", "\r\n"]
+        body = "".join(f"{rng.randint(-50, 500)}{rng.choice(ends)}" for _ in range(rng.randint(0, 25)))
+        if body and rng.random() < 0.5:
+            body = body.rstrip("\r\n")
+        texts[f"/r/f{i}"] = body
+    texts["/r/cut"] = "7\r\n8\r\n9"
+    rows = _texts_to_blocks({k: v for k, v in texts.items() if k != "/r/cut"}, rng, gaps=True)
+    rows += [("/r/cut", 0, "7\r"), ("/r/cut", 3, "\n8\r"), ("/r/cut", 4, "\n"), ("/r/cut", 8, "9")]
+    blocks = spark.createDataFrame(rows, SCHEMA)
+    expected: dict[bool, list[int]] = {True: [0, 0], False: [0, 0]}
+    for text in texts.values():
+        for n, _, line in _lines_of(text):
+            expected[n % 2 == 1][0] += 1
+            expected[n % 2 == 1][1] += int(line)
+    got = {
+        r.odd: [r.lines, r.total]
+        for r in numbered_line_parity(blocks, F.col("line").cast("bigint"), seg_bits=seg_bits).collect()
+    }
+    assert {k: v for k, v in got.items() if v[0]} == {k: v for k, v in expected.items() if v[0]}
