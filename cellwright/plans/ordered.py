@@ -49,6 +49,8 @@ def ordered_context(
     keys, order = list(keys), list(order)
     if not isinstance(totals, Mapping):
         totals = {t: "sum" for t in totals}
+    if set(carry) & set(totals):
+        raise ValueError("a column cannot be both carried and totalled")
     seg, first, last = f"_seg{depth}", f"_first{depth}", f"_last{depth}"
     out_cols = list(df.columns)
 

@@ -147,3 +147,17 @@ def test_put_validation_reasons(spark):
 def test_latest_value_tie_goes_to_greatest(spark):
     cells = spark.createDataFrame([("r", "f", "q", "a", 5), ("r", "f", "q", "b", 5), ("r", "f", "q", "z", 4)], CELLS)
     assert [r.value for r in cl.resolve(cells, ["row_key", "family", "qualifier"]).collect()] == ["b"]
+
+
+def test_file_sources_read_lines_and_sizes(spark, scratch):
+    import os
+
+    from cellwright.sources.files import list_directory, read_lines
+
+    folder = os.path.join(scratch, "txt")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "wb") as fh:
+        fh.write(b"one\r\ntwo\rthree\n")
+    lines = sorted((os.path.basename(r.path), r.line) for r in read_lines(spark, folder).collect())
+    assert lines == [("a.txt", "one"), ("a.txt", "three"), ("a.txt", "two")]
+    assert [(r.name, r.size) for r in list_directory(spark, folder).collect()] == [("a.txt", 15)]
