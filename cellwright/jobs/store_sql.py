@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the store jobs, used as independent checks.
+"""Check SQL (DuckDB dialect) for the store jobs, used as independent checks.
 
 Each constant computes the same rows as the job of the same name, straight
 from the ``cell_puts`` and ``store_families`` tables registered as views.

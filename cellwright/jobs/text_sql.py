@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text jobs, used as independent checks.
+"""Check SQL (DuckDB dialect) for the text jobs, used as independent checks.
 
 These rebuild each file whole with ``string_agg`` in block order, which is
 fine for a check on small inputs; the jobs themselves never do that.
