@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellwright.sinks.once import write_once
 from cellwright.operators.stitch import (
     assemble_lines,
     assemble_tokens,
@@ -70,17 +71,14 @@ class BlockStreamState:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _done(self, part: str, batch_id: int) -> bool:
-        return bool(self._fs.exists(self._Path(f"{self.root}/{part}/batch={batch_id}/_SUCCESS")))
-
     def _write(self, df: DataFrame, part: str, batch_id: int) -> None:
-        # A batch folder is written once; a replayed batch finds it committed.
-        if not self._done(part, batch_id):
-            df.write.mode("overwrite").parquet(f"{self.root}/{part}/batch={batch_id}")
+        # A batch folder is written once; a replayed batch finds it in place.
+        write_once(df, f"{self.root}/{part}/batch={batch_id}")
 
     def _read(self, part: str) -> DataFrame | None:
         if not self._fs.exists(self._Path(f"{self.root}/{part}")):
             return None
+        self.spark.catalog.refreshByPath(f"{self.root}/{part}")
         return self.spark.read.parquet(f"{self.root}/{part}")
 
     def apply(self, blocks: DataFrame, batch_id: int) -> None:

@@ -18,6 +18,7 @@ from cellwright.operators import cells as cl
 from cellwright.operators import history as hs
 from cellwright.operators import fields as fld
 from cellwright.operators import indexes as ix
+from cellwright.sinks.once import write_once
 from cellwright.sinks.store import CellStore
 from cellwright.sources.blocks import directory_blocks
 from cellwright.streaming.blocks import BlockStreamState, Summary, run_block_stream
@@ -96,9 +97,7 @@ def stream_cell_upsert(puts: DataFrame, families: DataFrame, store_root: str, ch
     cs = CellStore(spark, store_root)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        cl.quarantined_puts(batch, families).write.mode("overwrite").parquet(
-            f"{store_root}/_quarantine/batch={batch_id}"
-        )
+        write_once(cl.quarantined_puts(batch, families), f"{store_root}/_quarantine/batch={batch_id}")
         valid = cl.valid_puts(batch.where(F.col("table_name").isin(list(tables))), families)
         cs.put_many(tables, valid, batch=f"s{batch_id:09d}")
 
@@ -179,7 +178,7 @@ class LatePutState:
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _done(self, part: str, batch_id: int) -> bool:
-        return bool(self._fs.exists(self._Path(f"{self.root}/{part}/batch={batch_id}/_SUCCESS")))
+        return bool(self._fs.exists(self._Path(f"{self.root}/{part}/batch={batch_id}")))
 
     def _read(self, part: str, before: int) -> DataFrame | None:
         if not self._fs.exists(self._Path(f"{self.root}/{part}")):
@@ -204,12 +203,10 @@ class LatePutState:
         emitted = self._read("late", batch_id)
         if emitted is not None:
             flagged = flagged.join(emitted.select("put_id"), "put_id", "left_anti")
-        flagged.select("put_id", "newer_seq").distinct().write.mode("overwrite").parquet(
-            f"{self.root}/late/batch={batch_id}"
-        )
-        valid.groupBy(*keys).agg(F.max("seq").alias("seq")).write.mode("overwrite").parquet(
-            f"{self.root}/seen/batch={batch_id}"
-        )
+        # The per-cell maxima go in first: a stop between the two writes
+        # leaves "late" absent, so the replay recomputes it from the same state.
+        write_once(valid.groupBy(*keys).agg(F.max("seq").alias("seq")), f"{self.root}/seen/batch={batch_id}")
+        write_once(flagged.select("put_id", "newer_seq").distinct(), f"{self.root}/late/batch={batch_id}")
 
     def result(self) -> DataFrame:
         late = self._read("late", 1 << 62)
