@@ -93,10 +93,9 @@ def reassemble_files(blocks: DataFrame, root: str) -> DataFrame:
     because it is one output file. Returns ``path, size, blocks`` per file.
     """
     root = root if "://" in root else "file://" + root
-    n = blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")
     (
         blocks.select("path", "block_no", "data")
-        .repartition(int(n), "path")
+        .repartition("path")
         .sortWithinPartitions("path", "block_no")
         .foreachPartition(_write_partition(root))
     )
