@@ -161,3 +161,18 @@ def test_file_sources_read_lines_and_sizes(spark, scratch):
     lines = sorted((os.path.basename(r.path), r.line) for r in read_lines(spark, folder).collect())
     assert lines == [("a.txt", "one"), ("a.txt", "three"), ("a.txt", "two")]
     assert [(r.name, r.size) for r in list_directory(spark, folder).collect()] == [("a.txt", 15)]
+
+
+def test_reassembled_files_hold_exact_bytes(spark, scratch):
+    import os
+
+    from cellwright.operators.files import reassemble_files
+
+    files = {"/d/a.txt": ["héllo\r", "\nwörld", " end"], "/d/_SUCCESS": [""], "/d/.a.crc": ["xy"]}
+    out = os.path.join(scratch, "tree")
+    sizes = {r.path: (r.size, r.blocks) for r in reassemble_files(_blocks(spark, files), out).collect()}
+    for path, parts in files.items():
+        with open(out + path, "rb") as fh:
+            data = fh.read()
+        assert data == "".join(parts).encode("utf-8")
+        assert sizes[path] == (len(data), len(parts))
