@@ -26,6 +26,35 @@ from cellwright.functions.text import LINE_TERMINATOR, split_lines, split_tokens
 from cellwright.plans.ordered import ordered_context
 
 
+# Inputs estimated above this size get their edge pieces stored once (see
+# ``materialize``); smaller ones are cheaper to scan twice.
+MATERIALIZE_MIN_BYTES = 256 << 20
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame (from file sizes for scans)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def materialize(edges: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Store a job's edge pieces once, as a table in the shared work folder.
+
+    Edge pieces are read twice (row windows and segment summaries). Spark
+    would compute them twice, rescanning all the text; for a large input,
+    writing the two short pieces per block once and reading them back costs a
+    small fraction of a scan, and later stages then survive lost executors
+    without recomputing them. A small ``source`` is simply scanned twice.
+    """
+    from cellwright.session import work_path
+
+    if source is not None and estimated_bytes(source) < MATERIALIZE_MIN_BYTES:
+        return edges
+    spark = edges.sparkSession
+    path = work_path(spark, "edges")
+    edges.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(edges.schema).parquet(path)
+
+
 def _edges(parts: Column) -> Column:
     """Array of the first and (when different) last piece, with their positions."""
     t = F.size(parts) - 1
@@ -68,9 +97,12 @@ def interior_tokens(blocks: DataFrame, flag: str | None = None) -> DataFrame:
     return blocks.select("path", *extra, F.explode(_interior(split_tokens("data"))).alias("word"))
 
 
-def assemble_tokens(edges: DataFrame, flag: str | None = None, seg_bits: int = 16) -> DataFrame:
+def assemble_tokens(edges: DataFrame, flag: str | None = None, seg_bits: int = 16,
+                    checkpoint: bool = True) -> DataFrame:
     """Join edge pieces of neighbouring blocks into the tokens that cross block cuts."""
     extra = [flag] if flag else []
+    if checkpoint:
+        edges = materialize(edges)
     ctx = ordered_context(edges, ["path"], ["block_no", "j"], totals=["t_last"], seg_bits=seg_bits)
     aggs = [_join_pieces().alias("word")] + ([F.max(flag).alias(flag)] if flag else [])
     return (
@@ -88,7 +120,8 @@ def file_tokens(blocks: DataFrame, flag: str | None = None, seg_bits: int = 16)
     ``flag``: true when any of its pieces comes from a flagged block.
     """
     whole = interior_tokens(blocks, flag)
-    joined = assemble_tokens(token_edges(blocks, flag), flag, seg_bits)
+    edges = materialize(token_edges(blocks, flag), source=blocks)
+    joined = assemble_tokens(edges, flag, seg_bits, checkpoint=False)
     return whole.unionByName(joined)
 
 
@@ -228,13 +261,21 @@ def interior_lines(blocks: DataFrame) -> DataFrame:
     return blocks.select("path", F.explode(_interior(split_lines("data"))).alias("line"))
 
 
-def assemble_lines(edges: DataFrame, seg_bits: int = 16) -> DataFrame:
-    """Lines that touch a block cut, joined from the edge pieces of ``line_edges``."""
-    ctx = _line_edge_context(edges, seg_bits)
-    rows = ctx.withColumn("block_phantom", F.col("phantom")).withColumn(
+def _edge_rows(ctx: DataFrame) -> DataFrame:
+    """Edge rows placed by their own counts: a row's phantoms_before already
+    includes its block's phantom when the row is the block's last piece."""
+    return ctx.withColumn("block_phantom", F.lit(False)).withColumn(
         "block_phantoms_before", F.col("phantoms_before")
     )
-    return _assemble(_place(rows), False, False)
+
+
+def assemble_lines(edges: DataFrame, seg_bits: int = 16, numbered: bool = False, offsets: bool = False,
+                   checkpoint: bool = True) -> DataFrame:
+    """Lines that touch a block cut, joined from the edge pieces of ``line_edges``."""
+    if checkpoint:
+        edges = materialize(edges)
+    ctx = _line_edge_context(edges, seg_bits)
+    return _assemble(_place(_edge_rows(ctx)), numbered, offsets)
 
 
 def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False, seg_bits: int = 16) -> DataFrame:
@@ -245,18 +286,15 @@ def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False,
     terminator adds no line, and a line cut across blocks appears once, whole.
     """
     blocks = blocks.select("path", "block_no", "data")
-    ctx = _line_edge_context(line_edges(blocks), seg_bits)
+    ctx = _line_edge_context(materialize(line_edges(blocks), source=blocks), seg_bits)
     out = ["path"] + (["line_no"] if numbered else []) + (["offset"] if offsets else []) + ["line"]
-    parts = split_lines("data")
-
+    assembled = _assemble(_place(_edge_rows(ctx)), numbered, offsets).select(*out)
     if not (numbered or offsets):
-        edge_rows = ctx.withColumn("block_phantom", F.col("phantom")).withColumn(
-            "block_phantoms_before", F.col("phantoms_before")
-        )
-        return interior_lines(blocks).unionByName(_assemble(_place(edge_rows), False, False))
+        return interior_lines(blocks).unionByName(assembled)
 
-    # Numbered or positioned lines: every piece meets its block's base values
-    # in one join; edge pieces are then grouped, interior pieces are whole.
+    # Numbered or positioned interior lines meet their block's base values in
+    # one join of the pieces with one row per block.
+    parts = split_lines("data")
     base = ctx.where(F.col("j") == 0).select(
         "path",
         "block_no",
@@ -271,17 +309,14 @@ def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False,
         .select("path", "block_no", "t", F.posexplode("z").alias("j", "z"))
         .select("path", "block_no", "t", "j", F.col("z.piece").alias("piece"), F.col("z.term").alias("term"))
     )
-    pieces = pieces.join(base, ["path", "block_no"])
     if offsets:
         w = Window.partitionBy("path", "block_no").orderBy("j").rowsBetween(Window.unboundedPreceding, -1)
         step = F.octet_length("piece") + F.coalesce(F.octet_length("term"), F.lit(0))
         pieces = pieces.withColumn("local_off", F.coalesce(F.sum(step).over(w), F.lit(0)))
     else:
         pieces = pieces.withColumn("local_off", F.lit(0))
-    placed = _place(pieces.withColumn("phantom", F.col("block_phantom")))
-    is_edge = (F.col("j") == 0) | (F.col("j") == F.col("t"))
-    whole = placed.where(~is_edge).withColumnRenamed("piece", "line").select(*out)
-    assembled = _assemble(placed.where(is_edge), numbered, offsets).select(*out)
+    inner = pieces.where((F.col("j") > 0) & (F.col("j") < F.col("t"))).join(base, ["path", "block_no"])
+    whole = _place(inner.withColumn("phantom", F.lit(False))).withColumnRenamed("piece", "line").select(*out)
     return whole.unionByName(assembled)
 
 
@@ -295,7 +330,7 @@ def numbered_line_parity(blocks: DataFrame, value: Column, seg_bits: int = 16) -
     assembled and numbered one by one.
     """
     blocks = blocks.select("path", "block_no", "data")
-    ctx = _line_edge_context(line_edges(blocks), seg_bits)
+    ctx = _line_edge_context(materialize(line_edges(blocks), source=blocks), seg_bits)
     base = ctx.where(F.col("j") == 0).select(
         "path",
         "block_no",
@@ -325,8 +360,7 @@ def numbered_line_parity(blocks: DataFrame, value: Column, seg_bits: int = 16) -
             )
         )
     )
-    rows = ctx.withColumn("block_phantom", F.col("phantom")).withColumn("block_phantoms_before", F.col("phantoms_before"))
-    crossing = _assemble(_place(rows), True, False).select(
+    crossing = _assemble(_place(_edge_rows(ctx)), True, False).select(
         (F.pmod(F.col("line_no"), F.lit(2)) == 1).alias("odd"),
         F.lit(1).cast("bigint").alias("lines"),
         value.cast("bigint").alias("total"),

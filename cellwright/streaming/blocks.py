@@ -93,7 +93,11 @@ class BlockStreamState:
 
         touched = blocks.select("path").distinct()
         all_edges = self._read("edges").drop("batch").join(touched, "path", "left_semi")
-        crossing = assemble_tokens(all_edges) if self.unit == "tokens" else assemble_lines(all_edges)
+        # The edge table is already stored, so no checkpoint is needed to read it twice.
+        if self.unit == "tokens":
+            crossing = assemble_tokens(all_edges, checkpoint=False)
+        else:
+            crossing = assemble_lines(all_edges, checkpoint=False)
         per_file = self.summary.of(crossing, by=["path"])
         # Every touched file gets a marker row, so an empty new summary still
         # replaces an older one.

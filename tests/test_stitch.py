@@ -116,3 +116,18 @@ def test_parity_sums_match_numbered_lines(spark, seed, seg_bits):
         for r in numbered_line_parity(blocks, F.col("line").cast("bigint"), seg_bits=seg_bits).collect()
     }
     assert {k: v for k, v in got.items() if v[0]} == {k: v for k, v in expected.items() if v[0]}
+
+
+def test_stored_edge_pieces_give_the_same_lines(spark, monkeypatch):
+    from cellwright.operators import stitch
+
+    # Force the large-input path: edge pieces are written once and read back.
+    monkeypatch.setattr(stitch, "MATERIALIZE_MIN_BYTES", 0)
+    rng = random.Random(9)
+    texts = {f"/m/f{i}": _random_text(rng) for i in range(6)}
+    blocks = spark.createDataFrame(_texts_to_blocks(texts, rng, gaps=True), SCHEMA)
+    expected = sorted((p, n, off, line) for p, t in texts.items() for n, off, line in _lines_of(t))
+    got = file_lines(blocks, numbered=True, offsets=True, seg_bits=2)
+    assert sorted(tuple(r) for r in got.select("path", "line_no", "offset", "line").collect()) == expected
+    tokens = sorted(tuple(r) for r in file_tokens(blocks, seg_bits=2).collect())
+    assert tokens == sorted((p, w) for p, t in texts.items() for w in re.split(r"[ \t\n\r\f]+", t) if w)
