@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwright.functions.text import LINE_TERMINATOR, split_lines, split_tokens
+from cellwright.plans.joins import estimated_bytes
 from cellwright.plans.ordered import ordered_context
 
 
@@ -31,11 +32,6 @@ from cellwright.plans.ordered import ordered_context
 MATERIALIZE_MIN_BYTES = 256 << 20
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (from file sizes for scans)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def materialize(edges: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Store a job's edge pieces once, as a table in the shared work folder.
 

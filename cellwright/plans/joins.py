@@ -1,8 +1,11 @@
 """Join helpers: broadcast a side only after checking its size.
 
-``broadcast_if_small`` counts at most ``max_rows + 1`` rows of the candidate
-side (a bounded job) and marks it for broadcast only when it fits; otherwise
-the join stays a shuffle join, and AQE may still demote it at run time.
+``broadcast_if_small`` reads Catalyst's size estimate of the candidate side
+(the stored bytes of its files, carried through filters and aggregates; the
+same measure Spark's own broadcast threshold uses) and marks it for broadcast
+only when it is below a limit that leaves room for decompression. Otherwise
+the join stays a shuffle join, and AQE may still switch it at run time from
+the measured shuffle size. No job runs for the check.
 """
 
 from __future__ import annotations
@@ -12,19 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a side may have to be shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Estimated bytes a side may have to be shipped whole to every task.
+BROADCAST_MAX_BYTES = 8 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame, without running a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def map_side_join(large: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
-                  max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                  max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join without shuffling ``large`` when ``small`` is proven small enough."""
-    return large.join(broadcast_if_small(small, max_rows), on, how)
+    return large.join(broadcast_if_small(small, max_bytes), on, how)
 
 
 def reduce_side_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
