@@ -171,22 +171,24 @@ def _line_edge_context(edges: DataFrame, seg_bits: int = 16) -> DataFrame:
     w = Window.partitionBy("path", "_seg").orderBy("block_no", "j")
     whole = Window.partitionBy("path", "_seg")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    first = F.row_number().over(w) == 1
-    data = (
-        edges.withColumn("_first", first)
-        .withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
-        .withColumn("_prev_cr", F.lag("ends_cr").over(w))
-        .withColumn("_ph", ((F.col("j") == 0) & F.coalesce(F.col("_prev_cr"), F.lit(False)) & F.col("starts_lf")))
-        .withColumn("_ph_n", F.col("_ph").cast("long"))
+    # Window columns are added in few selects: each select is analysed once.
+    data = edges.select(
+        "*",
+        (F.row_number().over(w) == 1).alias("_first"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
+        F.lag("ends_cr").over(w).alias("_prev_cr"),
+        F.coalesce(F.sum("t_last").over(before), F.lit(0)).alias("_t_b"),
+        F.coalesce(F.sum("b_last").over(before), F.lit(0)).alias("_b_b"),
+        F.sum("t_last").over(whole).alias("_t_s"),
+        F.sum("b_last").over(whole).alias("_b_s"),
+        F.first("starts_lf").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_first_lf"),
     )
-    data = (
-        data.withColumn("_t_b", F.coalesce(F.sum("t_last").over(before), F.lit(0)))
-        .withColumn("_b_b", F.coalesce(F.sum("b_last").over(before), F.lit(0)))
-        .withColumn("_ph_b", F.coalesce(F.sum("_ph_n").over(before), F.lit(0)))
-        .withColumn("_t_s", F.sum("t_last").over(whole))
-        .withColumn("_b_s", F.sum("b_last").over(whole))
-        .withColumn("_ph_s", F.sum("_ph_n").over(whole))
-        .withColumn("_first_lf", F.first("starts_lf").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    ph = (F.col("j") == 0) & F.coalesce(F.col("_prev_cr"), F.lit(False)) & F.col("starts_lf")
+    data = data.select("*", ph.alias("_ph"), ph.cast("long").alias("_ph_n"))
+    data = data.select(
+        "*",
+        F.coalesce(F.sum("_ph_n").over(before), F.lit(0)).alias("_ph_b"),
+        F.sum("_ph_n").over(whole).alias("_ph_s"),
     )
 
     # Segment level: one row per segment, scanned per file.

@@ -61,15 +61,17 @@ def ordered_context(
     w = Window.partitionBy(*keys, seg).orderBy(*order)
     whole = Window.partitionBy(*keys, seg)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    data = data.withColumn(first, F.row_number().over(w) == 1).withColumn(
-        last, F.lead(F.lit(1)).over(w).isNull()
-    )
-    for c in carry:
-        data = data.withColumn(f"prev_{c}", F.lag(c).over(w))
+    # All window columns in one select, so the plan is analysed once.
+    cols = [
+        (F.row_number().over(w) == 1).alias(first),
+        F.lead(F.lit(1)).over(w).isNull().alias(last),
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
+    ]
     for t, how in totals.items():
         local = _AGGS[how](t).over(before)
-        data = data.withColumn(f"{t}_before", F.coalesce(local, F.lit(0)) if how == "sum" else local)
-        data = data.withColumn(f"_segtot_{t}", _AGGS[how](t).over(whole))
+        cols.append((F.coalesce(local, F.lit(0)) if how == "sum" else local).alias(f"{t}_before"))
+        cols.append(_AGGS[how](t).over(whole).alias(f"_segtot_{t}"))
+    data = data.select("*", *cols)
 
     segments = data.where(F.col(last)).select(
         *keys,

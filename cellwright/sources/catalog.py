@@ -82,14 +82,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when the input has fewer splits than cores.
+    """Spread a scan over all cores when the input is too small to split that far.
 
-    A large table already has many splits and is left as it is; a small one
-    stored as a single row group would otherwise run its CPU-heavy text work
-    in one task.
+    An input under one split (``spark.sql.files.maxPartitionBytes``) per core
+    is repartitioned across the cores; a small table stored as a single row
+    group would otherwise run its CPU-heavy text work in one task. A large
+    table already has many splits and is left as it is. The size comes from
+    the plan's estimate, so the check runs no job.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    from cellwright.plans.joins import estimated_bytes
+
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
+    return df.repartition(cores) if estimated_bytes(df) < cores * split else df
 
 
 def file_blocks(spark: SparkSession, root: str) -> DataFrame:
