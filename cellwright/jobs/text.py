@@ -110,6 +110,11 @@ def repeated_lines(spark: SparkSession, root: str, directory: str = FREE_TEXT) -
     return fls.repeated_lines(_dir_lines(spark, root, directory))
 
 
+def block_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per file of the block table: blocks, block-number gaps, bytes and arrivals."""
+    return fls.block_audit(catalog.file_blocks(spark, root))
+
+
 def directory_listing_job(spark: SparkSession, root: str, directory: str = QUANTITIES) -> DataFrame:
     return fls.directory_listing(catalog.file_blocks(spark, root), directory)
 

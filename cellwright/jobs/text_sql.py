@@ -215,3 +215,11 @@ SELECT c.word, CAST(c.cnt AS VARCHAR) AS count FROM counts c WHERE c.word IN (SE
 PIPE_MAP_REDUCE = _items("/data/qty/") + """
 SELECT item AS key, CAST(sum(qty) AS VARCHAR) AS value FROM valid_items GROUP BY item
 """
+
+BLOCK_AUDIT = """
+SELECT path, count(*) AS blocks, min(block_no) AS first_block, max(block_no) AS last_block,
+       max(block_no) - min(block_no) + 1 - count(*) AS gaps,
+       CAST(sum(octet_length(encode(data))) AS BIGINT) AS bytes,
+       count(DISTINCT landed_at) AS arrivals, min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM file_blocks GROUP BY path
+"""

@@ -18,6 +18,27 @@ def file_sizes(blocks: DataFrame) -> DataFrame:
     )
 
 
+def block_audit(blocks: DataFrame) -> DataFrame:
+    """Per file: block count, block-number range and gaps, bytes and arrivals.
+
+    ``gaps`` counts block numbers missing between the first and last block
+    (allowed, but worth seeing); ``arrivals`` counts distinct landing times
+    (1 for a file written at once, more for one that grew over time). All are
+    aggregates combined map-side, so a file with a large share of all blocks
+    does not gather in one task.
+    """
+    return blocks.groupBy("path").agg(
+        F.count(F.lit(1)).alias("blocks"),
+        F.min("block_no").alias("first_block"),
+        F.max("block_no").alias("last_block"),
+        (F.max("block_no") - F.min("block_no") + 1 - F.count(F.lit(1))).alias("gaps"),
+        F.sum(F.octet_length("data")).cast("bigint").alias("bytes"),
+        F.count_distinct("landed_at").alias("arrivals"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
+    )
+
+
 def directory_listing(blocks: DataFrame, directory: str) -> DataFrame:
     """``name, size`` of every file directly in ``directory``, hidden ones included."""
     return (

@@ -32,6 +32,7 @@ CHECKS = {
     text.line_parity_job: text_sql.LINE_PARITY_JOB,
     text.file_line_stats: text_sql.FILE_LINE_STATS,
     text.directory_listing_job: text_sql.DIRECTORY_LISTING_JOB,
+    text.block_audit: text_sql.BLOCK_AUDIT,
     text.file_reassembly: text_sql.FILE_REASSEMBLY,
     wordcount_tables.word_count_table_job: text_sql.WORD_COUNT_TABLE_JOB,
     wordcount_tables.word_count_table_refresh: text_sql.WORD_COUNT_TABLE_REFRESH,
