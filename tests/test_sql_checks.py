@@ -70,9 +70,10 @@ def _norm(row):
     return tuple(round(v, 6) if isinstance(v, float) else tuple(v) if isinstance(v, list) else v for v in row)
 
 
-@pytest.fixture(scope="module")
-def duck(data_root):
-    root = os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def duck(data_root, request):
+    # "odd" holds nulls, repeated rows and repeated keys.
+    root = os.path.join(data_root, request.param)
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")

@@ -35,3 +35,21 @@ def test_undeclared_family_fails(spark, scratch):
     bad = spark.createDataFrame([("r", "g", "q", "v", 1)], CELLS)
     with pytest.raises(Exception):
         cs.put("t", bad)
+
+
+def test_several_tables_in_one_pass(spark, scratch):
+    from pyspark.sql import functions as F
+
+    cs = CellStore(spark, f"{scratch}/store")
+    cs.create("ix-a", ["f1"])
+    cs.create("ix-b", ["f1"])
+    cells = spark.createDataFrame(
+        [("ix-a", "v1", "f1", "ID", "r1", 0), ("ix-b", "v2", "f1", "ID", "r2", 0)],
+        "table_name string, row_key string, family string, qualifier string, value string, seq bigint",
+    )
+    cs.put_many(["ix-a", "ix-b"], cells, batch="1")
+    cs.replace_many(["ix-a", "ix-b"], cells.withColumn("value", F.upper("value")))
+    assert [r.value for r in cs.scan("ix-a").collect()] == ["R1"]
+    assert [r.value for r in cs.scan("ix-b").collect()] == ["R2"]
+    # The replaced generation is still on storage, untouched.
+    assert cs.current_generation("ix-a") == 1
