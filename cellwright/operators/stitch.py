@@ -94,11 +94,11 @@ def interior_tokens(blocks: DataFrame, flag: str | None = None) -> DataFrame:
 
 
 def assemble_tokens(edges: DataFrame, flag: str | None = None, seg_bits: int = 16,
-                    checkpoint: bool = True) -> DataFrame:
+                    store_edges: bool = True) -> DataFrame:
     """Join edge pieces of neighbouring blocks into the tokens that cross block cuts."""
     extra = [flag] if flag else []
-    if checkpoint:
-        edges = materialize(edges)
+    if store_edges:
+        edges = materialize(edges, source=edges)
     ctx = ordered_context(edges, ["path"], ["block_no", "j"], totals=["t_last"], seg_bits=seg_bits)
     aggs = [_join_pieces().alias("word")] + ([F.max(flag).alias(flag)] if flag else [])
     return (
@@ -117,7 +117,7 @@ def file_tokens(blocks: DataFrame, flag: str | None = None, seg_bits: int = 16)
     """
     whole = interior_tokens(blocks, flag)
     edges = materialize(token_edges(blocks, flag), source=blocks)
-    joined = assemble_tokens(edges, flag, seg_bits, checkpoint=False)
+    joined = assemble_tokens(edges, flag, seg_bits, store_edges=False)
     return whole.unionByName(joined)
 
 
@@ -268,10 +268,10 @@ def _edge_rows(ctx: DataFrame) -> DataFrame:
 
 
 def assemble_lines(edges: DataFrame, seg_bits: int = 16, numbered: bool = False, offsets: bool = False,
-                   checkpoint: bool = True) -> DataFrame:
+                   store_edges: bool = True) -> DataFrame:
     """Lines that touch a block cut, joined from the edge pieces of ``line_edges``."""
-    if checkpoint:
-        edges = materialize(edges)
+    if store_edges:
+        edges = materialize(edges, source=edges)
     ctx = _line_edge_context(edges, seg_bits)
     return _assemble(_place(_edge_rows(ctx)), numbered, offsets)
 

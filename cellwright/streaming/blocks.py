@@ -93,11 +93,11 @@ class BlockStreamState:
 
         touched = blocks.select("path").distinct()
         all_edges = self._read("edges").drop("batch").join(touched, "path", "left_semi")
-        # The edge table is already stored, so no checkpoint is needed to read it twice.
+        # The edge table is already stored, so it is not written again to be read twice.
         if self.unit == "tokens":
-            crossing = assemble_tokens(all_edges, checkpoint=False)
+            crossing = assemble_tokens(all_edges, store_edges=False)
         else:
-            crossing = assemble_lines(all_edges, checkpoint=False)
+            crossing = assemble_lines(all_edges, store_edges=False)
         per_file = self.summary.of(crossing, by=["path"])
         # Every touched file gets a marker row, so an empty new summary still
         # replaces an older one.
