@@ -32,14 +32,17 @@ class FileSystem:
         self.fs.delete(self.Path(path), True)
 
 
-def write_once(df: DataFrame, target: str, fmt: str = "parquet") -> bool:
+def write_once(df: DataFrame, target: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` to ``target`` unless it is already there; True when written."""
     fs = FileSystem(df.sparkSession, target)
     if fs.exists(target):
         return False
     parent = target.rstrip("/").rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").format(fmt).save(staging)
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(staging)
     moved = fs.rename(staging, target)
     if not moved:
         # Another writer placed the same folder first; ours was only staging.

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cellwright.sinks.once import write_once
@@ -57,6 +58,15 @@ class Summary:
         return parts.groupBy(*self.keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in names])
 
 
+# Edge pieces are stored in this many path buckets, so a batch reads back only
+# the buckets of the files it touched.
+EDGE_BUCKETS = 256
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("path"), F.lit(EDGE_BUCKETS)).cast("int")
+
+
 class BlockStreamState:
     """The state folders of one incremental job below ``root``."""
 
@@ -89,10 +99,22 @@ class BlockStreamState:
         else:
             whole, edges = interior_lines(blocks), line_edges(blocks)
         self._write(self.summary.of(whole), "delta", batch_id)
-        self._write(edges, "edges", batch_id)
+        write_once(edges.withColumn("bucket", _bucket()), f"{self.root}/edges/batch={batch_id}",
+                   partition_by=("bucket",))
 
         touched = blocks.select("path").distinct()
-        all_edges = self._read("edges").drop("batch").join(touched, "path", "left_semi")
+        # At most EDGE_BUCKETS small numbers: which buckets to read back.
+        buckets = [r[0] for r in touched.select(_bucket()).distinct().collect()]
+        self.spark.catalog.refreshByPath(f"{self.root}/edges")
+        schema = T.StructType(
+            [*edges.schema.fields, T.StructField("batch", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
+        )
+        stored = (
+            self.spark.read.schema(schema).parquet(f"{self.root}/edges")
+            .where(F.col("bucket").isin(buckets))
+            .drop("batch", "bucket")
+        )
+        all_edges = stored.join(touched, "path", "left_semi")
         # The edge table is already stored, so it is not written again to be read twice.
         if self.unit == "tokens":
             crossing = assemble_tokens(all_edges, store_edges=False)
