@@ -57,6 +57,7 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
+    """Current cells of every declared table."""
     return cl.resolve(_valid(spark, root))
 
 
@@ -77,10 +78,12 @@ def _families_of(spark: SparkSession, root: str, table: str) -> list[str]:
 
 
 def table_scan(spark: SparkSession, root: str, table: str = MEMBERS) -> DataFrame:
+    """Every current cell of one table, with the seq of the write that set it."""
     return _table(spark, root, table).select("row_key", "family", "qualifier", "value", "seq")
 
 
 def row_get(spark: SparkSession, root: str, table: str = MEMBERS, row_key: str = "u000000000000") -> DataFrame:
+    """All current cells of one row key (exact match), or nothing; the key filter reaches the scan."""
     puts, families = _inputs(spark, root)
     puts = puts.where((F.col("table_name") == table) & (F.col("row_key") == row_key))
     cells = cl.resolve(cl.valid_puts(puts, families))
@@ -88,18 +91,22 @@ def row_get(spark: SparkSession, root: str, table: str = MEMBERS, row_key: str =
 
 
 def row_regex_filter(spark: SparkSession, root: str, table: str = MEMBERS, pattern: str = r"0{8}1\w") -> DataFrame:
+    """Current cells of every row whose key contains a match of a Java regex."""
     return cl.row_regex_filter(_table(spark, root, table), pattern).select("row_key", "family", "qualifier", "value")
 
 
 def cell_project(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per member: name, age, city and tel, null where the cell is absent."""
     return cl.cell_project(_table(spark, root, MEMBERS), MEMBER_COLUMNS)
 
 
 def cell_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """The wide member rows back as one ``family:qualifier`` record per present cell."""
     return cl.cell_flatten(cell_project(spark, root), MEMBER_COLUMNS)
 
 
 def table_scan_as_of(spark: SparkSession, root: str, at: str = "2026-12-01 00:00:00") -> DataFrame:
+    """The store tables as a reader saw them at ``at``: only puts arrived by then count."""
     puts, families = _inputs(spark, root)
     cells = cl.resolve(cl.valid_puts(hs.as_of(puts, at), families))
     return cells.where(F.col("table_name").isin(list(STORE_TABLES))).select(*cl.CELL_KEYS, "value")
@@ -107,23 +114,28 @@ def table_scan_as_of(spark: SparkSession, root: str, at: str = "2026-12-01 00:00
 
 def cell_changes(spark: SparkSession, root: str, t1: str = "2026-11-01 00:00:00",
                  t2: str = "2026-12-01 00:00:00") -> DataFrame:
+    """Cells present at ``t2`` whose value at ``t1`` was absent or different."""
     return hs.cell_changes(_valid(spark, root), t1, t2)
 
 
 def late_puts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid puts that arrived after a newer write to the same cell had arrived."""
     return hs.late_puts(_valid(spark, root))
 
 
 def write_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Cells whose newest seq was written concurrently with different values."""
     return hs.write_conflicts(_valid(spark, root))
 
 
 def put_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every invalid put once, with the first rule it breaks."""
     puts, families = _inputs(spark, root)
     return cl.quarantined_puts(puts, families)
 
 
 def family_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per table and family: rows, current cells, distinct qualifiers and value characters."""
     return current(spark, root).groupBy("table_name", "family").agg(
         F.count_distinct("row_key").alias("rows"),
         F.count(F.lit(1)).alias("cells"),
@@ -191,10 +203,12 @@ def _accounts_index(cells: DataFrame) -> DataFrame:
 
 
 def inverted_index_list_view(spark: SparkSession, root: str) -> DataFrame:
+    """Per member age value: the number of members holding it and all their row keys, sorted."""
     return ix.inverted_list(_table(spark, root, MEMBERS), AGE_FAMILY, AGE_QUALIFIER, name="age")
 
 
 def index_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Account values held by several rows, with the row the one-key index keeps."""
     return ix.index_collisions(_table(spark, root, ACCOUNTS), ACCOUNTS, ACCOUNT_INDEX_FAMILY, ACCOUNT_INDEX_QUALIFIERS)
 
 

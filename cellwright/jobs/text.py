@@ -47,6 +47,7 @@ def documents_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, root: str, directory: str = FREE_TEXT) -> DataFrame:
+    """Token counts over the files of one directory (default: the free-text files)."""
     return wc.word_count(_dir_blocks(spark, root, directory))
 
 
@@ -60,18 +61,22 @@ def word_count_job(spark: SparkSession, root: str, output: str | None = None,
 
 
 def word_count_by_file(spark: SparkSession, root: str, directory: str = FREE_TEXT) -> DataFrame:
+    """Token counts per file and token; summed over files they give ``word_count``."""
     return wc.word_count_by_file(_dir_blocks(spark, root, directory))
 
 
 def top_words(spark: SparkSession, root: str, k: int = 100, directory: str = FREE_TEXT) -> DataFrame:
+    """The ``k`` most frequent tokens, ranked by count then by word in binary order."""
     return wc.top_words(word_count(spark, root, directory), k)
 
 
 def approx_distinct_words(spark: SparkSession, root: str, directory: str = FREE_TEXT) -> DataFrame:
+    """Estimated number of distinct tokens (HyperLogLog++, well within 5 %)."""
     return wc.approx_distinct_words(_dir_blocks(spark, root, directory))
 
 
 def approx_top_words(spark: SparkSession, root: str, directory: str = FREE_TEXT) -> DataFrame:
+    """Heavy-hitter tokens: every token with at least N/1000 occurrences, none under N/2000."""
     return wc.heavy_hitters(_dir_blocks(spark, root, directory))
 
 
@@ -103,10 +108,12 @@ def multi_input_union(spark: SparkSession, root: str,
 
 
 def file_line_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per visible file: bytes, lines, empty lines and the longest line in code points."""
     return fls.line_stats(catalog.spread(visible_blocks(catalog.file_blocks(spark, root))))
 
 
 def repeated_lines(spark: SparkSession, root: str, directory: str = FREE_TEXT) -> DataFrame:
+    """Free-text lines occurring more than once, with occurrences and distinct files."""
     return fls.repeated_lines(_dir_lines(spark, root, directory))
 
 
@@ -116,6 +123,7 @@ def block_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def directory_listing_job(spark: SparkSession, root: str, directory: str = QUANTITIES) -> DataFrame:
+    """Name and size in bytes of every file directly in ``directory``, hidden ones included."""
     return fls.directory_listing(catalog.file_blocks(spark, root), directory)
 
 
@@ -178,6 +186,7 @@ def item_totals_quarantine(spark: SparkSession, root: str, quarantine: str | Non
 
 
 def item_totals_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity totals per source file and item over valid item lines."""
     return fld.item_totals(_valid_items(spark, root), by=("path", "item"))
 
 
@@ -196,6 +205,7 @@ def map_side_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dept_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity totals per catalog department: distinct items, lines and total."""
     goods = catalog.goods(spark, root).select("item", "dept")
     per_item = _item_summary(spark, root).join(broadcast_if_small(goods), "item")
     return per_item.groupBy("dept").agg(
@@ -206,6 +216,7 @@ def dept_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def uncataloged_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items of the quantity files that the catalog does not hold (exact match), with lines and totals."""
     goods = catalog.goods(spark, root).select("item")
     return _item_summary(spark, root).join(broadcast_if_small(goods), "item", "left_anti").select(
         "item", "lines", "total"
@@ -213,6 +224,7 @@ def uncataloged_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def malformed_line_report(spark: SparkSession, root: str, directory: str = INCOMING) -> DataFrame:
+    """Per incoming file: lines, lines with fewer than two fields and with more than two."""
     return fld.field_audit_by(_dir_lines(spark, root, directory), ["path"])
 
 
@@ -250,6 +262,7 @@ def distinct_sort_job(spark: SparkSession, root: str, output: str | None = None,
 
 def range_bucket_counts(spark: SparkSession, root: str, bounds: Sequence[int] = rec.RANGE_BOUNDS,
                         directory: str = RECORDS) -> DataFrame:
+    """Distinct record values routed into ranges by inclusive upper bounds, summarised per range."""
     values = rec.first_field_longs(_dir_lines(spark, root, directory))
     return rec.range_bucket_counts(values, bounds)
 
