@@ -94,10 +94,22 @@ def spread(df: DataFrame) -> DataFrame:
 
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     return df.repartition(cores) if estimated_bytes(df) < cores * split else df
 
 
+def _bytes(setting: str) -> int:
+    """A Spark size setting such as ``134217728b`` or ``128m`` in bytes."""
+    text = str(setting).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    for suffix in ("kb", "mb", "gb", "tb"):
+        if text.endswith(suffix):
+            text = text[:-1]
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
 def file_blocks(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "file_blocks")
 
