@@ -113,33 +113,82 @@ def store_result(spark: SparkSession, store_root: str, tables: tuple[str, ...])
     return out
 
 
+HOLDER_FAMILY = "f1"
+
+
 def stream_secondary_index(puts: DataFrame, families: DataFrame, store_root: str, checkpoint: str,
                            table: str, family: str, qualifiers: tuple[str, ...]) -> StreamingQuery:
-    """Keep ``<table>-<q>`` indexes current: after each batch, every value whose
-    holders changed is re-pointed to its greatest holder, or removed (an empty
-    entry) when no row holds it any more."""
+    """Keep ``<table>-<q>`` indexes current while puts arrive.
+
+    Besides the indexes, a holders table ``<table>-holders`` records, per
+    indexed value, which rows hold it (row key = value, qualifier =
+    ``q<TAB>row``, value ``1`` while held and ``''`` once no longer held).
+    Each batch:
+
+    1. reads the indexed values of the cells it touches, before and after
+       applying its puts (a key filter below the cell resolution);
+    2. records the holders that went and came;
+    3. re-points the index entry of every value whose holders changed to its
+       greatest holder, or empties it when no row holds the value any more.
+
+    All reads are keyed by the batch's own cells and values, so a batch's
+    work follows its size, not the table's.
+    """
     spark = puts.sparkSession
     cs = CellStore(spark, store_root)
     index_tables = tuple(f"{table}-{q}" for q in qualifiers)
+    holders_table = f"{table}-holders"
+    cs.ensure(holders_table, [HOLDER_FAMILY])
 
-    def indexed(cells: DataFrame) -> DataFrame:
-        return cells.where(
-            (F.col("family") == family) & F.col("qualifier").isin(list(qualifiers)) & (F.col("value") != "")
+    def values_of(cells: DataFrame) -> DataFrame:
+        current = cs.scan(table).join(cells, ["row_key", "qualifier"], "left_semi")
+        return current.where((F.col("family") == family) & (F.col("value") != "")).select(
+            "row_key", "qualifier", "value"
+        )
+
+    def holder_cells(rows: DataFrame, held: str, batch_id: int) -> DataFrame:
+        return rows.select(
+            F.lit(holders_table).alias("table_name"),
+            F.col("value").alias("row_key"),
+            F.lit(HOLDER_FAMILY).alias("family"),
+            F.concat(F.col("qualifier"), F.lit("\t"), F.col("row_key")).alias("qualifier"),
+            F.lit(held).alias("value"),
+            F.lit(batch_id).cast("bigint").alias("seq"),
         )
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         tag = f"s{batch_id:09d}"
         valid = cl.valid_puts(batch.where(F.col("table_name") == table), families)
-        touched = valid.select("row_key", "qualifier").distinct()
-        before = indexed(cs.scan(table)).join(touched, ["row_key", "qualifier"], "left_semi")
-        # The values before this batch are fixed (checkpointed) before the batch is applied.
-        old = before.select("qualifier", "value").distinct().checkpoint(eager=True)
+        touched = (
+            valid.where((F.col("family") == family) & F.col("qualifier").isin(list(qualifiers)))
+            .select("row_key", "qualifier")
+            .distinct()
+        )
+        # The values before this batch are stored before the batch is applied.
+        before_path = f"{store_root}/_index_work/before/batch={batch_id}"
+        write_once(values_of(touched), before_path)
+        before = spark.read.parquet(before_path)
         cs.put_many([table], valid, batch=tag)
-        now = indexed(cs.scan(table))
-        new = now.join(touched, ["row_key", "qualifier"], "left_semi").select("qualifier", "value")
-        affected = old.unionByName(new).distinct()
-        kept = now.join(affected, ["qualifier", "value"], "left_semi").groupBy("qualifier", "value").agg(
-            F.max("row_key").alias("kept")
+        after = values_of(touched)
+        keys = ["row_key", "qualifier", "value"]
+        gone = before.join(after, keys, "left_anti")
+        came = after.join(before, keys, "left_anti")
+        changes = holder_cells(gone, "", batch_id).unionByName(holder_cells(came, "1", batch_id))
+        cs.put_many([holders_table], changes, batch=tag)
+
+        affected = gone.select("qualifier", "value").unionByName(came.select("qualifier", "value")).distinct()
+        holders = (
+            cs.scan(holders_table)
+            .join(affected.select(F.col("value").alias("row_key")), "row_key", "left_semi")
+            .where(F.col("value") == "1")
+            .select(
+                F.substring_index("qualifier", "\t", 1).alias("qualifier"),
+                F.col("row_key").alias("value"),
+                F.expr("substring(qualifier, instr(qualifier, '\t') + 1)").alias("holder"),
+            )
+        )
+        kept = holders.join(affected, ["qualifier", "value"], "left_semi").groupBy("qualifier", "value").agg(
+            F.max("holder").alias("kept")
         )
         entries = affected.join(kept, ["qualifier", "value"], "left").select(
             F.concat(F.lit(table + "-"), F.col("qualifier")).alias("table_name"),
