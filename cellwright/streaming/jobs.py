@@ -240,8 +240,11 @@ class LatePutState:
             return
         keys = cl.CELL_KEYS
         seen = self._read("seen", batch_id)
+        # Only the cells of this batch are looked up in the earlier maxima.
+        cells = valid.select(*keys).distinct()
         earlier = (
-            seen.groupBy(*keys).agg(F.max("seq").alias("prior")) if seen is not None
+            seen.join(cells, keys, "left_semi").groupBy(*keys).agg(F.max("seq").alias("prior"))
+            if seen is not None
             else self.spark.createDataFrame([], "table_name string, row_key string, family string, "
                                                 "qualifier string, prior bigint")
         )
