@@ -223,3 +223,17 @@ SELECT path, count(*) AS blocks, min(block_no) AS first_block, max(block_no) AS
        count(DISTINCT landed_at) AS arrivals, min(landed_at) AS first_landed, max(landed_at) AS last_landed
 FROM file_blocks GROUP BY path
 """
+
+TEXT_SCAN = "WITH " + _files("/data/wc/") + r""",
+pieces AS (
+    SELECT path, regexp_extract_all(text, '[^\r\n]*(\r\n|\r|\n)|[^\r\n]+$') AS l FROM files
+),
+numbered AS (
+    SELECT path, l, generate_subscripts(l, 1) AS i FROM pieces
+)
+SELECT path,
+       CAST(coalesce(list_sum(list_transform(l[1:i - 1], lambda x: octet_length(encode(x)))), 0) AS BIGINT)
+         AS "offset",
+       regexp_replace(l[i], '(\r\n|\r|\n)$', '') AS line
+FROM numbered
+"""

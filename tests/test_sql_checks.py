@@ -17,6 +17,7 @@ CHECKS = {
     text.word_count_by_file: text_sql.WORD_COUNT_BY_FILE,
     text.top_words: text_sql.TOP_WORDS,
     text.numbered_line_scan: text_sql.NUMBERED_LINE_SCAN,
+    text.text_scan: text_sql.TEXT_SCAN,
     text.multi_input_union: text_sql.MULTI_INPUT_UNION,
     text.repeated_lines: text_sql.REPEATED_LINES,
     text.item_totals_by_source: text_sql.ITEM_TOTALS_BY_SOURCE,
