@@ -184,8 +184,12 @@ class CellStore:
 
     def _stage(self, tables: Sequence[str], cells: DataFrame) -> str:
         staging = self._staging()
+        # Range-partitioning on the folder columns gives each task a few
+        # neighbouring (table, batch, family) folders, and a large batch is
+        # still split over several tasks: files stay few and large.
         (
             self._checked(tables, cells)
+            .repartitionByRange("table_name", "batch", "family")
             .write.mode("errorifexists")
             .option("compression", self._codec(tables))
             .partitionBy("table_name", "batch", "family")
