@@ -301,11 +301,15 @@ def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False,
         F.col("phantom").alias("block_phantom"),
         F.col("phantoms_before").alias("block_phantoms_before"),
     )
+    # Blocks meet their base row before they are cut: one row per block moves
+    # through the join instead of one row per line.
+    based = blocks.join(base, ["path", "block_no"])
     zipped = F.arrays_zip(parts.alias("piece"), F.regexp_extract_all("data", F.lit(LINE_TERMINATOR), 0).alias("term"))
+    base_cols = ["raw_before", "bytes_before", "block_phantom", "block_phantoms_before"]
     pieces = (
-        blocks.select("path", "block_no", (F.size(parts) - 1).alias("t"), zipped.alias("z"))
-        .select("path", "block_no", "t", F.posexplode("z").alias("j", "z"))
-        .select("path", "block_no", "t", "j", F.col("z.piece").alias("piece"), F.col("z.term").alias("term"))
+        based.select("path", "block_no", *base_cols, (F.size(parts) - 1).alias("t"), zipped.alias("z"))
+        .select("path", "block_no", *base_cols, "t", F.posexplode("z").alias("j", "z"))
+        .select("path", "block_no", *base_cols, "t", "j", F.col("z.piece").alias("piece"), F.col("z.term").alias("term"))
     )
     if offsets:
         w = Window.partitionBy("path", "block_no").orderBy("j").rowsBetween(Window.unboundedPreceding, -1)
@@ -313,7 +317,7 @@ def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False,
         pieces = pieces.withColumn("local_off", F.coalesce(F.sum(step).over(w), F.lit(0)))
     else:
         pieces = pieces.withColumn("local_off", F.lit(0))
-    inner = pieces.where((F.col("j") > 0) & (F.col("j") < F.col("t"))).join(base, ["path", "block_no"])
+    inner = pieces.where((F.col("j") > 0) & (F.col("j") < F.col("t")))
     whole = _place(inner.withColumn("phantom", F.lit(False))).withColumnRenamed("piece", "line").select(*out)
     return whole.unionByName(assembled)
 
