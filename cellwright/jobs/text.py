@@ -170,8 +170,8 @@ def item_totals_quarantine(spark: SparkSession, root: str, quarantine: str | Non
     so valid and quarantined lines together account for every line.
     """
     quarantine = quarantine or work_path(spark, "item_quarantine")
-    # Only invalid lines need numbers: the filter reaches the pieces before
-    # they meet their block's line base, so valid lines never move for it.
+    # Only invalid lines need numbers; the valid totals are computed from
+    # unnumbered lines, which need no join with the blocks' line bases.
     numbered = fld.parse_items(_dir_lines(spark, root, directory, numbered=True))
     (
         numbered.where(F.col("reason").isNotNull())
