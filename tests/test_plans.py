@@ -34,3 +34,26 @@ def test_file_windows_are_segmented(spark, data_root):
     plan = _plan(text.numbered_line_scan(spark, os.path.join(data_root, "sf0.001")))
     # Windows over a file are partitioned by (path, segment), never by path over all blocks.
     assert "_seg" in plan
+
+
+def test_no_cross_products_or_python_rows_in_read_jobs(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    jobs = [
+        text.word_count_by_file, text.top_words, text.approx_top_words, text.repeated_lines,
+        text.file_line_stats, text.item_totals_by_source, text.map_side_join, text.dept_totals,
+        text.uncataloged_items, text.malformed_line_report, text.range_bucket_counts, text.block_audit,
+        store.table_scan, store.cell_project, store.cell_flatten, store.cell_changes, store.write_conflicts,
+        store.family_usage, store.row_width_report, store.reduce_side_join, store.index_drift,
+        store.index_lookup, store.inverted_index_list_view,
+    ]
+    for job in jobs:
+        plan = _plan(job(spark, root))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in plan, (job.__name__, bad)
+
+
+def test_size_settings_parse():
+    from cellwright.sources.catalog import _bytes
+
+    assert _bytes("134217728b") == _bytes("128m") == _bytes("128MB") == 128 << 20
+    assert _bytes("1g") == 1 << 30 and _bytes("4096") == 4096
