@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwright.llm import passages, simhash
+from cellwright.llm import mixing, passages, simhash
 from cellwright.llm.tables import table
 
 
@@ -18,3 +18,9 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Remove passages of 35 or more words that recur in any document; report counts and a digest of what is left."""
     found = passages.remove_repeated_passages(table(spark, root, "documents"), width=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "removed")
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Mix all documents' sources by the weights 3, 1, 2 to 150% of their words, each at most twice."""
+    found = mixing.mix(table(spark, root, "documents"), weights=(3, 1, 2), share=1.5, repeats=2)
+    return found.select("doc_id", "size", "source_size", "target", "taken", F.size("pieces").alias("n_pieces"))
