@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwright.llm import mixing, passages, simhash
+from cellwright.llm import language, mixing, passages, simhash
 from cellwright.llm.tables import table
 
 
@@ -24,3 +24,11 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Mix all documents' sources by the weights 3, 1, 2 to 150% of their words, each at most twice."""
     found = mixing.mix(table(spark, root, "documents"), weights=(3, 1, 2), share=1.5, repeats=2)
     return found.select("doc_id", "size", "source_size", "target", "taken", F.size("pieces").alias("n_pieces"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every document's language; fold 2 of 4 is held out of the training rows."""
+    docs = table(spark, root, "documents")
+    held_out = language.fold("doc_id", 4) == 2
+    model = language.train(docs.where(~held_out))
+    return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
