@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwright.llm import language, mixing, passages, simhash
+from cellwright.llm import language, mixing, passages, simhash, toxicity
 from cellwright.llm.tables import table
 
 
@@ -32,3 +32,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = language.fold("doc_id", 4) == 2
     model = language.train(docs.where(~held_out))
     return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's toxicity and mark the offending words; fold 1 of 3 is held out of the training rows."""
+    docs = table(spark, root, "documents")
+    held_out = language.fold("doc_id", 3) == 1
+    labels = table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    found = toxicity.score(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")

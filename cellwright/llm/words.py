@@ -1,7 +1,8 @@
 """Vectorised word splitting and hashing of UTF-8 text.
 
 Words are runs of anything but ASCII white space (space, tab, line feed,
-vertical tab, form feed, carriage return).
+vertical tab, form feed, carriage return). With ``letters``, they are runs of
+ASCII letters and non-ASCII characters instead.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
 
 @lru_cache(maxsize=None)
-def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
-    """Which byte is white space, and a 64-bit symbol for every byte."""
-    space = np.zeros(256, bool)
-    space[[9, 10, 11, 12, 13, 32]] = True
-    return space, mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+def _byte_tables(letters: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which byte separates words, and a 64-bit symbol for every byte."""
+    split = np.ones(256, bool) if letters else np.zeros(256, bool)
+    split[[9, 10, 11, 12, 13, 32]] = True
+    if letters:
+        split[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
+    return split, mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 @lru_cache(maxsize=4)
@@ -46,25 +49,27 @@ def window_sums(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return (total[ends] - total[starts]) * powers(size, _INVERSE)[starts]
 
 
-def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(text: bytes, letters: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Start and end offsets of the words of ``text``."""
-    space, _ = _byte_tables()
+    space, _ = _byte_tables(letters)
     inside = np.zeros(len(text) + 2, np.int8)
     inside[1:-1] = ~space[np.frombuffer(text, np.uint8)]
     change = np.diff(inside)
     return np.flatnonzero(change == 1), np.flatnonzero(change == -1)
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of every word, in order."""
-    space, symbols = _byte_tables()
+def word_hashes(text: bytes, letters: bool = False, stem: int | None = None) -> np.ndarray:
+    """A 64-bit hash of every word, in order, or of its first ``stem`` bytes."""
+    space, symbols = _byte_tables(letters)
     data = np.frombuffer(text, np.uint8)
     out, start = [np.empty(0, np.uint64)], 0
     while start < len(text):
         end = min(start + SLICE, len(text))
         while end < len(text) and not space[data[end]]:
             end += 1
-        firsts, lasts = word_spans(text[start:end])
+        firsts, lasts = word_spans(text[start:end], letters)
+        if stem:
+            lasts = np.minimum(lasts, firsts + stem)
         out.append(mixed(window_sums(symbols[data[start:end]], firsts, lasts)))
         start = end
     return np.concatenate(out)
