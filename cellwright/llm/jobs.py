@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwright.llm import language, mixing, passages, simhash, toxicity
+from cellwright.llm.pieces import Pieces, decoded, encode, model_path
 from cellwright.llm.tables import table
 
 
@@ -42,3 +43,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
     found = toxicity.score(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
+
+
+def documents_in_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every whole text into its two best segmentations; digest what decoding the best one gives back."""
+    pieces = Pieces(model_path(tokenizers))
+    found = encode(table(spark, root, "documents"), pieces, n_best=2)
+    best = F.col("segmentations")[0]
+    return found.select(
+        "doc_id",
+        F.size(best["ids"]).alias("n_pieces"),
+        best["score"].alias("score"),
+        F.try_element_at("segmentations", F.lit(2))["score"].alias("second_score"),
+        best["ids"].alias("ids"),
+        F.sha2(decoded(best["ids"], pieces), 256).alias("decoded_sha256"),
+    )
