@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwright.llm import language, mixing, passages, simhash, toxicity
+from cellwright.llm import html_text, language, mixing, passages, simhash, toxicity
 from cellwright.llm.pieces import Pieces, decoded, encode, model_path
 from cellwright.llm.tables import table
 
@@ -58,3 +58,9 @@ def documents_in_pieces(spark: SparkSession, root: str, tokenizers: str | None =
         best["ids"].alias("ids"),
         F.sha2(decoded(best["ids"], pieces), 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the main text of every page, without markup and the host's boilerplate."""
+    found = html_text.main_text(table(spark, root, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
