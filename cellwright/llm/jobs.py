@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwright.llm import html_text, language, mixing, passages, simhash, toxicity
+from cellwright.llm import html_text, language, mixing, passages, simhash, top_scores, toxicity, vector_graph
 from cellwright.llm.pieces import Pieces, decoded, encode, model_path
 from cellwright.llm.tables import table
 
@@ -64,3 +64,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Extract the main text of every page, without markup and the host's boilerplate."""
     found = html_text.main_text(table(spark, root, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def best_vector_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Match every 50th vector with the 5 others of the highest integer inner product."""
+    return top_scores.top_k(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.95 or more."""
+    return vector_graph.near_duplicate_vectors(table(spark, root, "embeddings"), least=0.95)
