@@ -237,7 +237,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         F.col("doc_id").alias("_id"),
         F.explode(F.expr("transform(array_distinct(pieces.pass), p -> filter(pieces, x -> x.pass = p))")).alias("_pieces"),
     )
-    joined = docs.join(taken, docs["doc_id"] == taken["_id"]).drop("_id")
+    joined = docs.join(taken, docs["doc_id"] == taken["_id"]).drop(taken["_id"])
     text, spans = joined.columns.index("text"), joined.columns.index("_pieces")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

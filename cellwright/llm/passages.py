@@ -19,6 +19,8 @@ Documents are dealt into shards of bounded size by their id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -107,7 +109,18 @@ def _covered(numbers: list[np.ndarray], recurs: list[np.ndarray], width: int) ->
     return marks
 
 
-def _remove(width: int, buckets: int):
+def _without(text: bytes, mark: np.ndarray, keep_space: bool) -> bytes:
+    """The text without its marked words."""
+    if keep_space and not mark.any():
+        return text
+    firsts, lasts = word_spans(text)
+    if not keep_space:
+        return b" ".join(text[a:b] for a, b in zip(firsts[~mark].tolist(), lasts[~mark].tolist()))
+    lasts = np.append(firsts[1:], len(text))
+    return b"".join(text[a:b] for a, b in zip(firsts[~mark].tolist(), lasts[~mark].tolist())).strip()
+
+
+def _remove(width: int, buckets: int, keep_space: bool):
     """Cut the recurring passages out of a shard's documents."""
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -125,10 +138,9 @@ def _remove(width: int, buckets: int):
         recurs = np.split(recurring[place], np.cumsum([max(0, n - width + 1) for n in lengths])[:-1]) if words else []
         kept, removed, spans = [], [], []
         for text, mark in zip(texts, _covered(per_doc, recurs, width)):
-            firsts, lasts = word_spans(text)
             edge = np.diff(np.concatenate([[0], mark.astype(np.int8), [0]]))
             removed.append(int(mark.sum()))
-            kept.append(b" ".join(text[a:b] for a, b in zip(firsts[~mark].tolist(), lasts[~mark].tolist())))
+            kept.append(_without(text, mark, keep_space))
             spans.append([{"first": int(a), "after": int(b)} for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1))])
         span = pa.list_(pa.struct([("first", pa.int64()), ("after", pa.int64())]))
         return pa.table(
@@ -138,6 +150,7 @@ def _remove(width: int, buckets: int):
                 "n_removed": pa.array(removed, pa.int64()),
                 "kept": pa.array(kept, pa.binary()).cast(pa.string()),
                 "removed": pa.array(spans, span),
+                **{name: docs[name] for name in docs.column_names[2:-1]},
             }
         )
 
@@ -145,7 +158,8 @@ def _remove(width: int, buckets: int):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, width: int = 35, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, width: int = 35, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = SHARD_BYTES,
+    keep_space: bool = False, carry: Sequence[str] = (),
 ) -> DataFrame:
     """Remove every word covered by a window of ``width`` words that recurs anywhere.
 
@@ -153,23 +167,28 @@ def remove_repeated_passages(
     ``kept`` (the words left, joined by one space) and ``removed`` (the spans
     taken out, as word numbers from 0). A null text has no words. Repeated rows
     remove each other's text, as any copies do. Texts shorter than a window
-    stay whole. Other columns are not read.
+    stay whole. With ``keep_space``, ``kept`` keeps the white space between
+    words as it is. Columns named in ``carry`` follow under the name
+    ``carried_<name>``; others are not read.
 
     Windows are compared by 64-bit hashes, with a chance of about ``n**2 /
     2**65`` that any two of ``n`` different windows are taken for the same.
     """
-    columns = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    columns = docs.select(
+        F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *(F.col(c).alias(f"carried_{c}") for c in carry)
+    )
     size = columns.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // shard_bytes
     dealt = columns.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
     sent = dealt.groupBy("shard").applyInArrow(_send(width, shards), "bucket long, shard long, hashes binary")
     answers = sent.groupBy("bucket").applyInArrow(_confirm, "shard long, bucket long, shared binary")
     doc_type = columns.schema["doc_id"].dataType.simpleString()
+    carried = "".join(f", `{field.name}` {field.dataType.simpleString()}" for field in columns.schema[2:])
     return (
         dealt.groupBy("shard")
         .cogroup(answers.groupBy("shard"))
         .applyInArrow(
-            _remove(width, shards),
-            f"doc_id {doc_type}, n_words long, n_removed long, kept string, removed array<struct<first: long, after: long>>",
+            _remove(width, shards, keep_space),
+            f"doc_id {doc_type}, n_words long, n_removed long, kept string, removed array<struct<first: long, after: long>>{carried}",
         )
     )
