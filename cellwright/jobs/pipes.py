@@ -23,7 +23,7 @@ def pipe_word_count_job(spark: SparkSession, root: str, output: str | None = Non
     mapper = pipes.ship(spark, program_path("token_mapper.py"))
     reducer = pipes.ship(spark, program_path("sum_reducer.py"))
     out = pipes.pipe_map_reduce(_dir_lines(spark, root, FREE_TEXT), mapper, reducer, reducers)
-    write_lines(out, F.col("line"), output)
+    write_lines(out, F.col("line"), output, marks_last=True)
     return read_tab_lines(spark, output, "word", "cnt")
 
 

@@ -9,10 +9,10 @@ the shared work folder.
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwright.operators import cells as cl
@@ -20,6 +20,7 @@ from cellwright.operators import history as hs
 from cellwright.operators import indexes as ix
 from cellwright.plans.joins import reduce_side_join as shuffle_join
 from cellwright.session import work_path
+from cellwright.sinks.once import FileSystem
 from cellwright.sinks.store import CellStore
 from cellwright.sinks.text import write_lines
 from cellwright.sources import catalog
@@ -282,21 +283,29 @@ def _store_scan(store: CellStore, tables: Sequence[str]) -> DataFrame:
     return out
 
 
-def cell_store_load_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def _quarantine(cs: CellStore, puts: DataFrame) -> None:
+    """Add quarantined puts to the store's quarantine folder, each put once however often it is sent."""
+    path = f"{cs.root}/_quarantine"
+    if FileSystem(cs.spark, path).exists(path):
+        puts = puts.join(cs.spark.read.schema(puts.schema).parquet(path).select("put_id"), "put_id", "left_anti").select(puts.columns)
+    puts.write.mode("append").parquet(path)
+
+
+def cell_store_load_job(spark: SparkSession, root: str, store: str | None = None, resume: bool = False) -> DataFrame:
     """Create members and accounts, quarantine invalid puts, apply valid puts in
     loaded_at (daily) batches, and return the current cells.
 
-    Batches already in place are skipped, so a rerun after a stop gives the
-    same current cells; the scan resolves by seq, not by load order.
+    Fails when a table exists, unless ``resume`` says to go on with it: days
+    already loaded are then skipped, and a day with newer puts is added again.
+    The scan resolves by seq, not by load order.
     """
     cs = _store(spark, store)
     for table in STORE_TABLES:
-        cs.ensure(table, _families_of(spark, root, table))
+        (cs.ensure if resume else cs.create)(table, _families_of(spark, root, table))
     puts, families = _inputs(spark, root)
-    cl.quarantined_puts(puts, families).write.mode("append").parquet(f"{cs.root}/_quarantine")
+    _quarantine(cs, cl.quarantined_puts(puts, families))
     valid = cl.valid_puts(puts.where(F.col("table_name").isin(list(STORE_TABLES))), families)
-    batches = valid.withColumn("batch", F.date_format("loaded_at", "yyyy-MM-dd"))
-    cs.put_many(STORE_TABLES, batches, batch=None)
+    cs.put_many(STORE_TABLES, valid.withColumn("batch", F.date_format("loaded_at", "yyyy-MM-dd")))
     return _store_scan(cs, STORE_TABLES)
 
 
@@ -312,7 +321,7 @@ def cell_upsert_batch(spark: SparkSession, root: str, day: str = "2026-12-01", s
     batch = puts.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
     scoped = F.col("table_name").isin(list(STORE_TABLES))
     cs.put_many(STORE_TABLES, cl.resolve(cl.valid_puts(earlier.where(scoped), families)), batch="stored")
-    cl.quarantined_puts(batch, families).write.mode("append").parquet(f"{cs.root}/_quarantine")
+    _quarantine(cs, cl.quarantined_puts(batch, families))
     cs.put_many(STORE_TABLES, cl.valid_puts(batch.where(scoped), families), batch=day)
     return _store_scan(cs, STORE_TABLES)
 
@@ -324,7 +333,7 @@ def table_compact(spark: SparkSession, root: str, store: str | None = None) -> D
         cs.ensure(table, _families_of(spark, root, table))
     puts, families = _inputs(spark, root)
     valid = cl.valid_puts(puts.where(F.col("table_name").isin(list(STORE_TABLES))), families)
-    cs.put_many(STORE_TABLES, valid.withColumn("batch", F.date_format("loaded_at", "yyyy-MM-dd")), batch=None)
+    cs.put_many(STORE_TABLES, valid.withColumn("batch", F.date_format("loaded_at", "yyyy-MM-dd")))
     compacted = None
     for table in STORE_TABLES:
         part = cs.scan(table).withColumn("table_name", F.lit(table))
@@ -354,14 +363,13 @@ def inverted_index_job(spark: SparkSession, root: str, store: str | None = None)
     cs = _store(spark, store)
     cs.ensure(AGE_INDEX_TABLE, _families_of(spark, root, AGE_INDEX_TABLE) or [ix.INDEX_FAMILY])
     index = ix.inverted_index(_table(spark, root, MEMBERS), AGE_FAMILY, AGE_QUALIFIER)
-    seq = F.lit(0).cast("bigint")
-    batch = f"run-{_run_id()}"
-    cs.put(AGE_INDEX_TABLE, index.withColumn("seq", seq), batch=batch)
+    cs.put(AGE_INDEX_TABLE, index.withColumn("seq", _run_seq()))
     return index
 
 
-def _run_id() -> str:
-    return uuid.uuid4().hex[:12]
+def _run_seq() -> Column:
+    """The time of this run in microseconds, so that a later run's entries win over an earlier one's."""
+    return F.lit(time.time_ns() // 1000).cast("bigint")
 
 
 def _index_tables() -> list[str]:
@@ -375,7 +383,7 @@ def secondary_index_job(spark: SparkSession, root: str, store: str | None = None
     for table in _index_tables():
         cs.ensure(table, _families_of(spark, root, table) or [ix.INDEX_FAMILY])
     index = _accounts_index(_table(spark, root, ACCOUNTS))
-    cs.put_many(_index_tables(), index.withColumn("seq", F.lit(0).cast("bigint")), batch=f"run-{_run_id()}")
+    cs.put_many(_index_tables(), index.withColumn("seq", _run_seq()))
     return index
 
 
@@ -385,7 +393,7 @@ def secondary_index_rebuild(spark: SparkSession, root: str, store: str | None =
     for table in _index_tables():
         cs.ensure(table, _families_of(spark, root, table) or [ix.INDEX_FAMILY])
     index = _accounts_index(_table(spark, root, ACCOUNTS))
-    cs.replace_many(_index_tables(), index.withColumn("seq", F.lit(0).cast("bigint")))
+    cs.replace_many(_index_tables(), index.withColumn("seq", _run_seq()))
     out = None
     for table in _index_tables():
         part = cs.scan(table).select(F.lit(table).alias("table_name"), "row_key", "family", "qualifier", "value")

@@ -19,7 +19,7 @@ from cellwright.operators import wordcount as wc
 from cellwright.operators.stitch import file_lines, numbered_line_parity
 from cellwright.plans.joins import broadcast_if_small
 from cellwright.session import work_path
-from cellwright.sinks.text import read_tab_lines, tab_line, write_bucketed, write_lines
+from cellwright.sinks.text import read_bucketed, read_tab_lines, tab_line, write_bucketed, write_lines
 from cellwright.sources import catalog
 from cellwright.sources.blocks import directory_blocks, visible_blocks
 
@@ -31,7 +31,7 @@ RECORDS = "/data/records/"
 
 
 def _dir_blocks(spark: SparkSession, root: str, directory: str) -> DataFrame:
-    return catalog.spread(directory_blocks(catalog.file_blocks(spark, root), directory))
+    return directory_blocks(catalog.file_blocks(spark, root), directory)
 
 
 def _dir_lines(spark: SparkSession, root: str, directory: str, **kw) -> DataFrame:
@@ -56,7 +56,7 @@ def word_count_job(spark: SparkSession, root: str, output: str | None = None,
     """Count tokens of the free-text files, write ``word<TAB>cnt`` lines, read them back."""
     output = output or work_path(spark, "word_count")
     counts = word_count(spark, root, directory)
-    write_lines(counts, tab_line("word", "cnt"), output)
+    write_lines(counts, tab_line("word", "cnt"), output, marks_last=True)
     return read_tab_lines(spark, output, "word", "cnt")
 
 
@@ -96,7 +96,7 @@ def numbered_line_scan(spark: SparkSession, root: str, directory: str = FREE_TEX
 def multi_input_union(spark: SparkSession, root: str,
                       inputs: Sequence[tuple[str, str]] = (("qty", QUANTITIES), ("incoming", INCOMING))) -> DataFrame:
     """Each input directory is read by its own reader, then all lines are unioned (duplicates kept)."""
-    blocks = catalog.spread(catalog.file_blocks(spark, root))
+    blocks = catalog.file_blocks(spark, root)
     parts = [
         file_lines(directory_blocks(blocks, directory)).select(F.lit(source).alias("source"), "path", "line")
         for source, directory in inputs
@@ -109,7 +109,7 @@ def multi_input_union(spark: SparkSession, root: str,
 
 def file_line_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per visible file: bytes, lines, empty lines and the longest line in code points."""
-    return fls.line_stats(catalog.spread(visible_blocks(catalog.file_blocks(spark, root))))
+    return fls.line_stats(visible_blocks(catalog.file_blocks(spark, root)))
 
 
 def repeated_lines(spark: SparkSession, root: str, directory: str = FREE_TEXT) -> DataFrame:
@@ -149,7 +149,7 @@ def item_totals_job(spark: SparkSession, root: str, output: str | None = None,
     Buckets are written as ``item<TAB>total`` lines sorted by item bytes.
     """
     output = output or work_path(spark, "item_totals")
-    blocks = catalog.spread(catalog.file_blocks(spark, root))
+    blocks = catalog.file_blocks(spark, root)
     lines = None
     for directory in inputs:
         part = file_lines(directory_blocks(blocks, directory))
@@ -157,7 +157,7 @@ def item_totals_job(spark: SparkSession, root: str, output: str | None = None,
     totals = fld.item_totals(fld.strict_items(lines))
     routed = totals.select(fld.route_by_key("item").alias("bucket"), "item", "total")
     write_bucketed(routed, "bucket", [F.col("item")], tab_line("item", "total"), output)
-    return read_tab_lines(spark, output, "item", "total").select(
+    return read_tab_lines(spark, output, "item", "total", bucketed=True).select(
         F.col("bucket").cast("int"), "item", "total"
     )
 
@@ -256,7 +256,7 @@ def distinct_sort_job(spark: SparkSession, root: str, output: str | None = None,
     values = rec.first_field_longs(_dir_lines(spark, root, directory))
     routed = rec.distinct_sorted(values, (split,))
     write_bucketed(routed, "bucket", [F.col("n")], F.col("n").cast("string"), output)
-    back = spark.read.text(output)
+    back = read_bucketed(spark, output)
     return back.select(F.col("value").cast("bigint").alias("n"), F.col("bucket").cast("int"))
 
 
@@ -273,6 +273,6 @@ def line_parity_job(spark: SparkSession, root: str, output: str | None = None,
     output = output or work_path(spark, "line_parity")
     sums = rec.parity_rows(numbered_line_parity(_dir_blocks(spark, root, directory), rec.checked_line_int()))
     write_bucketed(sums, "bucket", [F.col("label")], tab_line("label", "total"), output)
-    return read_tab_lines(spark, output, "label", "total").select(
+    return read_tab_lines(spark, output, "label", "total", bucketed=True).select(
         F.col("bucket").cast("int"), "label", "total"
     )

@@ -15,11 +15,13 @@ from cellwright.jobs.store import WORDCOUNT_TABLE, _families_of, _store
 from cellwright.jobs.text import FREE_TEXT, _dir_blocks
 from cellwright.operators import wordcount as wc
 from cellwright.operators.history import moment
-from cellwright.operators.stitch import file_tokens
 from cellwright.sinks.store import CellStore
 
 COUNT_FAMILY, COUNT_QUALIFIER = "content", "count"
 
+# Note kept with the counts: the latest arrival time of the blocks they cover.
+COVERED = "covered_through"
+
 # Word looked up to show that absent words give no row.
 ABSENT_WORD = "no-such-word"
 
@@ -39,59 +41,83 @@ def _families(spark: SparkSession, root: str) -> list[str]:
     return _families_of(spark, root, WORDCOUNT_TABLE) or [COUNT_FAMILY]
 
 
-def rebuild(cs: CellStore, counts: DataFrame, families: Sequence[str]) -> None:
-    """Drop-and-create: afterwards the table holds exactly one count cell per word."""
+def _counts(blocks: DataFrame) -> DataFrame:
+    return wc.word_count(blocks).select("word", F.col("cnt").cast("bigint").alias("cnt"))
+
+
+def _newest(blocks: DataFrame) -> str | None:
+    return blocks.agg(F.max("landed_at").cast("string").alias("t")).first()["t"]
+
+
+def rebuild(cs: CellStore, blocks: DataFrame, families: Sequence[str]) -> None:
+    """Drop and create: afterwards the table has these families and one count cell per word of ``blocks``.
+
+    The arrival time up to which blocks are counted is stored with the counts.
+    """
+    covered = _newest(blocks)
     cs.ensure(WORDCOUNT_TABLE, families)
-    cs.replace(WORDCOUNT_TABLE, count_cells(counts))
+    notes = {} if covered is None else {COVERED: covered}
+    cs.replace(WORDCOUNT_TABLE, count_cells(_counts(blocks)), families=families, notes=notes)
 
 
 def word_count_table_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rebuild the wordcount table from the free-text files and return its cells."""
     cs = _store(spark, store)
-    rebuild(cs, wc.word_count(_dir_blocks(spark, root, FREE_TEXT)), _families(spark, root))
+    rebuild(cs, _dir_blocks(spark, root, FREE_TEXT), _families(spark, root))
     return cs.scan(WORDCOUNT_TABLE).select("row_key", "family", "qualifier", "value")
 
 
+def refresh(cs: CellStore, blocks: DataFrame) -> None:
+    """Bring the stored counts up to date with blocks that landed after those counted.
+
+    Only files with new blocks are read. Their words are counted as the files
+    stand now and taken off as they stood before, so a word that a new block
+    completes replaces its earlier piece.
+    """
+    covered = cs.note(WORDCOUNT_TABLE, COVERED)
+    newest = _newest(blocks)
+    if newest is None or newest == covered:
+        return
+    touched = blocks
+    earlier = []
+    if covered is not None:
+        files = blocks.where(F.col("landed_at") > moment(covered)).select("path").distinct()
+        touched = blocks.join(files, "path", "left_semi")
+        earlier = [_counts(touched.where(F.col("landed_at") <= moment(covered))).select("word", (-F.col("cnt")).alias("cnt"))]
+    stored = cs.scan(WORDCOUNT_TABLE).where(
+        (F.col("family") == COUNT_FAMILY) & (F.col("qualifier") == COUNT_QUALIFIER)
+    ).select(F.col("row_key").alias("word"), F.col("value").cast("bigint").alias("cnt"))
+    merged = stored
+    for part in [_counts(touched), *earlier]:
+        merged = merged.unionByName(part)
+    merged = merged.groupBy("word").agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
+    cs.replace(WORDCOUNT_TABLE, count_cells(merged), allow_self=True, notes={COVERED: newest})
+
+
 def word_count_table_refresh(spark: SparkSession, root: str, cutoff: str = "2026-12-01 00:00:00",
                              store: str | None = None) -> DataFrame:
-    """Add the counts of blocks that landed after the table's coverage to the stored counts.
+    """Add what landed since the table was last brought up to date, and return its counts.
 
-    The table notes how far it is up to date (``covered_through``). Without
-    the table, it is first built from the blocks landed by ``cutoff``. A token
-    with any piece in a new block counts in the refresh, so stored plus new
-    counts equal a full rebuild; a rerun finds no newer blocks and the counts
-    stay the same.
+    Without the table, it is first built from the blocks landed by ``cutoff``.
     """
     cs = _store(spark, store)
     blocks = _dir_blocks(spark, root, FREE_TEXT)
-    if not cs.exists(WORDCOUNT_TABLE) or cs.note(WORDCOUNT_TABLE, "covered_through") is None:
-        old = file_tokens(blocks.withColumn("new", F.col("landed_at") > moment(cutoff)), flag="new")
-        old_counts = old.where(~F.col("new")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-        rebuild(cs, old_counts, _families(spark, root))
-        cs.set_note(WORDCOUNT_TABLE, "covered_through", cutoff)
-    covered = cs.note(WORDCOUNT_TABLE, "covered_through")
-    tokens = file_tokens(blocks.withColumn("new", F.col("landed_at") > moment(covered)), flag="new")
-    fresh = tokens.where(F.col("new")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    stored = cs.scan(WORDCOUNT_TABLE).where(
-        (F.col("family") == COUNT_FAMILY) & (F.col("qualifier") == COUNT_QUALIFIER)
-    ).select(F.col("row_key").alias("word"), F.col("value").cast("bigint").alias("cnt"))
-    merged = stored.unionByName(fresh).groupBy("word").agg(F.sum("cnt").alias("cnt"))
-    newest = blocks.agg(F.max("landed_at").cast("string").alias("t")).first()["t"]
-    cs.replace(WORDCOUNT_TABLE, count_cells(merged), allow_self=True)
-    if newest is not None and newest > covered:
-        cs.set_note(WORDCOUNT_TABLE, "covered_through", newest)
+    if cs.current_generation(WORDCOUNT_TABLE) is None:
+        rebuild(cs, blocks.where(F.col("landed_at") <= moment(cutoff)), _families(spark, root))
+    refresh(cs, blocks)
     return cs.scan(WORDCOUNT_TABLE).select("row_key", "value")
 
 
 def word_count_lookup(spark: SparkSession, root: str, words: Sequence[str] | None = None,
                       store: str | None = None) -> DataFrame:
-    """Stored counts of the given words; absent words give no row.
+    """Stored counts of the given words; absent words give no row. The table is built if there is none.
 
     Default words: the 10 most frequent tokens (ties by binary order), their
     upper-case forms and one absent word, all derived from the data.
     """
     cs = _store(spark, store)
-    rebuild(cs, wc.word_count(_dir_blocks(spark, root, FREE_TEXT)), _families(spark, root))
+    if cs.current_generation(WORDCOUNT_TABLE) is None:
+        rebuild(cs, _dir_blocks(spark, root, FREE_TEXT), _families(spark, root))
     table = cs.scan(WORDCOUNT_TABLE).select(F.col("row_key").alias("word"), F.col("value").alias("count"))
     if words is None:
         # The most frequent words come from the stored table itself.
@@ -100,5 +126,5 @@ def word_count_lookup(spark: SparkSession, root: str, words: Sequence[str] | Non
             spark.createDataFrame([(ABSENT_WORD,)], "word string")
         )
     else:
-        asked = spark.createDataFrame([(w,) for w in words], "word string")
+        return table.where(F.col("word").isin(list(words)))
     return table.join(asked.distinct(), "word", "left_semi")

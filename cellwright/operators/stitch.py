@@ -23,34 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwright.functions.text import LINE_TERMINATOR, split_lines, split_tokens
-from cellwright.plans.joins import estimated_bytes
 from cellwright.plans.ordered import ordered_context
 
 
-# Inputs estimated above this size get their edge pieces stored once (see
-# ``materialize``); smaller ones are cheaper to scan twice.
-MATERIALIZE_MIN_BYTES = 256 << 20
-
-
-def materialize(edges: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Store a job's edge pieces once, as a table in the shared work folder.
-
-    Edge pieces are read twice (row windows and segment summaries). Spark
-    would compute them twice, rescanning all the text; for a large input,
-    writing the two short pieces per block once and reading them back costs a
-    small fraction of a scan, and later stages then survive lost executors
-    without recomputing them. A small ``source`` is simply scanned twice.
-    """
-    from cellwright.session import work_path
-
-    if source is not None and estimated_bytes(source) < MATERIALIZE_MIN_BYTES:
-        return edges
-    spark = edges.sparkSession
-    path = work_path(spark, "edges")
-    edges.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(edges.schema).parquet(path)
-
-
 def _edges(parts: Column) -> Column:
     """Array of the first and (when different) last piece, with their positions."""
     t = F.size(parts) - 1
@@ -93,12 +68,9 @@ def interior_tokens(blocks: DataFrame, flag: str | None = None) -> DataFrame:
     return blocks.select("path", *extra, F.explode(_interior(split_tokens("data"))).alias("word"))
 
 
-def assemble_tokens(edges: DataFrame, flag: str | None = None, seg_bits: int = 16,
-                    store_edges: bool = True) -> DataFrame:
+def assemble_tokens(edges: DataFrame, flag: str | None = None, seg_bits: int = 16) -> DataFrame:
     """Join edge pieces of neighbouring blocks into the tokens that cross block cuts."""
     extra = [flag] if flag else []
-    if store_edges:
-        edges = materialize(edges, source=edges)
     ctx = ordered_context(edges, ["path"], ["block_no", "j"], totals=["t_last"], seg_bits=seg_bits)
     aggs = [_join_pieces().alias("word")] + ([F.max(flag).alias(flag)] if flag else [])
     return (
@@ -116,8 +88,8 @@ def file_tokens(blocks: DataFrame, flag: str | None = None, seg_bits: int = 16)
     ``flag``: true when any of its pieces comes from a flagged block.
     """
     whole = interior_tokens(blocks, flag)
-    edges = materialize(token_edges(blocks, flag), source=blocks)
-    joined = assemble_tokens(edges, flag, seg_bits, store_edges=False)
+    edges = token_edges(blocks, flag)
+    joined = assemble_tokens(edges, flag, seg_bits)
     return whole.unionByName(joined)
 
 
@@ -267,11 +239,8 @@ def _edge_rows(ctx: DataFrame) -> DataFrame:
     )
 
 
-def assemble_lines(edges: DataFrame, seg_bits: int = 16, numbered: bool = False, offsets: bool = False,
-                   store_edges: bool = True) -> DataFrame:
+def assemble_lines(edges: DataFrame, seg_bits: int = 16, numbered: bool = False, offsets: bool = False) -> DataFrame:
     """Lines that touch a block cut, joined from the edge pieces of ``line_edges``."""
-    if store_edges:
-        edges = materialize(edges, source=edges)
     ctx = _line_edge_context(edges, seg_bits)
     return _assemble(_place(_edge_rows(ctx)), numbered, offsets)
 
@@ -284,7 +253,7 @@ def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False,
     terminator adds no line, and a line cut across blocks appears once, whole.
     """
     blocks = blocks.select("path", "block_no", "data")
-    ctx = _line_edge_context(materialize(line_edges(blocks), source=blocks), seg_bits)
+    ctx = _line_edge_context(line_edges(blocks), seg_bits)
     out = ["path"] + (["line_no"] if numbered else []) + (["offset"] if offsets else []) + ["line"]
     assembled = _assemble(_place(_edge_rows(ctx)), numbered, offsets).select(*out)
     if not (numbered or offsets):
@@ -332,7 +301,7 @@ def numbered_line_parity(blocks: DataFrame, value: Column, seg_bits: int = 16) -
     assembled and numbered one by one.
     """
     blocks = blocks.select("path", "block_no", "data")
-    ctx = _line_edge_context(materialize(line_edges(blocks), source=blocks), seg_bits)
+    ctx = _line_edge_context(line_edges(blocks), seg_bits)
     base = ctx.where(F.col("j") == 0).select(
         "path",
         "block_no",

@@ -4,13 +4,14 @@ Layout of one table below the store root::
 
     <root>/<table>/_families.json                 declared families (written at create)
     <root>/<table>/g=<n>/batch=<b>/family=<f>/    parquet cells of generation n, batch b
+    <root>/<table>/g=<n>/_families.json           families declared anew with generation n
 
 Writes never overwrite or delete table files:
 
 * A put adds batches to the current generation. Every batch is written once
-  to a staging folder and moved into place with a directory rename; a batch
-  that is already in place was applied before, so replaying it after a stop
-  changes nothing.
+  to a staging folder and moved into place with a directory rename. The folder
+  of a named batch also carries a digest of its cells, so sending the same
+  batch again after a stop changes nothing, and new cells are never dropped.
 * A replace writes a whole new generation. Readers take the highest
   generation that has committed (``_SUCCESS``), so a running reader keeps its
   files and a failed replace is never seen. Old generations stay until an
@@ -25,7 +26,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,8 @@ STORED = T.StructType(
     ]
 )
 
+STORED_DDL = "family string, row_key string, qualifier string, value string, seq long"
+
 _CODECS = {"gz": "gzip", "gzip": "gzip", "snappy": "snappy", "zstd": "zstd", "none": "none"}
 
 
@@ -123,7 +127,9 @@ class CellStore:
         return self._exists(f"{self.table_dir(table)}/_families.json")
 
     def describe(self, table: str) -> dict:
-        return json.loads(self._read_text(f"{self.table_dir(table)}/_families.json"))
+        """The table's declaration: that of its current generation, or the one it was created with."""
+        own = f"{self.table_dir(table)}/g={self.current_generation(table)}/_families.json"
+        return json.loads(self._read_text(own if self._exists(own) else f"{self.table_dir(table)}/_families.json"))
 
     def families(self, table: str) -> list[str]:
         return list(self.describe(table)["families"])
@@ -143,27 +149,17 @@ class CellStore:
             self.create(table, families, **kw)
 
     def note(self, table: str, key: str) -> str | None:
-        """A small named note kept beside a table (e.g. how far it is up to date)."""
-        path = f"{self.table_dir(table)}/_note_{key}"
+        """A note that was written with the current generation (e.g. how far it is up to date)."""
+        path = f"{self.table_dir(table)}/g={self.current_generation(table)}/_note_{key}"
         return self._read_text(path) if self._exists(path) else None
 
-    def set_note(self, table: str, key: str, value: str) -> None:
-        """Record a note as a new file; earlier values are kept as numbered files."""
-        path = f"{self.table_dir(table)}/_note_{key}"
-        if self._exists(path):
-            n = 1
-            while self._exists(f"{path}.{n}"):
-                n += 1
-            self._fs.rename(self._Path(path), self._Path(f"{path}.{n}"))
-        self._write_text(path, value)
-
     # -- writes
 
-    def _checked(self, tables: Sequence[str], cells: DataFrame) -> DataFrame:
+    def _checked(self, tables: Sequence[str], cells: DataFrame, families: Sequence[str] | None) -> DataFrame:
         """Cells whose family is declared for their table; anything else fails the job."""
         declared: Column | None = None
         for table in tables:
-            cond = (F.col("table_name") == table) & F.col("family").isin(self.families(table))
+            cond = (F.col("table_name") == table) & F.col("family").isin(list(families or self.families(table)))
             declared = cond if declared is None else declared | cond
         ok = declared & (F.col("row_key") != "") & F.col("qualifier").isNotNull()
         ok = ok & F.col("value").isNotNull() & F.col("seq").isNotNull()
@@ -182,14 +178,16 @@ class CellStore:
         codecs = {_CODECS.get(self.describe(t).get("compression", "none"), "snappy") for t in tables}
         return codecs.pop() if len(codecs) == 1 else "snappy"
 
-    def _stage(self, tables: Sequence[str], cells: DataFrame) -> str:
+    def _stage(self, tables: Sequence[str], cells: DataFrame, families: Sequence[str] | None = None) -> str:
         staging = self._staging()
-        # Range-partitioning on the folder columns gives each task a few
-        # neighbouring (table, batch, family) folders, and a large batch is
-        # still split over several tasks: files stay few and large.
+        # Ranges over the folder columns and the cell's key: a task writes few
+        # neighbouring folders, a large folder is written by many tasks, and
+        # sorted keys let a lookup skip row groups.
+        order = ["table_name", "batch", "family", "row_key", "qualifier", "seq"]
         (
-            self._checked(tables, cells)
-            .repartitionByRange("table_name", "batch", "family")
+            self._checked(tables, cells, families)
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
             .write.mode("errorifexists")
             .option("compression", self._codec(tables))
             .partitionBy("table_name", "batch", "family")
@@ -197,42 +195,69 @@ class CellStore:
         )
         return staging
 
-    def put(self, table: str, cells: DataFrame, batch: str | None = "0") -> list[str]:
+    def _digests(self, staging: str) -> dict[tuple[str, str], str]:
+        """For each staged table and batch, a digest of its cells that their order doesn't change."""
+        cells = self.spark.read.schema(f"table_name string, batch string, {STORED_DDL}").parquet(staging)
+        found = cells.groupBy("table_name", "batch").agg(
+            F.count("*").alias("n"), F.sum(F.xxhash64("row_key", "family", "qualifier", "value", "seq").cast("decimal(38,0)")).alias("h")
+        )
+        return {(r["table_name"], r["batch"]): f"{r['n']:x}-{int(r['h']) % (1 << 64):016x}" for r in found.collect()}
+
+    def put(self, table: str, cells: DataFrame, batch: str | None = None) -> list[str]:
         """Upsert cells (row_key, family, qualifier, value, seq) into one table."""
         return self.put_many([table], cells.withColumn("table_name", F.lit(table)), batch)
 
-    def put_many(self, tables: Sequence[str], cells: DataFrame, batch: str | None = "0") -> list[str]:
+    def put_many(self, tables: Sequence[str], cells: DataFrame, batch: str | None = None) -> list[str]:
         """Upsert cells of several tables in one pass over ``cells``.
 
-        ``cells`` has ``table_name``; ``batch`` names the batch, or is None
-        when ``cells`` carries a ``batch`` column. Returns the batches added;
-        batches already present were applied before and are left as they are.
+        ``cells`` has ``table_name``. A put without a batch name is always
+        applied. ``batch``, or a ``batch`` column of ``cells``, names batches
+        that may be sent again: one with the same name and the same cells was
+        applied before and is left as it is; one with other cells is added.
+        Returns the batches added.
         """
-        if batch is not None:
-            cells = cells.withColumn("batch", F.lit(str(batch)))
+        named = batch is not None or "batch" in cells.columns
+        if batch is not None or not named:
+            cells = cells.withColumn("batch", F.lit(batch if named else f"put-{uuid.uuid4().hex}"))
         staging = self._stage(tables, cells)
+        digests = self._digests(staging) if named else {}
         added = []
         for table in tables:
-            gen = self.current_generation(table)
-            gen = 0 if gen is None else gen
-            target_gen = f"{self.table_dir(table)}/g={gen}"
-            src_table = f"{staging}/table_name={table}"
-            self._fs.mkdirs(self._Path(target_gen))
-            for name in self._children(src_table):
-                target = f"{target_gen}/{name}"
-                if not self._exists(target):
-                    self._fs.rename(self._Path(f"{src_table}/{name}"), self._Path(target))
-                    added.append(f"{table}/{name}")
-            self._mark_committed(target_gen)
+            source = f"{staging}/table_name={table}"
+            names = self._children(source)
+            gen = self.current_generation(table) or 0
+            while True:
+                self._fs.mkdirs(self._Path(f"{self.table_dir(table)}/g={gen}"))
+                moved = []
+                for name in names:
+                    own = digests.get((table, unquote(name.removeprefix("batch="))))
+                    target = f"{self.table_dir(table)}/g={gen}/{name}" + (f".{own}" if own else "")
+                    if not self._exists(target) and self._fs.rename(self._Path(f"{source}/{name}"), self._Path(target)):
+                        moved.append((name, target))
+                self._mark_committed(f"{self.table_dir(table)}/g={gen}")
+                newest = self.current_generation(table)
+                if newest == gen:
+                    break
+                # The table was replaced meanwhile: the batches go on to its new generation.
+                for name, target in moved:
+                    self._fs.rename(self._Path(target), self._Path(f"{source}/{name}"))
+                gen = newest
+            added += [f"{table}/{name}" for name, _ in moved]
         self._drop_staging(staging)
         return added
 
-    def replace(self, table: str, cells: DataFrame, allow_self: bool = False) -> None:
-        self.replace_many([table], cells.withColumn("table_name", F.lit(table)), allow_self)
+    def replace(self, table: str, cells: DataFrame, allow_self: bool = False, **declared) -> None:
+        self.replace_many([table], cells.withColumn("table_name", F.lit(table)), allow_self, **declared)
 
-    def replace_many(self, tables: Sequence[str], cells: DataFrame, allow_self: bool = False) -> None:
+    def replace_many(
+        self, tables: Sequence[str], cells: DataFrame, allow_self: bool = False,
+        families: Sequence[str] | None = None, notes: Mapping[str, str] | None = None,
+    ) -> None:
         """Write each table's cells as a new generation, in one pass over ``cells``.
 
+        ``families`` declares the tables anew, as dropping and creating them
+        would. Declaration and ``notes`` take effect together with the cells.
+
         Refuses when ``cells`` reads a target table's current files, unless
         ``allow_self`` (compaction): the new generation is written beside the
         old one, never over it.
@@ -246,7 +271,7 @@ class CellStore:
                 marker = f"{self.table_dir(table)}/g={gen}/".split("://")[-1]
                 if any(marker in f for f in inputs):
                     raise RuntimeError(f"refusing to replace {table}: the job is reading it")
-        staging = self._stage(tables, cells.withColumn("batch", F.lit("0")))
+        staging = self._stage(tables, cells.withColumn("batch", F.lit("0")), families)
         for table in tables:
             gens = self._generations(table, committed=False)
             gen = (gens[-1] + 1) if gens else 0
@@ -254,6 +279,11 @@ class CellStore:
             src = f"{staging}/table_name={table}"
             if self._exists(src):
                 self._fs.rename(self._Path(src), self._Path(target))
+            self._fs.mkdirs(self._Path(target))
+            meta = self.describe(table)
+            self._write_text(f"{target}/_families.json", json.dumps(meta | ({"families": sorted(set(families))} if families else {})))
+            for key, value in (notes or {}).items():
+                self._write_text(f"{target}/_note_{key}", value)
             self._mark_committed(target)
         self._drop_staging(staging)
 

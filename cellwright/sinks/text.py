@@ -22,9 +22,17 @@ def tab_line(key: Column | str, value: Column | str | None = None) -> Column:
     return F.concat(key, F.lit("\t"), value.cast("string"))
 
 
-def write_lines(df: DataFrame, line: Column, path: str) -> None:
-    """Write one text line per row to a new folder."""
-    df.select(line.alias("value")).write.mode("errorifexists").text(path)
+def write_lines(df: DataFrame, line: Column, path: str, marks_last: bool = False) -> None:
+    """Write one text line per row to a new folder.
+
+    Text readers drop a byte-order mark at the start of a file. With
+    ``marks_last``, lines that start with one follow the others of their file,
+    so they read back as they are unless a file has no other line.
+    """
+    lines = df.select(line.alias("value"))
+    if marks_last:
+        lines = lines.sortWithinPartitions(F.col("value").startswith("\ufeff"))
+    lines.write.mode("errorifexists").text(path)
 
 
 def write_bucketed(
@@ -51,11 +59,17 @@ def write_bucketed(
     )
 
 
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of bucket folders as ``value, bucket``; none if nothing was written."""
+    lines = spark.read.text(path)
+    return lines if "bucket" in lines.columns else lines.withColumn("bucket", F.lit(None).cast("int"))
+
+
 def read_tab_lines(
-    spark: SparkSession, path: str, key: str, value: str, value_type: str = "bigint"
+    spark: SparkSession, path: str, key: str, value: str, value_type: str = "bigint", bucketed: bool = False
 ) -> DataFrame:
-    """Read ``key<TAB>value`` lines back; bucket folders become a column."""
-    raw = spark.read.text(path)
+    """Read ``key<TAB>value`` lines back, with the column ``bucket`` if they are in bucket folders."""
+    raw = read_bucketed(spark, path) if bucketed else read_lines(spark, path)
     pattern = r"(?s)\A(.*)\t([^\t]*)\z"
     extra = [F.col(c) for c in raw.columns if c != "value"]
     return raw.select(

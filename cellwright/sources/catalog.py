@@ -81,35 +81,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when the input is too small to split that far.
-
-    An input under one split (``spark.sql.files.maxPartitionBytes``) per core
-    is repartitioned across the cores; a small table stored as a single row
-    group would otherwise run its CPU-heavy text work in one task. A large
-    table already has many splits and is left as it is. The size comes from
-    the plan's estimate, so the check runs no job.
-    """
-    from cellwright.plans.joins import estimated_bytes
-
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    return df.repartition(cores) if estimated_bytes(df) < cores * split else df
-
-
-def _bytes(setting: str) -> int:
-    """A Spark size setting such as ``134217728b`` or ``128m`` in bytes."""
-    text = str(setting).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    for suffix in ("kb", "mb", "gb", "tb"):
-        if text.endswith(suffix):
-            text = text[:-1]
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
-
-
 def file_blocks(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "file_blocks")
 
@@ -127,4 +98,4 @@ def goods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "documents").select("doc_id", "text"))
+    return read_table(spark, root, "documents").select("doc_id", "text")

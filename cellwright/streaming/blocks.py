@@ -117,9 +117,9 @@ class BlockStreamState:
         all_edges = stored.join(touched, "path", "left_semi")
         # The edge table is already stored, so it is not written again to be read twice.
         if self.unit == "tokens":
-            crossing = assemble_tokens(all_edges, store_edges=False)
+            crossing = assemble_tokens(all_edges)
         else:
-            crossing = assemble_lines(all_edges, store_edges=False)
+            crossing = assemble_lines(all_edges)
         per_file = self.summary.of(crossing, by=["path"])
         # Every touched file gets a marker row, so an empty new summary still
         # replaces an older one.

@@ -118,11 +118,7 @@ def test_parity_sums_match_numbered_lines(spark, seed, seg_bits):
     assert {k: v for k, v in got.items() if v[0]} == {k: v for k, v in expected.items() if v[0]}
 
 
-def test_stored_edge_pieces_give_the_same_lines(spark, monkeypatch):
-    from cellwright.operators import stitch
-
-    # Force the large-input path: edge pieces are written once and read back.
-    monkeypatch.setattr(stitch, "MATERIALIZE_MIN_BYTES", 0)
+def test_lines_and_tokens_of_many_small_segments(spark):
     rng = random.Random(9)
     texts = {f"/m/f{i}": _random_text(rng) for i in range(6)}
     blocks = spark.createDataFrame(_texts_to_blocks(texts, rng, gaps=True), SCHEMA)
