@@ -109,9 +109,10 @@ def page_blocks(html: str) -> list[tuple[str, bool]]:
     return parser.found
 
 
-def repeated_words(words: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
+def repeated_words(words: np.ndarray, pages: np.ndarray, sections: np.ndarray, length: int) -> np.ndarray:
     """Mark the words inside runs of at least ``length`` words that also occur on another page.
 
+    A run stays inside one of the numbered ``sections`` that the pages consist of.
     Suffixes are ordered by prefix doubling, up to ``length`` words: suffixes
     that then share a rank start with the same run.
     """
@@ -126,7 +127,7 @@ def repeated_words(words: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
         rank = np.unique(rank * (len(rank) + 1) + after + 1, return_inverse=True)[1].astype(np.int64)
         known += step
     inside = np.zeros(len(words), bool)
-    inside[: len(words) - length + 1] = pages[length - 1 :] == pages[: len(words) - length + 1]
+    inside[: len(words) - length + 1] = sections[length - 1 :] == sections[: len(words) - length + 1]
     starts = np.flatnonzero(inside)
     low, high = np.full(len(words), len(words)), np.full(len(words), -1)
     np.minimum.at(low, rank[starts], pages[starts])
@@ -146,9 +147,11 @@ def _extract(length: int):
         blocks = [(page, text.encode("utf-8", "replace"), article) for page, found in enumerate(pages) for text, article in found]
         words = [word_hashes(text) for _, text, _ in blocks]
         sizes = np.array([len(w) for w in words], np.int64)
-        owner = np.repeat(np.array([page for page, _, _ in blocks], np.int64), sizes)
+        # An article and what surrounds it are sections of their own.
+        part = np.array([(page, article) for page, _, article in blocks], np.int64).reshape(-1, 2)
+        section = np.cumsum(np.any(np.diff(part, axis=0, prepend=-1), axis=1)) if blocks else part[:, 0]
         stream = np.concatenate([np.empty(0, np.uint64), *words])
-        covered = np.split(repeated_words(mixed(stream), owner, length), np.cumsum(sizes)[:-1]) if blocks else []
+        covered = np.split(repeated_words(mixed(stream), np.repeat(part[:, 0], sizes), np.repeat(section, sizes), length), np.cumsum(sizes)[:-1]) if blocks else []
         kept: list[list[str]] = [[] for _ in pages]
         for (page, text, article), mark in zip(blocks, covered):
             if not article and mark.any():
