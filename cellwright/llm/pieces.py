@@ -14,6 +14,7 @@ n best of the whole text put together from theirs.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import math
 import os
@@ -171,6 +172,16 @@ def encode(docs: DataFrame, pieces: Pieces, n_best: int = 1, id_col: str = "doc_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Remembered stretches are very many objects without cycles, which the collector would only scan over and over.
+        gc.freeze()
+        gc.disable()
+        try:
+            yield from encoded(batches)
+        finally:
+            gc.enable()
+            gc.unfreeze()
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1 << 20):
             ends, scores, lengths, ids = [0], [], [0], array("i")
             for value in batch.column(1):
