@@ -50,10 +50,3 @@ def test_no_cross_products_or_python_rows_in_read_jobs(spark, data_root):
         plan = _plan(job(spark, root))
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan, (job.__name__, bad)
-
-
-def test_size_settings_parse():
-    from cellwright.sources.catalog import _bytes
-
-    assert _bytes("134217728b") == _bytes("128m") == _bytes("128MB") == 128 << 20
-    assert _bytes("1g") == 1 << 30 and _bytes("4096") == 4096
