@@ -14,7 +14,6 @@ n best of the whole text put together from theirs.
 
 from __future__ import annotations
 
-import gc
 import heapq
 import math
 import os
@@ -40,8 +39,10 @@ OWN_MARK = "\ud800"
 STRETCH = re.compile(rf"{MARK}*[^\W\d_²]+|{MARK}*(?:(?!{MARK})[\W\d_²])+|{MARK}+")
 #: Scores are whole millionths, so that sums and ties are exact.
 UNIT = 1_000_000
-#: Longest stretch, and number of stretches, whose segmentations a task remembers.
-REMEMBERED_CHARS, REMEMBERED = 64, 1_000_000
+#: Longest stretch, and number of stretches, whose segmentations a worker remembers.
+REMEMBERED_CHARS, REMEMBERED = 64, 400_000
+#: Best segmentations by model and stretch. They outlive a task, as Spark reuses its Python workers.
+_known: dict[tuple[str, int], dict[str, tuple]] = {}
 
 
 def model_path(folder: str | None = None, name: str = "piece_bpe_32k.model") -> str:
@@ -72,7 +73,7 @@ class Pieces:
         self.starts = {piece[:end]: None for piece in self.pieces for end in range(1, len(piece))} | self.pieces
         self.texts = {i: piece.replace(MARK, " ").encode() for piece, (_, (i,)) in self.pieces.items()}
         self.texts |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
-        self.known: dict[str, list[tuple[int, tuple[int, ...]]]] = {}
+        self.path = path
 
     def search(self, text: str, n: int) -> list[tuple[int, tuple[int, ...]]]:
         """The ``n`` best segmentations of a stretch as ``(score, ids)``, best first."""
@@ -121,43 +122,44 @@ class Pieces:
                 break
         return out
 
-    def stretches(self, text: str, n: int) -> list[tuple]:
-        """For each stretch: best score, its ids, what the second choice loses, and all choices."""
+    def stretches(self, text: str, n: int) -> tuple[list[str], list[tuple]]:
+        """The stretches of a text, and for each its best score, the ids, and what the second choice loses."""
         marked = MARK + text.replace(MARK, OWN_MARK).replace(" ", MARK)
         parts = STRETCH.findall(marked)
-        found = list(map(self.known.get, parts))
-        for i, part in enumerate(parts):
-            if found[i] is None:
-                found[i] = self.known.get(part)
+        known = _known.setdefault((self.path, min(n, 2)), {})
+        found = list(map(known.get, parts))
+        if None in found:
+            for i, part in enumerate(parts):
                 if found[i] is None:
-                    choices = self.search(part, n)
+                    choices = self.search(part, min(n, 2))
                     loss = choices[0][0] - choices[1][0] if len(choices) > 1 else math.inf
-                    found[i] = (*choices[0], loss, choices)
-                    if len(part) <= REMEMBERED_CHARS and len(self.known) < REMEMBERED:
-                        self.known[part] = found[i]
-        return found
+                    found[i] = (*choices[0], loss)
+                    if len(part) <= REMEMBERED_CHARS and len(known) < REMEMBERED:
+                        known[part] = found[i]
+        return parts, found
 
     def encode(self, text: str, n: int = 1) -> list[tuple[int, array]]:
         """The ``n`` best segmentations of a text as ``(score, ids)``, best first; fewer if there are no more."""
-        parts = self.stretches(text, n)
-        ids = list(map(itemgetter(1), parts))
-        score = sum(map(itemgetter(0), parts))
-        out = [(score, array("i", chain.from_iterable(ids)))]
+        parts, found = self.stretches(text, n)
+        ids = list(map(itemgetter(1), found))
+        score = sum(map(itemgetter(0), found))
+        first = array("i", chain.from_iterable(ids))
+        out = [(score, first)]
         if n > 1:
             # Only the n - 1 stretches that lose least by their second choice can differ from the best.
-            losses = list(map(itemgetter(2), parts))
-            differ = [losses.index(min(losses))] if n == 2 else heapq.nsmallest(n - 1, range(len(losses)), losses.__getitem__)
+            losses = list(map(itemgetter(2), found))
+            differ = [losses.index(min(losses))] if n == 2 else sorted(heapq.nsmallest(n - 1, range(len(losses)), losses.__getitem__))
+            options = {i: self.search(parts[i], n) for i in differ}
             choices: list[tuple[int, tuple[tuple[int, int], ...]]] = [(0, ())]
             for i in differ:
-                best = parts[i][0]
-                choices = heapq.nsmallest(
-                    n, ((loss + best - s, (*picks, (i, k))) for loss, picks in choices for k, (s, _) in enumerate(parts[i][3]))
-                )
+                best = found[i][0]
+                choices = heapq.nsmallest(n, ((loss + best - s, (*picks, (i, k))) for loss, picks in choices for k, (s, _) in enumerate(options[i])))
+            at = {i: sum(map(len, ids[:i])) for i in differ}
             for loss, picks in choices[1:]:
-                own = ids.copy()
-                for i, k in picks:
-                    own[i] = parts[i][3][k][1]
-                out.append((score - loss, array("i", chain.from_iterable(own))))
+                own = first[:]
+                for i, k in reversed(picks):
+                    own[at[i] : at[i] + len(ids[i])] = array("i", options[i][k][1])
+                out.append((score - loss, own))
         return out
 
     def decode(self, ids: Sequence[int]) -> str:
@@ -172,16 +174,6 @@ def encode(docs: DataFrame, pieces: Pieces, n_best: int = 1, id_col: str = "doc_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Remembered stretches are very many objects without cycles, which the collector would only scan over and over.
-        gc.freeze()
-        gc.disable()
-        try:
-            yield from encoded(batches)
-        finally:
-            gc.enable()
-            gc.unfreeze()
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1 << 20):
             ends, scores, lengths, ids = [0], [], [0], array("i")
             for value in batch.column(1):
@@ -203,12 +195,23 @@ def encode(docs: DataFrame, pieces: Pieces, n_best: int = 1, id_col: str = "doc_
 
 def decoded(ids: Column, pieces: Pieces) -> Column:
     """The text of a column of ids; null for null."""
-    texts = pieces.texts
+    size = max(pieces.texts) + 1
+    lengths = np.array([len(pieces.texts.get(i, b"")) for i in range(size)])
+    starts = np.cumsum(lengths) - lengths
+    letters = np.frombuffer(b"".join(pieces.texts.get(i, b"") for i in range(size)), np.uint8)
 
     @F.arrow_udf("string")
     def run(column: pa.Array) -> pa.Array:
-        values, ends = column.flatten().to_pylist(), np.cumsum([0, *(n or 0 for n in pc.list_value_length(column).to_pylist())])
-        found = [b"".join(map(texts.get, values[a:b], [b""] * (b - a)))[1:].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
-        return pa.array([None if null else text for null, text in zip(column.is_null().to_pylist(), found)], pa.string())
+        out = []
+        for start in range(0, len(column), 256):
+            part = column.slice(start, 256)
+            ids = part.flatten().to_numpy()
+            own = lengths[ids]
+            ends = np.cumsum(own)
+            text = letters[np.repeat(starts[ids] - ends + own, own) + np.arange(own.sum())].tobytes()
+            cuts = np.concatenate([[0], ends])[np.cumsum([0, *(n or 0 for n in pc.list_value_length(part).to_pylist())])].tolist()
+            found = [text[a + 1 : b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+            out += [None if null else value for null, value in zip(part.is_null().to_pylist(), found)]
+        return pa.array(out, pa.string())
 
     return run(ids)
