@@ -40,7 +40,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     held_out = language.fold("doc_id", 3) == 1
     labels = table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    # Labels grow with the documents, so they are joined by a shuffle at every size.
+    model = toxicity.train(docs.select("doc_id", "text").join(labels.hint("merge"), "doc_id"))
     found = toxicity.score(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
 

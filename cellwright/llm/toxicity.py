@@ -221,7 +221,9 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
             words = [word_columns(text) for text in as_bytes(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.int64())), batch.column(1)], ["words", "toxic"])
 
-    chosen = rows.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < limit)
+    # The second condition needs only the text, so rows outside the sample are left out before labels are joined.
+    drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
+    chosen = rows.where((drawn < limit) & (drawn < int(max(shares) * 1_000_000) + 1))
     found = chosen.mapInArrow(run, "words array<long>, toxic int").toArrow()
     pairs = sorted(zip(found["toxic"].to_pylist(), found["words"].to_pylist()))
     return fit([np.array(words, np.int64) for _, words in pairs], np.array([toxic == 1 for toxic, _ in pairs], bool), seeds)
