@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwright.llm.tables import stored
 from cellwright.plans.ordered import ordered_context
 
 
@@ -56,8 +57,10 @@ def document_lengths(blocks: DataFrame, separator: int, token_type: str = "<u2")
     has none. A null block is an empty one.
     """
     columns = blocks.select("file", F.col("block_no").cast("long"), F.col("data").cast("binary").alias("data"))
-    found = columns.mapInArrow(
-        _separators(separator, token_type), "file string, block_no long, tokens long, ends long, at array<long>"
+    # Stored once, as the scans below read it several times and the blocks should be searched only once.
+    found = stored(
+        columns.mapInArrow(_separators(separator, token_type), "file string, block_no long, tokens long, ends long, at array<long>"),
+        "separators",
     )
     placed = ordered_context(found, ["file"], ["block_no"], totals=["tokens", "ends"])
     # Number of the last separator in or before each block; the running maximum skips blocks without one.
