@@ -26,6 +26,8 @@ from cellwright.llm.words import word_hashes, word_spans
 REPEATED_WORDS = 6
 #: Pages of a host searched together. Boilerplate repeats in any such share of a large host.
 GROUP_PAGES = 500
+#: Most hosts whose pages are dealt into several groups.
+LARGE_HOSTS = 100_000
 HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 SKIPPED = frozenset(
@@ -174,9 +176,11 @@ def main_text(pages: DataFrame, repeated: int = REPEATED_WORDS, group_pages: int
     count as one host.
     """
     rows = pages.select("page_id", "url", "html", F.coalesce(F.regexp_extract("url", HOST, 1), F.lit("")).alias("host"))
-    sizes = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    grouped = rows.join(sizes, "host").withColumn(
-        "part", F.pmod(F.xxhash64("page_id"), F.ceil(F.col("pages") / group_pages).cast("long"))
+    # Fewer than LARGE_HOSTS hosts can have more pages than this, so the table of them is safe to broadcast.
+    most = max(group_pages, pages.count() // LARGE_HOSTS)
+    large = rows.groupBy("host").agg(F.ceil(F.count("*") / most).cast("long").alias("parts")).where("parts > 1")
+    grouped = rows.join(F.broadcast(large), "host", "left").withColumn(
+        "part", F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1)))
     )
     id_type = rows.schema["page_id"].dataType.simpleString()
     return grouped.groupBy("host", "part").applyInArrow(_extract(repeated), f"page_id {id_type}, url string, text string")
