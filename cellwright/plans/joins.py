@@ -37,7 +37,11 @@ def map_side_join(large: DataFrame, small: DataFrame, on: Sequence[str] | str, h
 def reduce_side_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
     """Shuffle both sides on the key and merge them (sort-merge join).
 
-    With AQE's skew-join handling on, a key holding a large share of one side
-    is split over several tasks at run time.
+    AQE splits a key with a large share of one side over several tasks, but
+    only where both sides are shuffled right below the join. A side grouped by
+    the key would keep the shuffle of its aggregate instead. The key's hash is
+    therefore a join key too, which no earlier shuffle has.
     """
-    return left.join(right.hint("merge"), on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right.hint("merge"), [*keys, "_key_hash"], how).drop("_key_hash")

@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -134,9 +134,10 @@ class BlockStreamState:
         parts = delta.drop("batch")
         per_file = self._read("per_file")
         if per_file is not None:
-            latest = per_file.withColumn("_latest", F.max("batch").over(Window.partitionBy("path")))
-            current = latest.where((F.col("batch") == F.col("_latest")) & F.col("_marker").isNull())
-            parts = parts.unionByName(current.drop("batch", "_latest", "_marker", "path"))
+            # Each batch left one marker row for every file it touched.
+            latest = per_file.where("_marker").groupBy("path").agg(F.max("batch").alias("batch"))
+            current = per_file.where("_marker is null").join(latest, ["path", "batch"])
+            parts = parts.unionByName(current.drop("batch", "_marker", "path"))
         return self.summary.merge(parts)
 
 
