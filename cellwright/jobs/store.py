@@ -159,18 +159,21 @@ def row_width_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_row_counts(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct row keys with a current cell, per table."""
+def approx_row_counts(spark: SparkSession, root: str, bits: int = 17) -> DataFrame:
+    """Estimate of distinct row keys with a current cell, per table.
+
+    A HyperLogLog sketch of ``2**bits`` registers; 17 bits give a standard error of 0.3%.
+    """
     return current(spark, root).groupBy("table_name").agg(
-        F.approx_count_distinct("row_key", rsd).cast("double").alias("rows")
+        F.hll_sketch_estimate(F.hll_sketch_agg("row_key", bits)).cast("double").alias("rows")
     )
 
 
 def reduce_side_join(spark: SparkSession, root: str) -> DataFrame:
     """Accounts joined to their owning members, both sides shuffled on the key.
 
-    Each side is first reduced to one row per row key. The hot owner key is
-    split over several tasks by AQE's skew-join handling.
+    Each side is first reduced to one row per row key. An owner of very many
+    accounts is split over several tasks by AQE's skew-join handling.
     """
     cells = current(spark, root)
     accounts = (
