@@ -3,7 +3,9 @@ repeated lines and writing files back out as exact bytes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwright.operators.stitch import file_lines
@@ -106,6 +108,14 @@ def _write_partition(root: str):
     return write
 
 
+def _as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of the file system that Spark finds it in."""
+    context = spark.sparkContext
+    found = context._jvm.org.apache.hadoop.fs.Path(path)
+    uri = found.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(found).toUri().toString()
+    return re.sub("^file:/+", "file:///", uri)
+
+
 def reassemble_files(blocks: DataFrame, root: str) -> DataFrame:
     """Write every file of ``blocks`` below ``root`` as its exact UTF-8 bytes.
 
@@ -113,7 +123,7 @@ def reassemble_files(blocks: DataFrame, root: str) -> DataFrame:
     task streams its files sequentially; a file is written by one task
     because it is one output file. Returns ``path, size, blocks`` per file.
     """
-    root = root if "://" in root else "file://" + root
+    root = _as_uri(blocks.sparkSession, root)
     (
         blocks.select("path", "block_no", "data")
         .repartition("path")
