@@ -42,7 +42,7 @@ def late_puts(valid: DataFrame, keep_all: bool = False) -> DataFrame:
     seen = ordered_context(
         arrivals, CELL_KEYS, ["t"], totals={"arrived_max": "max"}, seg_bits=ARRIVAL_SEG_BITS
     ).select(*CELL_KEYS, "t", F.col("arrived_max_before").alias("newer_seq"))
-    flagged = valid.select("put_id", *CELL_KEYS, "seq", micros.alias("t")).join(seen, [*CELL_KEYS, "t"])
+    flagged = valid.select("put_id", *CELL_KEYS, "seq", "loaded_at", micros.alias("t")).join(seen, [*CELL_KEYS, "t"])
     if keep_all:
         return flagged.drop("t")
     return (

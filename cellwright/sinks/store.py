@@ -155,14 +155,16 @@ class CellStore:
 
     # -- writes
 
-    def _checked(self, tables: Sequence[str], cells: DataFrame, families: Sequence[str] | None) -> DataFrame:
+    def _checked(self, tables: Sequence[str], cells: DataFrame, families: Sequence[str] | None, deletes: bool) -> DataFrame:
         """Cells whose family is declared for their table; anything else fails the job."""
         declared: Column | None = None
         for table in tables:
             cond = (F.col("table_name") == table) & F.col("family").isin(list(families or self.families(table)))
             declared = cond if declared is None else declared | cond
         ok = declared & (F.col("row_key") != "") & F.col("qualifier").isNotNull()
-        ok = ok & F.col("value").isNotNull() & F.col("seq").isNotNull()
+        ok = ok & F.col("seq").isNotNull()
+        if not deletes:
+            ok = ok & F.col("value").isNotNull()
         bad = F.concat(
             F.lit("cell not valid for its table: "),
             F.coalesce(F.col("table_name"), F.lit("?")),
@@ -178,14 +180,14 @@ class CellStore:
         codecs = {_CODECS.get(self.describe(t).get("compression", "none"), "snappy") for t in tables}
         return codecs.pop() if len(codecs) == 1 else "snappy"
 
-    def _stage(self, tables: Sequence[str], cells: DataFrame, families: Sequence[str] | None = None) -> str:
+    def _stage(self, tables: Sequence[str], cells: DataFrame, families: Sequence[str] | None = None, deletes: bool = False) -> str:
         staging = self._staging()
         # Ranges over the folder columns and the cell's key: a task writes few
         # neighbouring folders, a large folder is written by many tasks, and
         # sorted keys let a lookup skip row groups.
         order = ["table_name", "batch", "family", "row_key", "qualifier", "seq"]
         (
-            self._checked(tables, cells, families)
+            self._checked(tables, cells, families, deletes)
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .write.mode("errorifexists")
@@ -207,9 +209,12 @@ class CellStore:
         """Upsert cells (row_key, family, qualifier, value, seq) into one table."""
         return self.put_many([table], cells.withColumn("table_name", F.lit(table)), batch)
 
-    def put_many(self, tables: Sequence[str], cells: DataFrame, batch: str | None = None) -> list[str]:
+    def put_many(self, tables: Sequence[str], cells: DataFrame, batch: str | None = None, deletes: bool = False) -> list[str]:
         """Upsert cells of several tables in one pass over ``cells``.
 
+        With ``deletes``, a null value deletes its cell until a put of the
+        same or a higher ``seq``; without it, a null value fails the job.
+
         ``cells`` has ``table_name``. A put without a batch name is always
         applied. ``batch``, or a ``batch`` column of ``cells``, names batches
         that may be sent again: one with the same name and the same cells was
@@ -219,7 +224,7 @@ class CellStore:
         named = batch is not None or "batch" in cells.columns
         if batch is not None or not named:
             cells = cells.withColumn("batch", F.lit(batch if named else f"put-{uuid.uuid4().hex}"))
-        staging = self._stage(tables, cells)
+        staging = self._stage(tables, cells, deletes=deletes)
         digests = self._digests(staging) if named else {}
         added = []
         for table in tables:
@@ -302,7 +307,7 @@ class CellStore:
         return self.spark.read.schema(STORED).option("basePath", path).parquet(path)
 
     def scan(self, table: str) -> DataFrame:
-        """Current cells: ``row_key, family, qualifier, value, seq``."""
-        return resolve(self.stored(table), ["row_key", "family", "qualifier"]).select(
+        """Current cells: ``row_key, family, qualifier, value, seq``; deleted ones are gone."""
+        return resolve(self.stored(table), ["row_key", "family", "qualifier"]).where("value is not null").select(
             "row_key", "family", "qualifier", "value", "seq"
         )

@@ -122,17 +122,17 @@ def stream_secondary_index(puts: DataFrame, families: DataFrame, store_root: str
 
     Besides the indexes, a holders table ``<table>-holders`` records, per
     indexed value, which rows hold it (row key = value, qualifier =
-    ``q<TAB>row``, value ``1`` while held and ``''`` once no longer held).
+    ``q<TAB>row``, value ``1``; deleted once no longer held).
     Each batch:
 
     1. reads the indexed values of the cells it touches, before and after
        applying its puts (a key filter below the cell resolution);
     2. records the holders that went and came;
     3. re-points the index entry of every value whose holders changed to its
-       greatest holder, or empties it when no row holds the value any more.
+       greatest holder, or deletes it when no row holds the value any more.
 
-    All reads are keyed by the batch's own cells and values, so a batch's
-    work follows its size, not the table's.
+    Only the batch's own cells and values are resolved, but each batch scans
+    the stored tables to find them.
     """
     spark = puts.sparkSession
     cs = CellStore(spark, store_root)
@@ -146,13 +146,13 @@ def stream_secondary_index(puts: DataFrame, families: DataFrame, store_root: str
             "row_key", "qualifier", "value"
         )
 
-    def holder_cells(rows: DataFrame, held: str, batch_id: int) -> DataFrame:
+    def holder_cells(rows: DataFrame, held: str | None, batch_id: int) -> DataFrame:
         return rows.select(
             F.lit(holders_table).alias("table_name"),
             F.col("value").alias("row_key"),
             F.lit(HOLDER_FAMILY).alias("family"),
             F.concat(F.col("qualifier"), F.lit("\t"), F.col("row_key")).alias("qualifier"),
-            F.lit(held).alias("value"),
+            F.lit(held).cast("string").alias("value"),
             F.lit(batch_id).cast("bigint").alias("seq"),
         )
 
@@ -173,14 +173,13 @@ def stream_secondary_index(puts: DataFrame, families: DataFrame, store_root: str
         keys = ["row_key", "qualifier", "value"]
         gone = before.join(after, keys, "left_anti")
         came = after.join(before, keys, "left_anti")
-        changes = holder_cells(gone, "", batch_id).unionByName(holder_cells(came, "1", batch_id))
-        cs.put_many([holders_table], changes, batch=tag)
+        changes = holder_cells(gone, None, batch_id).unionByName(holder_cells(came, "1", batch_id))
+        cs.put_many([holders_table], changes, batch=tag, deletes=True)
 
         affected = gone.select("qualifier", "value").unionByName(came.select("qualifier", "value")).distinct()
         holders = (
             cs.scan(holders_table)
             .join(affected.select(F.col("value").alias("row_key")), "row_key", "left_semi")
-            .where(F.col("value") == "1")
             .select(
                 F.substring_index("qualifier", "\t", 1).alias("qualifier"),
                 F.col("row_key").alias("value"),
@@ -195,17 +194,17 @@ def stream_secondary_index(puts: DataFrame, families: DataFrame, store_root: str
             F.col("value").alias("row_key"),
             F.lit(ix.INDEX_FAMILY).alias("family"),
             F.lit(ix.INDEX_QUALIFIER).alias("qualifier"),
-            F.coalesce(F.col("kept"), F.lit("")).alias("value"),
+            F.col("kept").alias("value"),
             F.lit(batch_id).cast("bigint").alias("seq"),
         )
-        cs.put_many(index_tables, entries, batch=tag)
+        cs.put_many(index_tables, entries, batch=tag, deletes=True)
 
     return puts.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint).start()
 
 
 def secondary_index_result(spark: SparkSession, store_root: str, table: str, qualifiers: tuple[str, ...]) -> DataFrame:
-    """Index entries now in force (removed values are empty entries and are left out)."""
-    return store_result(spark, store_root, tuple(f"{table}-{q}" for q in qualifiers)).where(F.col("value") != "")
+    """Index entries now in force."""
+    return store_result(spark, store_root, tuple(f"{table}-{q}" for q in qualifiers))
 
 
 LATE = T.StructType([T.StructField("put_id", T.LongType()), T.StructField("newer_seq", T.LongType())])
@@ -214,9 +213,10 @@ LATE = T.StructType([T.StructField("put_id", T.LongType()), T.StructField("newer
 class LatePutState:
     """State of the late-put detector below ``root``.
 
-    ``seen/batch=<id>`` holds, per cell, the highest seq that arrived in that
-    batch; ``late/batch=<id>`` holds the puts flagged in that batch. Both are
-    written once per batch id, so a replayed batch changes nothing.
+    ``seen/batch=<id>`` holds, per cell, the arrivals of that batch that raised
+    the cell's highest seq, with their arrival time; ``late/batch=<id>`` holds
+    the puts flagged in that batch. Both are written once per batch id, so a
+    replayed batch changes nothing. A put without a ``put_id`` can't be reported.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -239,25 +239,21 @@ class LatePutState:
         if self._done("late", batch_id):
             return
         keys = cl.CELL_KEYS
+        rows = valid.select("put_id", *keys, "seq", "loaded_at")
         seen = self._read("seen", batch_id)
-        # Only the cells of this batch are looked up in the earlier maxima.
-        cells = valid.select(*keys).distinct()
-        earlier = (
-            seen.join(cells, keys, "left_semi").groupBy(*keys).agg(F.max("seq").alias("prior"))
-            if seen is not None
-            else self.spark.createDataFrame([], "table_name string, row_key string, family string, "
-                                                "qualifier string, prior bigint")
-        )
-        # Within the batch: the running maximum of strictly earlier arrivals.
-        flagged = hs.late_puts(valid, keep_all=True).join(earlier, keys, "left").select(
-            "put_id", "seq", F.greatest("newer_seq", "prior").alias("newer_seq")
-        ).where(F.col("newer_seq") > F.col("seq"))
+        if seen is not None:
+            # Earlier arrivals at this batch's cells take part without a put_id.
+            earlier = seen.join(valid.select(*keys).distinct(), keys, "left_semi")
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        puts = hs.late_puts(rows, keep_all=True).where("put_id is not null")
+        flagged = puts.where("newer_seq > seq")
         emitted = self._read("late", batch_id)
         if emitted is not None:
             flagged = flagged.join(emitted.select("put_id"), "put_id", "left_anti")
-        # The per-cell maxima go in first: a stop between the two writes
-        # leaves "late" absent, so the replay recomputes it from the same state.
-        write_once(valid.groupBy(*keys).agg(F.max("seq").alias("seq")), f"{self.root}/seen/batch={batch_id}")
+        # The new maxima go in first: a stop between the two writes leaves
+        # "late" absent, so the replay recomputes it from the same state.
+        newest = puts.where("newer_seq is null or newer_seq < seq").groupBy(*keys, "loaded_at").agg(F.max("seq").alias("seq"))
+        write_once(newest, f"{self.root}/seen/batch={batch_id}")
         write_once(flagged.select("put_id", "newer_seq").distinct(), f"{self.root}/late/batch={batch_id}")
 
     def result(self) -> DataFrame:
@@ -270,10 +266,10 @@ class LatePutState:
 def stream_late_puts(puts: DataFrame, families: DataFrame, state_root: str, checkpoint: str) -> StreamingQuery:
     """Flag late puts on arrival, once each.
 
-    Micro-batches must follow arrival order (a batch never holds an arrival
-    time earlier than a previous batch's). Within a batch the running maximum
-    over arrival time comes from the batch job's segmented scan; across
-    batches it comes from the per-cell maxima of earlier batches.
+    A put is late when a newer write of its cell has a strictly earlier arrival
+    time, in this or a previous micro-batch; one arrival time may be spread over
+    several. Micro-batches should follow arrival order: a put already judged is
+    not judged again when an earlier arrival turns up after it.
     """
     state = LatePutState(puts.sparkSession, state_root)
 

@@ -43,6 +43,19 @@ def test_a_named_batch_with_new_cells_is_added_and_the_same_one_is_not(spark, sc
     assert _scan(cs, "t") == {"a": "1", "b": "2"}
 
 
+def test_a_deleted_cell_is_gone_until_it_is_put_again(spark, scratch):
+    cs = CellStore(spark, f"{scratch}/store")
+    cs.create("t", ["f"])
+    cs.put("t", _cells(spark, ("a", "1", 1), ("b", "2", 1)))
+    gone = _cells(spark, ("a", None, 2)).withColumn("table_name", F.lit("t"))
+    with pytest.raises(Exception, match="not valid"):
+        cs.put_many(["t"], gone)
+    cs.put_many(["t"], gone, deletes=True)
+    assert _scan(cs, "t") == {"b": "2"}
+    cs.put("t", _cells(spark, ("a", "3", 3)))
+    assert _scan(cs, "t") == {"a": "3", "b": "2"}
+
+
 def test_a_large_batch_is_written_by_several_tasks(spark, scratch):
     cs = CellStore(spark, f"{scratch}/store")
     cs.create("t", ["f"])

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 
+import datetime as dt
+
 from cellwright.operators import wordcount as wc
 from cellwright.streaming.blocks import BlockStreamState
-from cellwright.streaming.jobs import AUDIT_SUMMARY, WORD_SUMMARY
+from cellwright.streaming.jobs import AUDIT_SUMMARY, WORD_SUMMARY, LatePutState
 
 SCHEMA = "path string, block_no bigint, data string"
 
@@ -32,3 +34,15 @@ def test_line_counts_with_a_line_end_cut_between_batches(spark, scratch):
         state.apply(spark.createDataFrame([row], SCHEMA), i)
     got = state.result().select("lines", "too_few", "too_many").collect()[0]
     assert (got.lines, got.too_few, got.too_many) == (3, 1, 1)
+
+
+def test_puts_are_late_only_after_a_strictly_earlier_arrival(spark, scratch):
+    """One arrival time is spread over two batches; the last batch holds an arrival from before."""
+    schema = "put_id long, table_name string, row_key string, family string, qualifier string, seq long, loaded_at timestamp_ntz"
+    state = LatePutState(spark, f"{scratch}/late")
+    # put_id, seq, minute of arrival
+    batches = [[(1, 5, 1)], [(2, 3, 1), (3, 4, 2), (4, 9, 3)], [(5, 8, 2), (6, 8, 4), (7, 4, 0)]]
+    for i, batch in enumerate([*batches, batches[-1]]):
+        rows = [(n, "t", "r", "f", "q", seq, dt.datetime(2026, 12, 1, 0, minute)) for n, seq, minute in batch]
+        state.apply(spark.createDataFrame(rows, schema), min(i, 2))
+    assert sorted(tuple(row) for row in state.result().collect()) == [(3, 5), (6, 9)]
