@@ -8,8 +8,9 @@ greedily from their medoids. Once the search is among vectors within the
 range, it expands all of them, so it finds all near-duplicates and not just
 the nearest few. What is found is verified by cosine in double precision.
 
-A centre that attracts many vectors has its shard cut into parts, and every
-vector near it searches all of them.
+No two centres are near-duplicates, so a crowd of near copies has one centre and
+not as many as its size would draw. A centre that attracts many vectors has its
+shard cut into parts, and every vector near it searches all of them.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from cellwright.llm.vectors import matrix, usable
 SHARD = 1000
 #: Shards that each vector goes to.
 OVERLAP = 3
-#: Centres are a sample of the vectors, at most so many.
+#: Centres are a sample of the vectors, at most so many, thinned where they crowd.
 MOST_CENTRES = 4096
 #: Neighbours that a node keeps, nearest vectors it picks them from, and how much nearer a kept one must be.
 DEGREE, NEAREST, ALPHA = 16, 48, 1.2
@@ -96,6 +97,15 @@ def search(queries: np.ndarray, vectors: np.ndarray, joined: np.ndarray, medoid:
     return cosine
 
 
+def spread_out(centres: np.ndarray, most: float) -> np.ndarray:
+    """The centres without those whose cosine with one kept before them is ``most`` or more."""
+    kept = np.ones(len(centres), bool)
+    for i in range(len(centres)):
+        if kept[i]:
+            kept[i + 1 :] &= centres[i + 1 :] @ centres[i] < most
+    return centres[kept]
+
+
 def _place(centres: np.ndarray):
     """The nearest centres of each vector, nearest first."""
 
@@ -180,12 +190,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_col: str
     distinct = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
     total = distinct.count()
     share = min(1.0, min(MOST_CENTRES, total / SHARD) / max(total, 1))
-    sample = distinct.where(F.pmod(F.xxhash64("vec_id", F.lit("centre")), F.lit(1 << 30)) <= int(share * (1 << 30))).select("vector").toArrow()
+    sample = distinct.where(F.pmod(F.xxhash64("vec_id", F.lit("centre")), F.lit(1 << 30)) <= int(share * (1 << 30))).orderBy("vec_id").select("vector").toArrow()
     if not sample.num_rows:
         sample = distinct.limit(1).select("vector").toArrow()
     centres = matrix(sample["vector"])
     if len(centres):
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+        centres = spread_out(centres / np.linalg.norm(centres, axis=1, keepdims=True), least - SLACK)
     placed = stored(
         distinct.select("vec_id", "vector", "copies").mapInArrow(_place(centres), "vec_id long, vector array<double>, copies long, shards array<long>"),
         "placed-vectors",

@@ -53,6 +53,24 @@ def test_vector_links_equal_brute_force(spark, vectors):
     assert all(r["kept"] == (r["component_id"] == i) for i, r in found.items())
 
 
+def link_counts(spark, rows, least=0.95):
+    """Links found for each row, and those that brute force finds."""
+    table = [(i, [float(x) for x in row], 0, "x") for i, row in enumerate(rows)]
+    found = {r["vec_id"]: r["n_links"] for r in vector_graph.near_duplicate_vectors(spark.createDataFrame(table, VECTORS), least).collect()}
+    rows = np.float32(rows).astype(float)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    return np.array([found[i] for i in range(len(rows))]), (rows @ rows.T >= least).sum(axis=1) - 1
+
+
+def test_links_of_a_crowd_that_draws_many_centres(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD", 50)
+    rng = np.random.default_rng(9)
+    crowd = rng.normal(size=32) + 0.1 * rng.normal(size=(1000, 32))
+    found, expected = link_counts(spark, np.concatenate([crowd, rng.normal(size=(300, 32))]))
+    assert expected[:1000].min() > 900
+    assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
+
+
 def test_empty_vector_tables(spark, vectors):
     empty = spark.createDataFrame(vectors[:1], VECTORS).where("vec_id < 0")
     assert top_scores.top_k(empty, F.col("vec_id") % 2 == 0).count() == 0
