@@ -11,6 +11,10 @@ the nearest few. What is found is verified by cosine in double precision.
 No two centres are near-duplicates, so a crowd of near copies has one centre and
 not as many as its size would draw. A centre that attracts many vectors has its
 shard cut into parts, and every vector near it searches all of them.
+
+The links of a sample of the vectors are also counted by comparing these with all
+vectors. If the search found too few of them, it is repeated in more shards
+and with a wider beam, up to a search that visits everything.
 """
 
 from __future__ import annotations
@@ -37,6 +41,10 @@ DEGREE, NEAREST, ALPHA = 16, 48, 1.2
 #: Best vectors seen that a search expands, and how far below the threshold it still expands all.
 BEAM, SLACK = 12, 0.05
 STEP = 256
+#: Vectors whose links are recounted (those with the smallest hashes of their ids), and the share that must have been found.
+AUDITED, LEAST_FOUND = 1000, 0.9
+#: How many times more shards and best vectors a repeated search takes.
+WIDER = 4
 
 
 def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, int]:
@@ -79,7 +87,7 @@ def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, int]:
         new[outside[b]] = True
 
 
-def search(queries: np.ndarray, vectors: np.ndarray, joined: np.ndarray, medoid: int, least: float) -> np.ndarray:
+def search(queries: np.ndarray, vectors: np.ndarray, joined: np.ndarray, medoid: int, least: float, beam: int) -> np.ndarray:
     """Cosines of each query with the vectors its search visited; -2 for the others."""
     cosine = np.full((len(queries), len(vectors)), -2.0)
     seen, done = np.zeros(cosine.shape, bool), np.zeros(cosine.shape, bool)
@@ -90,7 +98,7 @@ def search(queries: np.ndarray, vectors: np.ndarray, joined: np.ndarray, medoid:
         rows, columns = np.nonzero(new)
         cosine[rows, columns] = np.einsum("ij,ij->i", queries[rows], vectors[columns])
         seen |= new
-        bar = np.partition(cosine, -min(BEAM, len(vectors)), axis=1)[:, -min(BEAM, len(vectors))]
+        bar = np.partition(cosine, -min(beam, len(vectors)), axis=1)[:, -min(beam, len(vectors))]
         expand = seen & ~done & (cosine >= np.minimum(bar, least - SLACK)[:, None])
         done |= expand
         new = (expand.astype(np.float32) @ edges > 0) & ~seen
@@ -106,8 +114,8 @@ def spread_out(centres: np.ndarray, most: float) -> np.ndarray:
     return centres[kept]
 
 
-def _place(centres: np.ndarray):
-    """The nearest centres of each vector, nearest first."""
+def _place(centres: np.ndarray, reach: int):
+    """The ``reach`` nearest centres of each vector, nearest first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +123,7 @@ def _place(centres: np.ndarray):
                 piece = batch.slice(start, 1024)
                 vectors = matrix(piece.column(1))
                 vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                order = np.argsort(-(vectors @ centres.T), axis=1, kind="stable")[:, :OVERLAP]
+                order = np.argsort(-(vectors @ centres.T), axis=1, kind="stable")[:, :reach]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(0), pa.array(list(vectors)), piece.column(2), pa.array(list(order.astype(np.int64)))],
                     ["vec_id", "vector", "copies", "shards"],
@@ -130,7 +138,7 @@ def _adjacency(table: pa.Table) -> pa.Table:
     return pa.table({"node": ids, "next": pa.array([ids[row] for row in joined], pa.list_(pa.int64()))})
 
 
-def _found(least: float):
+def _found(least: float, beam: int):
     """Links that the queries of a group have with the vectors of one part of a shard."""
 
     def run(queries: pa.Table, members: pa.Table) -> pa.Table:
@@ -150,7 +158,7 @@ def _found(least: float):
             first = np.full(len(own), -1)
             for start in range(0, len(own), STEP):
                 part = slice(start, start + STEP)
-                near = (search(asked[part], vectors, joined, medoid, least) >= least) & (ids != own[part, None])
+                near = (search(asked[part], vectors, joined, medoid, least, beam) >= least) & (ids != own[part, None])
                 links[part] = near @ (home * copies)
                 for q in np.flatnonzero(near.any(axis=1)):
                     # All vectors near one query are connected through it.
@@ -176,19 +184,33 @@ def _found(least: float):
     return run
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """Link vectors whose cosine is at least ``least`` and group those linked through others.
+def _recount(placed: DataFrame, least: float) -> DataFrame:
+    """``vec_id, expected``: the links of the audited vectors, which are compared with all others."""
+    sample = placed.orderBy(F.xxhash64("vec_id", F.lit("audit")), "vec_id").limit(AUDITED).select("vec_id", "vector").toArrow()
+    own, asked = sample["vec_id"].to_numpy(), matrix(sample["vector"])
 
-    Returns one row per input row: ``vec_id``, ``n_links`` (other vectors
-    linked directly), ``component_id`` (smallest id in the group) and ``kept``
-    (whether the row names its group). Null and zero vectors and those with null
-    or non-finite components link with nothing. Equal vectors are searched
-    once and counted as many times as they occur. The search is approximate:
-    it may miss links, but reports none below ``least``.
-    """
-    rows = usable(vectors, id_col, vector_col).where("exists(vector, x -> x <> 0)")
-    distinct = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
-    total = distinct.count()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = np.zeros(len(own), np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1024):
+                piece = batch.slice(start, 1024)
+                near = (asked @ matrix(piece.column(1)).T >= least) & (own[:, None] != piece.column(0).to_numpy())
+                links += near @ piece.column(2).to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(links)], ["vec_id", "expected"])
+
+    counts = placed.select("vec_id", "vector", "copies").mapInArrow(run, "vec_id long, expected long")
+    return stored(counts.groupBy("vec_id").agg(F.sum("expected").alias("expected")).where("expected > 0"), "recounted-links")
+
+
+def _share_found(found: DataFrame, recounted: DataFrame) -> float:
+    """Share of the recounted links that were found: of all of them or as a mean over vectors, whichever is less."""
+    links = recounted.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left").fillna(0, ["links"])
+    shares = links.agg(F.sum("links") / F.sum("expected"), F.avg(F.col("links") / F.col("expected"))).first()
+    return 1.0 if shares[0] is None else min(shares)
+
+
+def _search_all(distinct: DataFrame, total: int, least: float) -> DataFrame:
+    """``vec_id, links, root``: links found for each of the ``total`` distinct vectors, and another vector of its group."""
     share = min(1.0, min(MOST_CENTRES, total / SHARD) / max(total, 1))
     sample = distinct.where(F.pmod(F.xxhash64("vec_id", F.lit("centre")), F.lit(1 << 30)) <= int(share * (1 << 30))).orderBy("vec_id").select("vector").toArrow()
     if not sample.num_rows:
@@ -196,28 +218,60 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_col: str
     centres = matrix(sample["vector"])
     if len(centres):
         centres = spread_out(centres / np.linalg.norm(centres, axis=1, keepdims=True), least - SLACK)
-    placed = stored(
-        distinct.select("vec_id", "vector", "copies").mapInArrow(_place(centres), "vec_id long, vector array<double>, copies long, shards array<long>"),
-        "placed-vectors",
-    )
+
+    def place(reach: int) -> DataFrame:
+        columns = "vec_id long, vector array<double>, copies long, shards array<long>"
+        return distinct.select("vec_id", "vector", "copies").mapInArrow(_place(centres, reach), columns)
+
+    def pieces(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("shard").agg(F.ceil(F.count("*") / (2 * SHARD * OVERLAP)).cast("long").alias(name))
+
+    placed = stored(place(OVERLAP), "placed-vectors")
     spread = placed.select("vec_id", "vector", "copies", F.posexplode("shards").alias("turn", "shard"))
-    sizes = spread.groupBy("shard").agg(F.ceil(F.count("*") / (2 * SHARD * OVERLAP)).cast("long").alias("parts"))
-    members = spread.join(F.broadcast(sizes), "shard").select(
+    parts = pieces(spread, "parts")
+    members = spread.join(F.broadcast(parts), "shard").select(
         "*", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"), (F.col("turn") == 0).alias("home")
     )
     graph = members.groupBy("shard", "part").applyInArrow(_adjacency, "node long, next array<long>")
-    united = graph.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    indexed = members.join(united, members["vec_id"] == united["node"]).select(
-        "vec_id", "vector", "copies", "home", "next", "shard", "part", every.alias("tile")
-    )
-    queries = members.select(
-        *(F.col(name).alias(name) for name in ("vec_id", "vector", "shard")), F.col("part").alias("tile"), every.alias("part")
-    )
+    united = stored(graph.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next")), "vector-graph")
+    recounted = _recount(placed, least)
     keys = ["shard", "part", "tile"]
-    found = stored(
-        queries.groupBy(*keys).cogroup(indexed.groupBy(*keys)).applyInArrow(_found(least), "vec_id long, links long, root long"), "vector-links"
-    )
+    reach, beam = OVERLAP, BEAM
+    while True:
+        asked = (placed if reach == OVERLAP else place(reach)).select("vec_id", "vector", F.explode("shards").alias("shard"))
+        # Every tile of a shard's queries meets every part of its members.
+        tiles = pieces(asked, "tiles")
+        indexed = members.join(F.broadcast(tiles), "shard").join(united, F.col("vec_id") == F.col("node")).select(
+            "vec_id", "vector", "copies", "home", "next", "shard", "part", F.explode(F.expr("sequence(0L, tiles - 1)")).alias("tile")
+        )
+        queries = asked.join(F.broadcast(parts.join(tiles, "shard")), "shard").select(
+            *(F.col(name).alias(name) for name in ("vec_id", "vector", "shard")),
+            F.pmod(F.xxhash64("vec_id"), "tiles").alias("tile"),
+            F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"),
+        )
+        found = stored(
+            queries.groupBy(*keys).cogroup(indexed.groupBy(*keys)).applyInArrow(_found(least, beam), "vec_id long, links long, root long"), "vector-links"
+        )
+        # A beam as wide as the table leaves nothing out.
+        if beam >= total or _share_found(found, recounted) >= LEAST_FOUND:
+            return found
+        reach, beam = WIDER * reach, WIDER * beam
+
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """Link vectors whose cosine is at least ``least`` and group those linked through others.
+
+    Returns one row per input row: ``vec_id``, ``n_links`` (other vectors
+    linked directly), ``component_id`` (smallest id in the group) and ``kept``
+    (whether the row names its group). Null and zero vectors and those with null
+    or non-finite components link with nothing. Equal vectors are searched
+    once and counted as many times as they occur. The search is approximate:
+    it reports no links below ``least`` but may miss some, at most a tenth of
+    those of a sample of the vectors.
+    """
+    rows = usable(vectors, id_col, vector_col).where("exists(vector, x -> x <> 0)")
+    distinct = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
+    total = distinct.count()
+    found = _search_all(distinct, total, least)
     groups = connected_components(found.select("vec_id", "root"))
     resolved = (
         distinct.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id")

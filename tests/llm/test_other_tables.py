@@ -71,6 +71,13 @@ def test_links_of_a_crowd_that_draws_many_centres(spark, monkeypatch):
     assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
 
 
+def test_search_widens_until_enough_links_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD", 20)
+    # Links of this even spread of directions cross the borders of many shards.
+    found, expected = link_counts(spark, np.random.default_rng(4).normal(size=(1500, 6)), least=0.9)
+    assert (found <= expected).all() and found.sum() >= 0.9 * expected.sum()
+
+
 def test_empty_vector_tables(spark, vectors):
     empty = spark.createDataFrame(vectors[:1], VECTORS).where("vec_id < 0")
     assert top_scores.top_k(empty, F.col("vec_id") % 2 == 0).count() == 0
