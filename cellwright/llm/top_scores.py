@@ -87,13 +87,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
     Components are scaled and rounded down to integers, so scores are exact.
     Returns ``query_id, rank`` (from 1)``, vec_id, score``; ties go to the smaller
     id. A query has fewer rows if there are fewer candidates. Null vectors,
-    and those with null or non-finite components, take no part. Rows that
+    and those with null or non-finite components, take no part; others meet
+    only vectors of their length. Rows that
     repeat an id are ranked once each, but never for that same id.
     """
     rows = usable(vectors, id_col, vector_col).select("vec_id", F.expr(f"transform(vector, x -> floor({scale} * x))").alias("vector"))
     total, asked = rows.agg(F.count("*"), F.count_if(is_query)).first()
     blocks, groups = -(-total // CANDIDATES) or 1, -(-asked // QUERIES) or 1
-    hashed = F.xxhash64("vec_id")
+    hashed, keys = F.xxhash64("vec_id"), [F.size("vector"), F.col("q").cast("long"), F.col("c").cast("long")]
     queries = rows.where(is_query).select(
         "vec_id", "vector", F.pmod(hashed, F.lit(groups)).alias("q"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("c")
     )
@@ -101,8 +102,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
         "vec_id", "vector", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("q"), F.pmod(hashed, F.lit(blocks)).alias("c")
     )
     found = (
-        queries.groupBy(F.col("q").cast("long"), F.col("c").cast("long"))
-        .cogroup(candidates.groupBy(F.col("q").cast("long"), F.col("c").cast("long")))
+        queries.groupBy(*keys)
+        .cogroup(candidates.groupBy(*keys))
         .applyInArrow(_block(k), "query_id long, vec_id long, score long")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -216,8 +216,7 @@ def _search_all(distinct: DataFrame, total: int, least: float) -> DataFrame:
     if not sample.num_rows:
         sample = distinct.limit(1).select("vector").toArrow()
     centres = matrix(sample["vector"])
-    if len(centres):
-        centres = spread_out(centres / np.linalg.norm(centres, axis=1, keepdims=True), least - SLACK)
+    centres = spread_out(centres / np.linalg.norm(centres, axis=1, keepdims=True), least - SLACK)
 
     def place(reach: int) -> DataFrame:
         columns = "vec_id long, vector array<double>, copies long, shards array<long>"
@@ -263,18 +262,21 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_col: str
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest id in the group) and ``kept``
     (whether the row names its group). Null and zero vectors and those with null
-    or non-finite components link with nothing. Equal vectors are searched
+    or non-finite components link with nothing, and others only with vectors of
+    their length. Equal vectors are searched
     once and counted as many times as they occur. The search is approximate:
     it reports no links below ``least`` but may miss some, at most a tenth of
     those of a sample of the vectors.
     """
     rows = usable(vectors, id_col, vector_col).where("exists(vector, x -> x <> 0)")
     distinct = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
-    total = distinct.count()
-    found = _search_all(distinct, total, least)
+    found = vectors.sparkSession.createDataFrame([], "vec_id long, links long, root long")
+    for width, total in distinct.groupBy(F.size("vector")).count().where("count > 1").collect():
+        found = found.union(_search_all(distinct.where(F.size("vector") == width), total, least))
     groups = connected_components(found.select("vec_id", "root"))
     resolved = (
-        distinct.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id")
+        distinct.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
+        .fillna(0, ["links"])
         .join(groups, F.col("vec_id") == F.col("node"), "left")
         .select("vector", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
     )

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``vec_id, vector`` (doubles) of the rows that can be compared.
+    """``vec_id, vector`` (doubles) of the rows that can be compared with others of their length.
 
     Vectors that are null or empty, or hold null or non-finite components, are
-    left out, and so are those shorter than the longest.
+    left out.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    rows = rows.where("size(vector) > 0 and forall(vector, x -> x is not null and abs(x) < double('infinity'))")
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    return rows.where(F.size("vector") == width)
+    return rows.where("size(vector) > 0 and forall(vector, x -> x is not null and abs(x) < double('infinity'))")
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

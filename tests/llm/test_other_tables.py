@@ -78,6 +78,15 @@ def test_search_widens_until_enough_links_are_found(spark, monkeypatch):
     assert (found <= expected).all() and found.sum() >= 0.9 * expected.sum()
 
 
+def test_vectors_meet_those_of_their_length(spark):
+    table = [(i, [1.0, float(i // 2)], 0, "x") for i in range(4)] + [(4, [1.0, 1.0, 1.0], 0, "x"), (5, [2.0, 2.0, 2.0], 0, "x"), (6, [1.0] * 4, 0, "x")]
+    rows = spark.createDataFrame(table, VECTORS)
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_graph.near_duplicate_vectors(rows).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (1, 2), 3: (1, 2), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
+    best = top_scores.top_k(rows, F.col("vec_id").isin(2, 4, 6), k=2, scale=1).collect()
+    assert sorted(map(tuple, best)) == [(2, 1, 3, 2), (2, 2, 0, 1), (4, 1, 5, 6)]
+
+
 def test_empty_vector_tables(spark, vectors):
     empty = spark.createDataFrame(vectors[:1], VECTORS).where("vec_id < 0")
     assert top_scores.top_k(empty, F.col("vec_id") % 2 == 0).count() == 0
