@@ -7,11 +7,16 @@ sorted; neighbours in that order show every run of words that repeats on
 another page. Such runs are boilerplate and removed, and what is unique to
 a page is kept. The page's own article is kept whole, since articles may quote
 each other or be published twice.
+
+The pages of a large host are dealt into groups with a suffix array each. What
+repeats only between groups is found by hashes of its runs of words, so results
+don't depend on how many pages a host has.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -19,15 +24,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwright.llm.tables import mixed
-from cellwright.llm.words import word_hashes, word_spans
+from cellwright.llm.tables import mixed, stored, text_slices
+from cellwright.llm.words import window_sums, word_hashes, word_spans
 
 #: Shortest run of words that counts as boilerplate when another page of the host has it.
 REPEATED_WORDS = 6
-#: Pages of a host searched together. Boilerplate repeats in any such share of a large host.
+#: Pages of a host searched together by one suffix array.
 GROUP_PAGES = 500
 #: Most hosts whose pages are dealt into several groups.
 LARGE_HOSTS = 100_000
+#: Bits of the filter that spares runs of articles the shuffle if nothing outside articles is like them.
+FILTER_BITS = 1 << 26
 HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 SKIPPED = frozenset(
@@ -111,6 +118,14 @@ def page_blocks(html: str) -> list[tuple[str, bool]]:
     return parser.found
 
 
+def _covered(hits: np.ndarray, length: int, size: int) -> np.ndarray:
+    """Mark the ``length`` words from each of ``hits`` on, among ``size`` words."""
+    depth = np.zeros(size + 1, np.int64)
+    np.add.at(depth, hits, 1)
+    np.add.at(depth, hits + length, -1)
+    return np.cumsum(depth[:-1]) > 0
+
+
 def repeated_words(words: np.ndarray, pages: np.ndarray, sections: np.ndarray, length: int) -> np.ndarray:
     """Mark the words inside runs of at least ``length`` words that also occur on another page.
 
@@ -134,27 +149,80 @@ def repeated_words(words: np.ndarray, pages: np.ndarray, sections: np.ndarray, l
     low, high = np.full(len(words), len(words)), np.full(len(words), -1)
     np.minimum.at(low, rank[starts], pages[starts])
     np.maximum.at(high, rank[starts], pages[starts])
-    depth = np.zeros(len(words) + 1, np.int64)
-    hits = starts[low[rank[starts]] < high[rank[starts]]]
-    np.add.at(depth, hits, 1)
-    np.add.at(depth, hits + length, -1)
-    return np.cumsum(depth[:-1]) > 0
+    return _covered(starts[low[rank[starts]] < high[rank[starts]]], length, len(words))
+
+
+def _read(pages: list[str | None], outside: bool = False) -> tuple[list[tuple[int, bytes, bool]], np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks ``(page, text, in_article)`` of all pages, their numbers of words, all words, and the section of each word.
+
+    With ``outside``, the blocks of articles are left out.
+    """
+    blocks = [(page, text.encode("utf-8", "replace"), article) for page, html in enumerate(pages) for text, article in page_blocks(html or "")]
+    # An article and what surrounds it are sections of their own.
+    part = np.array([(page, article) for page, _, article in blocks], np.int64).reshape(-1, 2)
+    section = np.cumsum(np.any(np.diff(part, axis=0, prepend=-1), axis=1)) if blocks else part[:, 0]
+    if outside:
+        section, blocks = section[part[:, 1] == 0], [block for block in blocks if not block[2]]
+    words = [word_hashes(text) for _, text, _ in blocks]
+    sizes = np.array([len(w) for w in words], np.int64)
+    return blocks, sizes, mixed(np.concatenate([np.empty(0, np.uint64), *words])), np.repeat(section, sizes)
+
+
+def _runs(words: np.ndarray, sections: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of all runs of ``length`` words inside a section."""
+    starts = np.flatnonzero(sections[length - 1 :] == sections[: max(0, len(words) - length + 1)])
+    return starts, mixed(window_sums(words, starts, starts + length)).view(np.int64)
+
+
+def _page_runs(length: int, article: bool, filled: np.ndarray | None = None):
+    """Distinct hashes of the runs of words inside or outside the articles, if their bit of the filter is set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in text_slices(iter([batch])):
+                blocks, sizes, words, sections = _read(piece.column(2).to_pylist(), outside=not article)
+                inside = np.repeat(np.array([a for _, _, a in blocks], bool), sizes)
+                page = np.repeat(np.array([p for p, _, _ in blocks], np.int64), sizes)
+                starts, keys = _runs(words, sections, length)
+                wanted = inside[starts] == article
+                if filled is not None:
+                    bit = keys & (FILTER_BITS - 1)
+                    wanted &= (filled[bit >> 6] >> (bit & 63)) & 1 == 1
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column(0).take(pa.array(page[starts[wanted]])), piece.column(1).take(pa.array(page[starts[wanted]])), pa.array(keys[wanted])],
+                    ["host", "part", "run"],
+                )
+
+    return run
+
+
+def _repeated_between_groups(large: DataFrame, length: int) -> DataFrame:
+    """``host, part, run``: hashes of the runs outside a group's articles that another group of the host has too."""
+    columns, pages = "host string, part long, run long", large.select("host", "part", "html")
+    outside = stored(pages.mapInArrow(_page_runs(length, False), columns).distinct(), "outside-runs")
+    bit = F.col("run").bitwiseAND(F.lit(FILTER_BITS - 1))
+    bits = outside.select(F.shiftright(bit, 6).alias("at"), F.expr("shiftleft(1L, cast(run & 63 AS int))").alias("bit"))
+    bits = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    if not bits.num_rows:
+        return outside
+    filled = np.zeros(FILTER_BITS >> 6, np.int64)
+    filled[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    every = outside.union(pages.mapInArrow(_page_runs(length, True, filled), columns))
+    shared = every.groupBy("host", "run").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return outside.join(shared.select("host", "run"), ["host", "run"]).select("host", "part", "run")
 
 
 def _extract(length: int):
     """Texts of a group of pages of one host."""
 
-    def run(table: pa.Table) -> pa.Table:
-        pages = [page_blocks(html or "") for html in table["html"].to_pylist()]
-        blocks = [(page, text.encode("utf-8", "replace"), article) for page, found in enumerate(pages) for text, article in found]
-        words = [word_hashes(text) for _, text, _ in blocks]
-        sizes = np.array([len(w) for w in words], np.int64)
-        # An article and what surrounds it are sections of their own.
-        part = np.array([(page, article) for page, _, article in blocks], np.int64).reshape(-1, 2)
-        section = np.cumsum(np.any(np.diff(part, axis=0, prepend=-1), axis=1)) if blocks else part[:, 0]
-        stream = np.concatenate([np.empty(0, np.uint64), *words])
-        covered = np.split(repeated_words(mixed(stream), np.repeat(part[:, 0], sizes), np.repeat(section, sizes), length), np.cumsum(sizes)[:-1]) if blocks else []
-        kept: list[list[str]] = [[] for _ in pages]
+    def run(table: pa.Table, repeated: pa.Table) -> pa.Table:
+        blocks, sizes, words, sections = _read(table["html"].to_pylist())
+        marks = repeated_words(words, np.repeat(np.array([page for page, _, _ in blocks], np.int64), sizes), sections, length)
+        if repeated.num_rows:
+            starts, keys = _runs(words, sections, length)
+            marks |= _covered(starts[np.isin(keys, repeated["run"].to_numpy())], length, len(words))
+        covered = np.split(marks, np.cumsum(sizes)[:-1]) if blocks else []
+        kept: list[list[str]] = [[] for _ in range(table.num_rows)]
         for (page, text, article), mark in zip(blocks, covered):
             if not article and mark.any():
                 firsts, lasts = word_spans(text)
@@ -182,5 +250,10 @@ def main_text(pages: DataFrame, repeated: int = REPEATED_WORDS, group_pages: int
     grouped = rows.join(F.broadcast(large), "host", "left").withColumn(
         "part", F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1)))
     )
+    between = _repeated_between_groups(grouped.where("parts > 1"), repeated)
     id_type = rows.schema["page_id"].dataType.simpleString()
-    return grouped.groupBy("host", "part").applyInArrow(_extract(repeated), f"page_id {id_type}, url string, text string")
+    return (
+        grouped.groupBy("host", "part")
+        .cogroup(between.groupBy("host", "part"))
+        .applyInArrow(_extract(repeated), f"page_id {id_type}, url string, text string")
+    )

@@ -106,6 +106,19 @@ def test_pages(spark):
     assert found == expected | {7: "", 8: "", 9: menu}
 
 
+def test_text_shared_by_few_pages_of_a_large_host(spark):
+    shared = "this notice stands on two pages of the host"
+    quoted = "these words are the article of another page only"
+    pages = [f"<p>only page {i} says this</p><article>article {i}</article>" for i in range(40)]
+    for i in (3, 21, 34):
+        pages[i] += f"<p>{shared}</p>"
+    pages[5] += f"<p>{quoted}</p>"
+    pages[30] = f"<article>{quoted}</article>"
+    rows = spark.createDataFrame([(i, "https://h.example/", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    one, many = ({r["page_id"]: r["text"] for r in html_text.main_text(rows, group_pages=n).collect()} for n in (500, 2))
+    assert one == many == {i: f"only page {i} says this\narticle {i}" for i in range(40)} | {30: quoted}
+
+
 def test_token_counts_of_blocks_cut_anywhere(spark):
     rng = np.random.default_rng(8)
     lengths = {"a": [5, 0, 900, 1, 0], "b": [3], "c": []}
