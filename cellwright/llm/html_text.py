@@ -46,7 +46,8 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Words of a class, id or role that name a part which is not the article.
+#: Words of a class, id or role that name a part which is not the article. Inside an article, only whole classes and roles
+#: count: ids are anchors there, and longer names often tell what a section is about.
 NOT_ARTICLE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice notices pagination "
@@ -86,7 +87,8 @@ class _Blocks(HTMLParser):
         if tag == "p":
             self._close("p", {"p"} | (BLOCKS - {"p"}))
         skipped, article = self._state()
-        named = {part for key, value in attrs if key in ("class", "id", "role") and value for part in NAME_PARTS.split(value.lower())}
+        names = [value.lower() for key, value in attrs if value and (key in ("class", "role") or key == "id" and not article)]
+        named = {part for name in names for part in (name.split() if article else NAME_PARTS.split(name))}
         skipped = skipped or tag in SKIPPED or (tag == "header" and not article) or (tag not in ("html", "body", "article", "main") and bool(named & NOT_ARTICLE))
         self.open.append((tag, skipped, article or tag in ("article", "main")))
 

@@ -106,6 +106,14 @@ def test_pages(spark):
     assert found == expected | {7: "", 8: "", 9: menu}
 
 
+def test_anchors_inside_articles_stay():
+    page = (
+        "<div id='related-links'>no</div><article><h2 id='related-work'>Related work</h2><section class='social-history'>History</section>"
+        "<div class='box related'>no</div></article>"
+    )
+    assert html_text.page_blocks(page) == [("Related work", True), ("History", True)]
+
+
 def test_text_shared_by_few_pages_of_a_large_host(spark):
     shared = "this notice stands on two pages of the host"
     quoted = "these words are the article of another page only"
