@@ -66,10 +66,12 @@ def _block(k: int):
     def run(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         vectors, ids = matrix(candidates["vector"]), candidates["vec_id"].to_numpy()
         asked, own = matrix(queries["vector"]), queries["vec_id"].to_numpy()
+        # So many that k partners are left when rows with the same id are taken as one.
+        most = k + len(ids) - len(np.unique(ids))
         found = []
         for start in range(0, len(own), STEP):
             part = slice(start, start + STEP)
-            found += [(own[part][q], i, s) for q, i, s in best_of_block(asked[part], own[part], vectors, ids, k)]
+            found += [(own[part][q], i, s) for q, i, s in best_of_block(asked[part], own[part], vectors, ids, most)]
         return pa.table(
             {
                 "query_id": pa.array(np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]).astype(np.int64)),
@@ -89,9 +91,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
     id. A query has fewer rows if there are fewer candidates. Null vectors,
     and those with null or non-finite components, take no part; others meet
     only vectors of their length. Rows that
-    repeat an id are ranked once each, but never for that same id.
+    repeat an id are one partner, ranked once by their best score, and never for
+    that same id.
     """
-    rows = usable(vectors, id_col, vector_col).select("vec_id", F.expr(f"transform(vector, x -> floor({scale} * x))").alias("vector"))
+    rows = usable(vectors, id_col, vector_col).select("vec_id", F.expr(f"transform(vector, x -> floor({scale} * x))").alias("vector")).distinct()
     total, asked = rows.agg(F.count("*"), F.count_if(is_query)).first()
     blocks, groups = -(-total // CANDIDATES) or 1, -(-asked // QUERIES) or 1
     hashed, keys = F.xxhash64("vec_id"), [F.size("vector"), F.col("q").cast("long"), F.col("c").cast("long")]
@@ -105,6 +108,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
         queries.groupBy(*keys)
         .cogroup(candidates.groupBy(*keys))
         .applyInArrow(_block(k), "query_id long, vec_id long, score long")
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

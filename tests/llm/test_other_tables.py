@@ -38,6 +38,12 @@ def test_top_scores_equal_brute_force(spark, vectors, monkeypatch):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_repeated_rows_take_one_rank(spark):
+    table = [(i, [float(i), 1.0], 0, "x") for i in (1, 2, 3, 4, 5, 5, 5)] + [(5, [2.0, 2.0], 0, "x"), (4, [9.0, 1.0], 0, "x"), (4, [8.0, 1.0], 0, "x")]
+    found = top_scores.top_k(spark.createDataFrame(table, VECTORS), F.col("vec_id") == 5, k=3, scale=1).collect()
+    assert sorted(map(tuple, found)) == [(5, 1, 4, 46), (5, 2, 3, 16), (5, 3, 2, 11)]
+
+
 def test_vector_links_equal_brute_force(spark, vectors):
     found = {r["vec_id"]: r for r in vector_graph.near_duplicate_vectors(spark.createDataFrame(vectors, VECTORS), least=0.95).collect()}
     ids = [i for i, *_ in vectors if i < 9000]
