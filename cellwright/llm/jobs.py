@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwright.llm import html_text, language, mixing, passages, simhash, top_scores, toxicity, vector_graph
+from cellwright.llm import (
+    digests, html_text, language, mixing, passages, simhash, source_divergence, top_scores, toxicity, vector_codes, vector_graph,
+)
 from cellwright.llm.pieces import Pieces, decoded, encode, model_path
-from cellwright.llm.tables import table
+from cellwright.llm.tables import stored, table
+from cellwright.plans.joins import broadcast_if_small
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -75,3 +78,21 @@ def best_vector_matches(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.95 or more."""
     return vector_graph.near_duplicate_vectors(table(spark, root, "embeddings"), least=0.95)
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Code every embedding by 8 parts with 16 entries each, and add up the errors of equal labels."""
+    codes = stored(vector_codes.vector_codes(table(spark, root, "embeddings"), keep=["label"]), "vector-codes")
+    sums = stored(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    found = codes.join(broadcast_if_small(sums), F.col("label").eqNullSafe(F.col("of")))
+    return found.select("vec_id", "code", "error", "label_error", F.col("codebook").alias("codebooks_sha256"))
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Rank the other sources of each source's language by word use, and the 50 terms that mark the source most."""
+    return source_divergence.source_divergence(table(spark, root, "documents"), least=30, top=50)
+
+
+def fingerprint_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint every document, and compare it with itself after its last third was replaced and with the next one."""
+    return digests.edit_survival(table(spark, root, "documents"))
