@@ -25,7 +25,8 @@ from cellwright.llm.tables import as_bytes, mixed, text_slices
 WINDOW = 32
 #: Neighbouring windows of which one wins (a power of two), and wins that make a feature.
 NEIGHBOURS, WINS = 64, 16
-#: A text of fewer bytes also has all its windows of ``SHORT_WINDOW`` bytes as features.
+#: A text of up to so many bytes also has all its windows of ``SHORT_WINDOW`` bytes as features.
+#: Of longer texts, up to eight times that, a share chosen by hash and falling with their size is added.
 SHORT_TEXT, SHORT_WINDOW = 128, 4
 #: Levels of entropy; windows below ``PLAIN`` win only where there is no other.
 LEVELS, PLAIN = 1000, 500
@@ -95,12 +96,15 @@ class Texts:
             at = np.flatnonzero(wins >= WINS) + start - NEIGHBOURS
             found.append(at[(at >= start) & (at < end)])
         at = np.concatenate(found)
-        short = np.flatnonzero(self.sizes < SHORT_TEXT)
+        short = np.flatnonzero(self.sizes <= 8 * SHORT_TEXT)
         many = np.where(self.sizes[short] > 0, np.maximum(1, self.sizes[short] - SHORT_WINDOW + 1), 0)
         first = np.cumsum(many) - many
         small = np.arange(many.sum()) + np.repeat(self.starts[short] - first, many)
-        hashes = np.concatenate([self._hashes(at, WINDOW), self._hashes(small, SHORT_WINDOW)])
-        at = np.concatenate([at, small])
+        added = self._hashes(small, SHORT_WINDOW)
+        share = np.repeat((SHORT_TEXT / np.maximum(self.sizes[short], SHORT_TEXT)) ** 2, many)
+        chosen = mixed(added) / 2.0**64 <= share
+        hashes = np.concatenate([self._hashes(at, WINDOW), added[chosen]])
+        at = np.concatenate([at, small[chosen]])
         text = np.searchsorted(self.starts, at, "right") - 1
         order = np.lexsort((at, hashes, text))
         repeated = (text[order][1:] == text[order][:-1]) & (hashes[order][1:] == hashes[order][:-1])

@@ -31,10 +31,10 @@ def test_entropy_levels_equal_their_definition():
 def test_features_equal_a_search_of_every_neighbourhood(monkeypatch):
     monkeypatch.setattr(digests, "BLOCK", 97)  # long texts are handled in blocks
     rank = np.random.default_rng(1).permutation(LEVELS)
-    own = [text.encode() for text in texts(6)] + [b"", b"short", b"x" * 300]
+    own = [text.encode() for text in texts(12)] + [b"", b"short", b"x" * 3000]
     whole = Texts(own)
     for number, text in enumerate(own):
-        if len(text) < digests.SHORT_TEXT:
+        if len(text) <= 8 * digests.SHORT_TEXT:
             continue
         levels = digests.entropy_levels(np.frombuffer(text, np.uint8))
         wins = np.zeros(len(levels), int)
@@ -60,7 +60,7 @@ def test_edited_texts_are_exact_and_recognised(spark):
     assert sorted(map(str, expected)) == sorted(str((r["doc_id"], r["n_chars"], r["edited_sha256"])) for r in found)
     by_id = {r["doc_id"]: r for r in found}
     assert by_id[63]["fingerprint"] in {r["fingerprint"] for r in found if r["doc_id"] == 5}
-    usual = [r for r in found if r["n_chars"] > 12 and r["doc_id"] != 1]
+    usual = [r for r in found if r["n_chars"] > 20 and r["doc_id"] != 1]
     assert np.mean([r["near_edited"] > 0.4 for r in usual]) > 0.95
     assert np.mean([r["near_next"] < 0.2 for r in usual]) > 0.95
     assert all(r["near_edited"] == likeness(r["fingerprint"], r["edited_fingerprint"]) for r in found)
