@@ -39,10 +39,41 @@ OWN_MARK = "\ud800"
 STRETCH = re.compile(rf"{MARK}*[^\W\d_²]+|{MARK}*(?:(?!{MARK})[\W\d_²])+|{MARK}+")
 #: Scores are whole millionths, so that sums and ties are exact.
 UNIT = 1_000_000
-#: Longest stretch, and number of stretches, whose segmentations a worker remembers.
-REMEMBERED_CHARS, REMEMBERED = 64, 400_000
-#: Best segmentations by model and stretch. They outlive a task, as Spark reuses its Python workers.
-_known: dict[tuple[str, int], dict[str, tuple]] = {}
+#: Bytes that a worker spends on remembered segmentations, at most, and the longest stretch that it remembers.
+REMEMBERED_BYTES, REMEMBERED_CHARS = 48 << 20, 64
+
+
+class Remembered:
+    """Best segmentations of stretches, up to a limit in bytes.
+
+    When half of the room is taken, what was remembered so far becomes old, and
+    replaces what was old before. Old stretches that are met again stay, so
+    frequent words stay while words that occur once make room.
+    """
+
+    def __init__(self):
+        self.found: dict[str, tuple] = {}
+        self.old: dict[str, tuple] = {}
+        self.used = 0
+
+    def recall(self, stretch: str) -> tuple | None:
+        found = self.old.get(stretch)
+        if found:
+            self.keep(stretch, found)
+        return found
+
+    def keep(self, stretch: str, found: tuple) -> None:
+        if len(stretch) > REMEMBERED_CHARS:
+            return
+        if self.used > REMEMBERED_BYTES // 2:
+            self.found, self.old, self.used = {}, self.found, 0
+        self.found[stretch] = found
+        # The entry with its tuples and numbers, and two bytes a character.
+        self.used += 330 + 2 * len(stretch) + 8 * len(found[1])
+
+
+#: By model and number of choices. They outlive a task, as Spark reuses its Python workers.
+_known: dict[tuple[str, int], Remembered] = {}
 
 
 def model_path(folder: str | None = None, name: str = "piece_bpe_32k.model") -> str:
@@ -126,16 +157,18 @@ class Pieces:
         """The stretches of a text, and for each its best score, the ids, and what the second choice loses."""
         marked = MARK + text.replace(MARK, OWN_MARK).replace(" ", MARK)
         parts = STRETCH.findall(marked)
-        known = _known.setdefault((self.path, min(n, 2)), {})
-        found = list(map(known.get, parts))
+        key = self.path, min(n, 2)
+        known = _known.get(key) or _known.setdefault(key, Remembered())
+        found = list(map(known.found.get, parts))
         if None in found:
             for i, part in enumerate(parts):
+                if found[i] is None:
+                    found[i] = known.recall(part)
                 if found[i] is None:
                     choices = self.search(part, min(n, 2))
                     loss = choices[0][0] - choices[1][0] if len(choices) > 1 else math.inf
                     found[i] = (*choices[0], loss)
-                    if len(part) <= REMEMBERED_CHARS and len(known) < REMEMBERED:
-                        known[part] = found[i]
+                    known.keep(part, found[i])
         return parts, found
 
     def encode(self, text: str, n: int = 1) -> list[tuple[int, array]]:

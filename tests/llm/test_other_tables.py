@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellwright.llm import html_text, top_scores, vector_graph
+from cellwright.llm import pieces as pieces_module
 from cellwright.llm.pieces import MARK, OWN_MARK, Pieces, decoded, encode, model_path
 from cellwright.llm.token_counts import document_lengths
 
@@ -169,3 +170,16 @@ def test_best_segmentations_and_round_trip(spark):
     docs = spark.createDataFrame([*enumerate(texts), (99, None)], "doc_id long, text string")
     back = encode(docs, pieces).select("doc_id", decoded(F.col("segmentations")[0]["ids"], pieces).alias("text"))
     assert {r["doc_id"]: r["text"] for r in back.collect()} == dict(enumerate(texts)) | {99: ""}
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_remembered_segmentations_stay_within_their_bytes(monkeypatch):
+    monkeypatch.setattr(pieces_module, "_known", {})
+    monkeypatch.setattr(pieces_module, "REMEMBERED_BYTES", 20_000)
+    pieces = Pieces(model_path())
+    for i in range(500):
+        text = f"frequent word{chr(97 + i % 26)}{chr(97 + i // 26)} {'x' * i}"
+        assert pieces.encode(text, 2)[0][0] == sum(pieces.search(s, 1)[0][0] for s in pieces.stretches(text, 1)[0])
+    (known,) = [known for (_, n), known in pieces_module._known.items() if n == 2]
+    assert 0 < len(known.found) + len(known.old) <= 20_000 // 330 + 2
+    assert f"{MARK}frequent" in known.found
