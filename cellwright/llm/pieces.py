@@ -18,10 +18,9 @@ import heapq
 import math
 import os
 import re
+import struct
 from array import array
 from collections.abc import Iterator, Sequence
-from itertools import chain
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -39,37 +38,28 @@ OWN_MARK = "\ud800"
 STRETCH = re.compile(rf"{MARK}*[^\W\d_²]+|{MARK}*(?:(?!{MARK})[\W\d_²])+|{MARK}+")
 #: Scores are whole millionths, so that sums and ties are exact.
 UNIT = 1_000_000
-#: Bytes that a worker spends on remembered segmentations, at most, and the longest stretch that it remembers.
-REMEMBERED_BYTES, REMEMBERED_CHARS = 48 << 20, 64
+#: Stretches that a worker remembers, at most, and the longest of them; one takes about 240 bytes.
+REMEMBERED, REMEMBERED_CHARS = 350_000, 64
+#: A remembered segmentation: its score, what the second choice loses, and the ids.
+HEAD = struct.Struct("<qq")
+NO_CHOICE = (1 << 62) - 1
 
 
 class Remembered:
-    """Best segmentations of stretches, up to a limit in bytes.
+    """Packed best segmentations of stretches, kept from their second time on.
 
-    When half of the room is taken, what was remembered so far becomes old, and
-    replaces what was old before. Old stretches that are met again stay, so
-    frequent words stay while words that occur once make room.
+    Words that occur once take no room, and those met early and often have theirs.
     """
 
     def __init__(self):
-        self.found: dict[str, tuple] = {}
-        self.old: dict[str, tuple] = {}
-        self.used = 0
-
-    def recall(self, stretch: str) -> tuple | None:
-        found = self.old.get(stretch)
-        if found:
-            self.keep(stretch, found)
-        return found
-
-    def keep(self, stretch: str, found: tuple) -> None:
-        if len(stretch) > REMEMBERED_CHARS:
-            return
-        if self.used > REMEMBERED_BYTES // 2:
-            self.found, self.old, self.used = {}, self.found, 0
-        self.found[stretch] = found
-        # The entry with its tuples and numbers, and two bytes a character.
-        self.used += 330 + 2 * len(stretch) + 8 * len(found[1])
+        self.found: dict[str, bytes] = {}
+        self.met = bytearray(1 << 22)
+
+    def offer(self, stretch: str, found: bytes) -> None:
+        slot = hash(stretch) & (len(self.met) - 1)
+        if self.met[slot] and len(stretch) <= REMEMBERED_CHARS and len(self.found) < REMEMBERED:
+            self.found[stretch] = found
+        self.met[slot] = 1
 
 
 #: By model and number of choices. They outlive a task, as Spark reuses its Python workers.
@@ -153,8 +143,8 @@ class Pieces:
                 break
         return out
 
-    def stretches(self, text: str, n: int) -> tuple[list[str], list[tuple]]:
-        """The stretches of a text, and for each its best score, the ids, and what the second choice loses."""
+    def stretches(self, text: str, n: int) -> tuple[list[str], list[bytes]]:
+        """The stretches of a text with their packed segmentations."""
         marked = MARK + text.replace(MARK, OWN_MARK).replace(" ", MARK)
         parts = STRETCH.findall(marked)
         key = self.path, min(n, 2)
@@ -162,36 +152,33 @@ class Pieces:
         found = list(map(known.found.get, parts))
         if None in found:
             for i, part in enumerate(parts):
-                if found[i] is None:
-                    found[i] = known.recall(part)
                 if found[i] is None:
                     choices = self.search(part, min(n, 2))
-                    loss = choices[0][0] - choices[1][0] if len(choices) > 1 else math.inf
-                    found[i] = (*choices[0], loss)
-                    known.keep(part, found[i])
+                    loss = choices[0][0] - choices[1][0] if len(choices) > 1 else NO_CHOICE
+                    found[i] = HEAD.pack(choices[0][0], loss) + array("i", choices[0][1]).tobytes()
+                    known.offer(part, found[i])
         return parts, found
 
     def encode(self, text: str, n: int = 1) -> list[tuple[int, array]]:
         """The ``n`` best segmentations of a text as ``(score, ids)``, best first; fewer if there are no more."""
         parts, found = self.stretches(text, n)
-        ids = list(map(itemgetter(1), found))
-        score = sum(map(itemgetter(0), found))
-        first = array("i", chain.from_iterable(ids))
+        best, losses = np.frombuffer(b"".join([own[: HEAD.size] for own in found]), "<i8").reshape(-1, 2).T
+        score = int(best.sum())
+        first = array("i", b"".join([own[HEAD.size :] for own in found]))
         out = [(score, first)]
         if n > 1:
             # Only the n - 1 stretches that lose least by their second choice can differ from the best.
-            losses = list(map(itemgetter(2), found))
-            differ = [losses.index(min(losses))] if n == 2 else sorted(heapq.nsmallest(n - 1, range(len(losses)), losses.__getitem__))
+            differ = [int(losses.argmin())] if n == 2 else sorted(np.argsort(losses, kind="stable")[: n - 1].tolist())
             options = {i: self.search(parts[i], n) for i in differ}
             choices: list[tuple[int, tuple[tuple[int, int], ...]]] = [(0, ())]
             for i in differ:
-                best = found[i][0]
-                choices = heapq.nsmallest(n, ((loss + best - s, (*picks, (i, k))) for loss, picks in choices for k, (s, _) in enumerate(options[i])))
-            at = {i: sum(map(len, ids[:i])) for i in differ}
+                top = int(best[i])
+                choices = heapq.nsmallest(n, ((loss + top - s, (*picks, (i, k))) for loss, picks in choices for k, (s, _) in enumerate(options[i])))
+            ends = np.cumsum([(len(own) - HEAD.size) // first.itemsize for own in found])
             for loss, picks in choices[1:]:
                 own = first[:]
                 for i, k in reversed(picks):
-                    own[at[i] : at[i] + len(ids[i])] = array("i", options[i][k][1])
+                    own[ends[i - 1] if i else 0 : ends[i]] = array("i", options[i][k][1])
                 out.append((score - loss, own))
         return out
 

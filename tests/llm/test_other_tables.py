@@ -173,13 +173,12 @@ def test_best_segmentations_and_round_trip(spark):
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
-def test_remembered_segmentations_stay_within_their_bytes(monkeypatch):
+def test_remembered_segmentations_are_few_and_right(monkeypatch):
     monkeypatch.setattr(pieces_module, "_known", {})
-    monkeypatch.setattr(pieces_module, "REMEMBERED_BYTES", 20_000)
+    monkeypatch.setattr(pieces_module, "REMEMBERED", 60)
     pieces = Pieces(model_path())
     for i in range(500):
-        text = f"frequent word{chr(97 + i % 26)}{chr(97 + i // 26)} {'x' * i}"
+        text = f"frequent word{chr(97 + i % 26)}{chr(97 + i % 7)} {'x' * i}"
         assert pieces.encode(text, 2)[0][0] == sum(pieces.search(s, 1)[0][0] for s in pieces.stretches(text, 1)[0])
     (known,) = [known for (_, n), known in pieces_module._known.items() if n == 2]
-    assert 0 < len(known.found) + len(known.old) <= 20_000 // 330 + 2
-    assert f"{MARK}frequent" in known.found
+    assert f"{MARK}frequent" in known.found and len(known.found) == 60
