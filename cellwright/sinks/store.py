@@ -16,6 +16,9 @@ Writes never overwrite or delete table files:
   generation that has committed (``_SUCCESS``), so a running reader keeps its
   files and a failed replace is never seen. Old generations stay until an
   operator removes them.
+* Batches that were put while a replace ran, and that its cells don't come
+  from, stay part of the table: the new generation lists them in ``_kept-*.json``
+  and readers take them from the old one.
 
 Several tables can be written by one job (one pass over the input): rows
 carry ``table_name`` and the staging write is partitioned by it.
@@ -96,6 +99,22 @@ class CellStore:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
+    def _batches(self, table: str, gen: int | None) -> list[str]:
+        """Folders of a generation's batches below the table's folder, with those kept from earlier generations."""
+        if gen is None:
+            return []
+        folder = f"{self.table_dir(table)}/g={gen}"
+        out = [f"g={gen}/{name}" for name in self._children(folder) if name.startswith("batch=")]
+        for found in self._fs.globStatus(self._Path(f"{folder}/_kept-*.json")) or []:
+            kept = json.loads(self._read_text(found.getPath().toString()))
+            # A put that saw the new generation in time has moved its batch there itself.
+            out += [name for name in kept if name not in out and self._exists(f"{self.table_dir(table)}/{name}")]
+        return out
+
+    def _keep(self, table: str, gen: int, batches: Sequence[str]) -> None:
+        if batches:
+            self._write_text(f"{self.table_dir(table)}/g={gen}/_kept-{uuid.uuid4().hex}.json", json.dumps(list(batches)))
+
     def _generations(self, table: str, committed: bool = True) -> list[int]:
         out = []
         for name in self._children(self.table_dir(table)):
@@ -263,19 +282,22 @@ class CellStore:
         ``families`` declares the tables anew, as dropping and creating them
         would. Declaration and ``notes`` take effect together with the cells.
 
+        Batches put after ``cells`` were read, or after this call began if they
+        come from elsewhere, are not replaced: they stay part of the table.
+
         Refuses when ``cells`` reads a target table's current files, unless
         ``allow_self`` (compaction): the new generation is written beside the
         old one, never over it.
         """
-        if not allow_self:
-            inputs = cells.inputFiles()
-            for table in tables:
-                gen = self.current_generation(table)
-                if gen is None:
-                    continue
-                marker = f"{self.table_dir(table)}/g={gen}/".split("://")[-1]
-                if any(marker in f for f in inputs):
-                    raise RuntimeError(f"refusing to replace {table}: the job is reading it")
+        replaced = {}
+        inputs = [unquote(name) for name in cells.inputFiles()]
+        for table in tables:
+            gen = self.current_generation(table)
+            present = self._batches(table, gen)
+            read = [name for name in present if any(f"/{table}/{name}/" in file for file in inputs)]
+            if read and not allow_self:
+                raise RuntimeError(f"refusing to replace {table}: the job is reading it")
+            replaced[table] = gen, set(read or ([] if allow_self and inputs else present))
         staging = self._stage(tables, cells.withColumn("batch", F.lit("0")), families)
         for table in tables:
             gens = self._generations(table, committed=False)
@@ -289,22 +311,28 @@ class CellStore:
             self._write_text(f"{target}/_families.json", json.dumps(meta | ({"families": sorted(set(families))} if families else {})))
             for key, value in (notes or {}).items():
                 self._write_text(f"{target}/_note_{key}", value)
+            old, done = replaced[table]
+            later = [name for name in self._batches(table, old) if name not in done]
+            self._keep(table, gen, later)
             self._mark_committed(target)
+            # What was put between the listing and the commit.
+            self._keep(table, gen, [name for name in self._batches(table, old) if name not in {*done, *later}])
         self._drop_staging(staging)
 
     # -- reads
 
     def stored(self, table: str) -> DataFrame:
         """Every stored cell write of the current generation."""
-        gen = self.current_generation(table)
-        if gen is None:
-            return self.spark.createDataFrame([], STORED)
-        path = f"{self.table_dir(table)}/g={gen}"
-        if not self._children(path):
-            return self.spark.createDataFrame([], STORED)
-        # Batches may have been added since this path was last listed.
-        self.spark.catalog.refreshByPath(path)
-        return self.spark.read.schema(STORED).option("basePath", path).parquet(path)
+        folders: dict[str, list[str]] = {}
+        for name in self._batches(table, self.current_generation(table)):
+            folders.setdefault(f"{self.table_dir(table)}/{name.split('/')[0]}", []).append(f"{self.table_dir(table)}/{name}")
+        out = self.spark.createDataFrame([], STORED)
+        for number, (base, paths) in enumerate(folders.items()):
+            # Batches may have been added since this path was last listed.
+            self.spark.catalog.refreshByPath(base)
+            part = self.spark.read.schema(STORED).option("basePath", base).parquet(*paths)
+            out = out.union(part) if number else part
+        return out
 
     def scan(self, table: str) -> DataFrame:
         """Current cells: ``row_key, family, qualifier, value, seq``; deleted ones are gone."""

@@ -10,7 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+#: Lines of an output file, at most; ``read_lines`` holds one file at a time.
+FILE_LINES = 100_000
 
 
 def tab_line(key: Column | str, value: Column | str | None = None) -> Column:
@@ -22,17 +24,9 @@ def tab_line(key: Column | str, value: Column | str | None = None) -> Column:
     return F.concat(key, F.lit("\t"), value.cast("string"))
 
 
-def write_lines(df: DataFrame, line: Column, path: str, marks_last: bool = False) -> None:
-    """Write one text line per row to a new folder.
-
-    Text readers drop a byte-order mark at the start of a file. With
-    ``marks_last``, lines that start with one follow the others of their file,
-    so they read back as they are unless a file has no other line.
-    """
-    lines = df.select(line.alias("value"))
-    if marks_last:
-        lines = lines.sortWithinPartitions(F.col("value").startswith("\ufeff"))
-    lines.write.mode("errorifexists").text(path)
+def write_lines(df: DataFrame, line: Column, path: str) -> None:
+    """Write one text line per row to a new folder."""
+    df.select(line.alias("value")).write.mode("errorifexists").option("maxRecordsPerFile", FILE_LINES).text(path)
 
 
 def write_bucketed(
@@ -55,13 +49,14 @@ def write_bucketed(
         .select(F.col(bucket), line.alias("value"))
         .write.mode("errorifexists")
         .partitionBy(bucket)
+        .option("maxRecordsPerFile", FILE_LINES)
         .text(path)
     )
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     """The lines of bucket folders as ``value, bucket``; none if nothing was written."""
-    lines = spark.read.text(path)
+    lines = read_lines(spark, path)
     return lines if "bucket" in lines.columns else lines.withColumn("bucket", F.lit(None).cast("int"))
 
 
@@ -80,4 +75,13 @@ def read_tab_lines(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path)
+    """The lines that a writer of this module wrote, as ``value``, with the column of any bucket folders.
+
+    Spark's text reader drops a byte-order mark at the start of a file, and ends
+    lines at carriage returns too. Here only line feeds end a line, and a mark
+    stays part of its word.
+    """
+    files = spark.read.format("binaryFile").load(path).where("length > 0")
+    buckets = [name for name in files.columns if name not in ("path", "modificationTime", "length", "content")]
+    text = F.expr("substring(content, 1, length - 1)").cast("string")  # the last line feed ends a line
+    return files.select(F.explode(F.split(text, "\n", -1)).alias("value"), *buckets)

@@ -125,3 +125,38 @@ def test_a_load_refuses_existing_tables_and_resumes_when_asked(spark, data_root,
         store_jobs.cell_store_load_job(spark, root, store=store)
     assert store_jobs.cell_store_load_job(spark, root, store=store, resume=True).count() == first
     assert spark.read.parquet(f"{store}/_quarantine").count() == held
+
+
+def test_a_put_during_a_replace_stays(spark, scratch):
+    cs = CellStore(spark, f"{scratch}/store")
+    cs.create("t", ["f"])
+    cs.put("t", _cells(spark, ("a", "1", 1), ("a", "0", 0)))
+    read = cs.scan("t")
+    cs.put("t", _cells(spark, ("b", "2", 1)))
+    cs.replace("t", read, allow_self=True)
+    assert _scan(cs, "t") == {"a": "1", "b": "2"}
+    cs.put("t", _cells(spark, ("a", "3", 3)), batch="a day")
+    read = cs.scan("t")
+    cs.put("t", _cells(spark, ("c", "4", 1)), batch="a day")
+    cs.replace("t", read, allow_self=True)
+    assert _scan(cs, "t") == {"a": "3", "b": "2", "c": "4"}
+    assert cs.stored("t").count() == 3
+    cs.replace("t", _cells(spark, ("d", "5", 1)))
+    assert _scan(cs, "t") == {"d": "5"}
+
+
+def test_a_put_while_new_cells_are_written_stays(spark, scratch):
+    cs = CellStore(spark, f"{scratch}/store")
+    cs.create("t", ["f"])
+    cs.put("t", _cells(spark, ("a", "1", 1)))
+    write, during = cs._stage, [_cells(spark, ("b", "2", 1))]
+
+    def stage(*args, **kw):
+        staging = write(*args, **kw)
+        if during:
+            CellStore(spark, cs.root).put("t", during.pop())
+        return staging
+
+    cs._stage = stage
+    cs.replace("t", _cells(spark, ("c", "3", 1)))
+    assert _scan(cs, "t") == {"b": "2", "c": "3"}
