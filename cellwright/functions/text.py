@@ -1,13 +1,17 @@
 """Column expressions for tokens, line ends, fields and strict integers.
 
-All of them are built-in Spark expressions (Java regular expressions), so
-they run inside whole-stage code generation with no Python in the loop.
+All but ``line_starts`` are built-in Spark expressions (Java regular
+expressions), so they run inside whole-stage code generation with no Python in
+the loop.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Token delimiters: space, tab, LF, CR and form feed, exactly. Vertical tab,
 # no-break space, em space and a byte-order mark are token characters.
@@ -47,6 +51,22 @@ def split_lines(text: Column | str) -> Column:
     return F.split(_col(text), LINE_TERMINATOR, -1)
 
 
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def line_starts(data: pa.Array) -> pa.Array:
+    """Byte offsets within a text at which its pieces between line ends start; the first is 0."""
+    data = data.cast(pa.large_binary())
+    sizes, out = [0], []
+    for value in data:
+        text = np.frombuffer(value.as_py() or b"", np.uint8)
+        feed, back = text == 10, text == 13
+        # A line end closes at a line feed, or at a carriage return without one.
+        ends = feed | (back & ~np.append(feed[1:], False))
+        out.append(np.append(0, np.flatnonzero(ends) + 1))
+        sizes.append(sizes[-1] + len(out[-1]))
+    starts = np.concatenate([*out, np.empty(0, int)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(starts))
+
+
 def fields(line: Column | str) -> Column:
     """Fields of a line: strip trailing space, then split on runs of it.
 

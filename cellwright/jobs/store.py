@@ -124,6 +124,11 @@ def late_puts(spark: SparkSession, root: str) -> DataFrame:
     return hs.late_puts(_valid(spark, root))
 
 
+def cell_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that each store cell ever had, with the span of time in which it held."""
+    return hs.cell_history(_valid(spark, root))
+
+
 def write_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Cells whose newest seq was written concurrently with different values."""
     return hs.write_conflicts(_valid(spark, root))

@@ -234,3 +234,12 @@ STREAM_LATE_PUTS = LATE_PUTS.replace(
     "SELECT DISTINCT p.put_id, p.table_name, p.row_key, p.family, p.qualifier, p.seq,",
     "SELECT DISTINCT p.put_id,",
 )
+
+CELL_HISTORY_JOB = _CURRENT + """
+, versions AS (
+    SELECT table_name, row_key, family, qualifier, seq, max(value) AS value FROM valid GROUP BY ALL
+)
+SELECT table_name, row_key, family, qualifier, seq AS valid_from,
+       lead(seq) OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY seq) AS valid_to, value
+FROM versions
+"""

@@ -12,13 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwright.operators import block_index as bi
 from cellwright.operators import fields as fld
 from cellwright.operators import files as fls
 from cellwright.operators import records as rec
 from cellwright.operators import wordcount as wc
+from cellwright.operators.inputs import Input, mapped_union
+from cellwright.operators.packing import plan_archives, write_archives
 from cellwright.operators.stitch import file_lines, numbered_line_parity
 from cellwright.plans.joins import broadcast_if_small
 from cellwright.session import work_path
+from cellwright.sinks.once import stored
 from cellwright.sinks.text import read_bucketed, read_tab_lines, tab_line, write_bucketed, write_lines
 from cellwright.sources import catalog
 from cellwright.sources.blocks import directory_blocks, visible_blocks
@@ -65,6 +69,17 @@ def word_count_by_file(spark: SparkSession, root: str, directory: str = FREE_TEX
     return wc.word_count_by_file(_dir_blocks(spark, root, directory))
 
 
+def word_pairs_job(spark: SparkSession, root: str, directory: str = FREE_TEXT) -> DataFrame:
+    """How often each word follows another on a line, and its share of all that follow the first."""
+    pairs = wc.word_pairs(_dir_lines(spark, root, directory))
+    return wc.with_shares(stored(pairs, work_path(spark, "word_pairs")))
+
+
+def tf_idf_job(spark: SparkSession, root: str, directory: str = FREE_TEXT) -> DataFrame:
+    """Weigh every word of every file by how typical it is of that file."""
+    return wc.tf_idf(stored(word_count_by_file(spark, root, directory), work_path(spark, "file_words")))
+
+
 def top_words(spark: SparkSession, root: str, k: int = 100, directory: str = FREE_TEXT) -> DataFrame:
     """The ``k`` most frequent tokens, ranked by count then by word in binary order."""
     return wc.top_words(word_count(spark, root, directory), k)
@@ -83,28 +98,37 @@ def approx_top_words(spark: SparkSession, root: str, directory: str = FREE_TEXT)
 # ------------------------------------------------------------ line scans
 
 
-def text_scan(spark: SparkSession, root: str, directory: str = FREE_TEXT) -> DataFrame:
-    """Lines keyed by path and the byte offset of their first character."""
-    return _dir_lines(spark, root, directory, offsets=True).select("path", "offset", "line")
+def block_index(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write an index of every text block, with the sums of its file before it, for later jobs to read."""
+    index = bi.write_index(catalog.file_blocks(spark, root), output or work_path(spark, "block_index"))
+    return index.drop("split_line_end", "split_token")
 
 
-def numbered_line_scan(spark: SparkSession, root: str, directory: str = FREE_TEXT) -> DataFrame:
-    """Lines numbered from 1 per file, however many blocks the file has."""
-    return _dir_lines(spark, root, directory, numbered=True).select("path", "line_no", "line")
+def _indexed_lines(spark: SparkSession, root: str, directory: str, index: str | None) -> DataFrame:
+    """Lines placed by a stored index of the blocks, which is written first if there is none."""
+    blocks = _dir_blocks(spark, root, directory)
+    stored = bi.read_index(spark, index) if index else bi.write_index(blocks, work_path(spark, "block_index"))
+    return bi.indexed_lines(blocks, directory_blocks(stored, directory))
 
 
-def multi_input_union(spark: SparkSession, root: str,
-                      inputs: Sequence[tuple[str, str]] = (("qty", QUANTITIES), ("incoming", INCOMING))) -> DataFrame:
-    """Each input directory is read by its own reader, then all lines are unioned (duplicates kept)."""
-    blocks = catalog.file_blocks(spark, root)
-    parts = [
-        file_lines(directory_blocks(blocks, directory)).select(F.lit(source).alias("source"), "path", "line")
-        for source, directory in inputs
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def text_scan(spark: SparkSession, root: str, directory: str = FREE_TEXT, index: str | None = None) -> DataFrame:
+    """Lines keyed by path and the byte offset of their first character.
+
+    ``index`` is the folder that ``block_index`` wrote for these blocks.
+    """
+    return _indexed_lines(spark, root, directory, index).select("path", "offset", "line")
+
+
+def numbered_line_scan(spark: SparkSession, root: str, directory: str = FREE_TEXT, index: str | None = None) -> DataFrame:
+    """Lines numbered from 1 per file, however many blocks the file has; ``index`` as for ``text_scan``."""
+    return _indexed_lines(spark, root, directory, index).select("path", "line_no", "line")
+
+
+def multi_input_union(
+    spark: SparkSession, root: str, inputs: Sequence[Input] = (Input("qty", QUANTITIES), Input("incoming", INCOMING))
+) -> DataFrame:
+    """Each input directory is read by its own reader and mapper, then all rows are unioned (duplicates kept)."""
+    return mapped_union(catalog.file_blocks(spark, root), [Input(*given) for given in inputs])
 
 
 def file_line_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -133,9 +157,44 @@ def file_reassembly(spark: SparkSession, root: str, output: str | None = None) -
     return fls.reassemble_files(catalog.file_blocks(spark, root), output)
 
 
+def small_file_pack_job(spark: SparkSession, root: str, output: str | None = None, limit: int = 1_000_000) -> DataFrame:
+    """Pack all visible files into archives of at most ``limit`` bytes, and index where each file lies.
+
+    Archives are written below ``<output>/archives`` and the index as a table in
+    ``<output>/index``: the ``size`` bytes of ``archive`` from ``offset`` on are the
+    file. A file of over half the limit has an archive of its own.
+    """
+    output = output or work_path(spark, "packed_files")
+    blocks = visible_blocks(catalog.file_blocks(spark, root))
+    index = stored(plan_archives(fls.file_sizes(blocks).select("path", "size"), limit), f"{output}/index")
+    write_archives(blocks, index, f"{output}/archives")
+    return index
+
+
 # ------------------------------------------------------------ item quantities
 
 
+def item_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per item of the clean files, the incoming files and the catalog, with totals and catalog data.
+
+    An invalid clean line fails the job; an invalid incoming line is left out.
+    What an input doesn't know of an item is null.
+    """
+
+    def clean(lines: DataFrame) -> DataFrame:
+        return fld.strict_items(lines).select("item", F.col("qty").cast("bigint").alias("clean"))
+
+    def incoming(lines: DataFrame) -> DataFrame:
+        return fld.parse_items(lines).where(F.col("reason").isNull()).select("item", F.col("qty").cast("bigint").alias("incoming"))
+
+    found = mapped_union(catalog.file_blocks(spark, root), [Input("clean", QUANTITIES, clean), Input("incoming", INCOMING, incoming)])
+    goods = catalog.goods(spark, root).select("item", "dept", "unit_price")
+    return found.drop("source").unionByName(goods, allowMissingColumns=True).groupBy("item").agg(
+        F.sum("clean").alias("clean_total"), F.sum("incoming").alias("incoming_total"),
+        F.max("dept").alias("dept"), F.max("unit_price").alias("unit_price"),
+    )
+
+
 def _valid_items(spark: SparkSession, root: str, directory: str = QUANTITIES) -> DataFrame:
     parsed = fld.parse_items(_dir_lines(spark, root, directory))
     return parsed.where(F.col("reason").isNull())

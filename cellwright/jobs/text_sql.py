@@ -237,3 +237,44 @@ SELECT path,
        regexp_replace(l[i], '(\r\n|\r|\n)$', '') AS line
 FROM numbered
 """
+
+
+# A line end or token counts for the block that holds its first character: what
+# the text up to the end of a block holds, less what the text before it held.
+BLOCK_INDEX = r"""
+WITH texts AS (
+    SELECT path, block_no, data,
+           string_agg(data, '') OVER (PARTITION BY path ORDER BY block_no) AS upto
+    FROM file_blocks
+),
+sums AS (
+    SELECT path, block_no, strlen(data) AS bytes, strlen(upto) AS b,
+           len(regexp_extract_all(upto, '\r\n|\r|\n')) AS l, len(regexp_extract_all(upto, '[^ \t\n\r\f]+')) AS t
+    FROM texts
+)
+SELECT path, block_no, bytes, l - lag(l, 1, 0) OVER w AS line_ends, t - lag(t, 1, 0) OVER w AS tokens,
+       b - bytes AS bytes_before, lag(l, 1, 0) OVER w AS line_ends_before, lag(t, 1, 0) OVER w AS tokens_before
+FROM sums WINDOW w AS (PARTITION BY path ORDER BY block_no)
+"""
+
+# Each token with the next one of its line.
+WORD_PAIRS_JOB = _lines("/data/wc/") + r"""
+, words AS (SELECT list_filter(regexp_split_to_array(line, '[ \t\n\r\f]+'), lambda x: x <> '') AS w FROM lines),
+pairs AS (SELECT unnest(w[1:len(w) - 1]) AS word, unnest(w[2:]) AS next_word FROM words WHERE len(w) > 1),
+counts AS (SELECT word, next_word, count(*) AS cnt FROM pairs GROUP BY word, next_word)
+SELECT word, next_word, cnt, cnt / sum(cnt) OVER (PARTITION BY word) AS share FROM counts
+"""
+
+TF_IDF_JOB = _tokens("/data/wc/") + """
+, counts AS (SELECT path, word, count(*) AS tf FROM tokens GROUP BY path, word)
+SELECT path, word, tf, count(*) OVER (PARTITION BY word) AS df,
+       tf * ln((SELECT count(DISTINCT path) FROM tokens) / count(*) OVER (PARTITION BY word)) AS score
+FROM counts
+"""
+
+ITEM_LEDGER_JOB = (
+    "WITH clean AS (" + _items("/data/qty/") + "SELECT item, CAST(sum(qty) AS BIGINT) AS clean_total FROM valid_items GROUP BY item), "
+    "incoming AS (" + _items("/data/incoming/") + "SELECT item, CAST(sum(qty) AS BIGINT) AS incoming_total FROM valid_items GROUP BY item) "
+    "SELECT item, clean_total, incoming_total, dept, unit_price FROM clean FULL JOIN incoming USING (item) "
+    "FULL JOIN (SELECT item, max(dept) AS dept, max(unit_price) AS unit_price FROM goods GROUP BY item) USING (item)"
+)

@@ -4,6 +4,7 @@ repeated lines and writing files back out as exact bytes."""
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,18 +117,17 @@ def _as_uri(spark: SparkSession, path: str) -> str:
     return re.sub("^file:/+", "file:///", uri)
 
 
-def reassemble_files(blocks: DataFrame, root: str) -> DataFrame:
-    """Write every file of ``blocks`` below ``root`` as its exact UTF-8 bytes.
+def write_files(rows: DataFrame, order: Sequence[str], root: str) -> None:
+    """Write the texts ``data`` of each ``path`` to one file below ``root``, in ``order``, as exact UTF-8 bytes.
 
-    Blocks are hash-partitioned by path and sorted by block number, so each
-    task streams its files sequentially; a file is written by one task
-    because it is one output file. Returns ``path, size, blocks`` per file.
+    Rows are hash-partitioned by path and sorted, so each task streams its files
+    one after the other; a file is written by one task because it is one file.
     """
-    root = _as_uri(blocks.sparkSession, root)
-    (
-        blocks.select("path", "block_no", "data")
-        .repartition("path")
-        .sortWithinPartitions("path", "block_no")
-        .foreachPartition(_write_partition(root))
-    )
+    root = _as_uri(rows.sparkSession, root)
+    rows.repartition("path").sortWithinPartitions("path", *order).foreachPartition(_write_partition(root))
+
+
+def reassemble_files(blocks: DataFrame, root: str) -> DataFrame:
+    """Write every file of ``blocks`` below ``root`` as its exact bytes. Returns ``path, size, blocks`` per file."""
+    write_files(blocks.select("path", "block_no", "data"), ["block_no"], root)
     return file_sizes(blocks)

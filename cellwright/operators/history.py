@@ -14,6 +14,9 @@ from cellwright.plans.ordered import ordered_context
 # about 72 minutes of arrivals per window partition of one cell.
 ARRIVAL_SEG_BITS = 32
 
+# The same for versions of a cell: 2**36 microseconds of writes, about 19 hours.
+VERSION_SEG_BITS = 36
+
 
 def moment(value: str | dt.datetime) -> Column:
     """A wall-clock moment as a timestamp without time zone."""
@@ -52,6 +55,19 @@ def late_puts(valid: DataFrame, keep_all: bool = False) -> DataFrame:
     )
 
 
+def cell_history(valid: DataFrame, seg_bits: int = VERSION_SEG_BITS) -> DataFrame:
+    """Every version of every cell with the span of ``seq`` in which it held.
+
+    The next version is the one before it in descending order, which
+    ``ordered_context`` finds segment by segment, so a cell with very many
+    versions is spread over many tasks. ``valid_to`` is null for the newest one.
+    """
+    versions = valid.groupBy(*CELL_KEYS, "seq").agg(F.max("value").alias("value"))
+    newest_first = versions.withColumn("back", -F.col("seq"))
+    spans = ordered_context(newest_first, CELL_KEYS, ["back"], carry=["seq"], seg_bits=seg_bits)
+    return spans.select(*CELL_KEYS, F.col("seq").alias("valid_from"), F.col("prev_seq").alias("valid_to"), "value")
+
+
 def write_conflicts(valid: DataFrame) -> DataFrame:
     """Cells whose newest ``seq`` holds two or more distinct values."""
     per_seq = (

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwright.functions.text import LINE_TERMINATOR, split_lines, split_tokens
+from cellwright.functions.text import line_starts, split_lines, split_tokens
 from cellwright.plans.ordered import ordered_context
 
 
@@ -273,19 +273,14 @@ def file_lines(blocks: DataFrame, numbered: bool = False, offsets: bool = False,
     # Blocks meet their base row before they are cut: one row per block moves
     # through the join instead of one row per line.
     based = blocks.join(base, ["path", "block_no"])
-    zipped = F.arrays_zip(parts.alias("piece"), F.regexp_extract_all("data", F.lit(LINE_TERMINATOR), 0).alias("term"))
+    starts = line_starts("data") if offsets else F.transform(parts, lambda _: F.lit(0))
+    zipped = F.arrays_zip(parts.alias("piece"), starts.alias("start"))
     base_cols = ["raw_before", "bytes_before", "block_phantom", "block_phantoms_before"]
     pieces = (
         based.select("path", "block_no", *base_cols, (F.size(parts) - 1).alias("t"), zipped.alias("z"))
         .select("path", "block_no", *base_cols, "t", F.posexplode("z").alias("j", "z"))
-        .select("path", "block_no", *base_cols, "t", "j", F.col("z.piece").alias("piece"), F.col("z.term").alias("term"))
+        .select("path", "block_no", *base_cols, "t", "j", F.col("z.piece").alias("piece"), F.col("z.start").alias("local_off"))
     )
-    if offsets:
-        w = Window.partitionBy("path", "block_no").orderBy("j").rowsBetween(Window.unboundedPreceding, -1)
-        step = F.octet_length("piece") + F.coalesce(F.octet_length("term"), F.lit(0))
-        pieces = pieces.withColumn("local_off", F.coalesce(F.sum(step).over(w), F.lit(0)))
-    else:
-        pieces = pieces.withColumn("local_off", F.lit(0))
     inner = pieces.where((F.col("j") > 0) & (F.col("j") < F.col("t")))
     whole = _place(inner.withColumn("phantom", F.lit(False))).withColumnRenamed("piece", "line").select(*out)
     return whole.unionByName(assembled)

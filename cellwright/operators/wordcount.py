@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellwright.functions.text import tokens
 from cellwright.operators.stitch import file_tokens
+from cellwright.plans.joins import reduce_side_join
 
 
 def word_count(blocks: DataFrame) -> DataFrame:
@@ -56,3 +57,29 @@ def heavy_hitters(blocks: DataFrame, support: float = 1 / 1500) -> DataFrame:
     return counts.where(F.col("cnt") >= total * F.lit(support)).select(
         "word", F.col("cnt").cast("double").alias("cnt")
     )
+
+
+def word_pairs(lines: DataFrame) -> DataFrame:
+    """``(word, next_word, cnt)`` over neighbouring tokens of the same line."""
+    words = lines.select(tokens("line").alias("w")).where(F.size("w") > 1)
+    pairs = F.arrays_zip(F.slice("w", 1, F.size("w") - 1).alias("word"), F.slice("w", 2, F.size("w") - 1).alias("next_word"))
+    return words.select(F.inline(pairs)).groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def with_shares(pairs: DataFrame) -> DataFrame:
+    """Add ``share``: the pair's part of all pairs with its first word.
+
+    A word with very many followers is added up before the join, and the join
+    splits it over several tasks.
+    """
+    totals = pairs.groupBy("word").agg(F.sum("cnt").alias("total"))
+    return reduce_side_join(pairs, totals, "word").select("word", "next_word", "cnt", (F.col("cnt") / F.col("total")).alias("share"))
+
+
+def tf_idf(counts: DataFrame) -> DataFrame:
+    """Score the counts ``path, word, cnt``: ``cnt * ln(files / files with the word)``; files without tokens don't count."""
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    files = counts.select("path").distinct().count()
+    return reduce_side_join(counts, holders, "word").select(
+        "path", "word", F.col("cnt").alias("tf"), "df", (F.col("cnt") * F.log(F.lit(files) / F.col("df"))).alias("score")
+    )

@@ -48,3 +48,9 @@ def write_once(df: DataFrame, target: str, fmt: str = "parquet", partition_by: t
         # Another writer placed the same folder first; ours was only staging.
         fs.delete_own(staging)
     return moved
+
+
+def stored(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` to ``target`` unless it is there already, and read it back."""
+    write_once(df, target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)

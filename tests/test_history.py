@@ -40,6 +40,21 @@ def test_late_puts_match_brute_force(spark, monkeypatch, seg_bits):
     assert got == sorted(expected)
 
 
+@pytest.mark.parametrize("seg_bits", [2, 36])
+def test_spans_of_a_cell_meet_without_gap(spark, seg_bits):
+    rows = _log(seg_bits)
+    expected = []
+    for cell in {row[1:5] for row in rows}:
+        versions = {}
+        for row in rows:
+            if row[1:5] == cell:
+                versions[row[6]] = max(row[5], versions.get(row[6], ""))
+        starts = sorted(versions)
+        expected += [(*cell, seq, after, versions[seq]) for seq, after in zip(starts, [*starts[1:], None])]
+    found = history.cell_history(spark.createDataFrame(rows, PUTS), seg_bits).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
 def test_write_conflicts_and_changes(spark):
     rows = _log(7)
     df = spark.createDataFrame(rows, PUTS)

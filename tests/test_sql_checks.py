@@ -35,6 +35,10 @@ CHECKS = {
     text.directory_listing_job: text_sql.DIRECTORY_LISTING_JOB,
     text.block_audit: text_sql.BLOCK_AUDIT,
     text.file_reassembly: text_sql.FILE_REASSEMBLY,
+    text.block_index: text_sql.BLOCK_INDEX,
+    text.word_pairs_job: text_sql.WORD_PAIRS_JOB,
+    text.tf_idf_job: text_sql.TF_IDF_JOB,
+    text.item_ledger_job: text_sql.ITEM_LEDGER_JOB,
     wordcount_tables.word_count_table_job: text_sql.WORD_COUNT_TABLE_JOB,
     wordcount_tables.word_count_table_refresh: text_sql.WORD_COUNT_TABLE_REFRESH,
     wordcount_tables.word_count_lookup: text_sql.WORD_COUNT_LOOKUP,
@@ -55,6 +59,7 @@ CHECKS = {
     store.cell_upsert_batch: store_sql.CELL_UPSERT_BATCH,
     store.cell_changes: store_sql.CELL_CHANGES,
     store.late_puts: store_sql.LATE_PUTS,
+    store.cell_history_job: store_sql.CELL_HISTORY_JOB,
     store.write_conflicts: store_sql.WRITE_CONFLICTS,
     store.inverted_index_job: store_sql.INVERTED_INDEX_JOB,
     store.inverted_index_list_view: store_sql.INVERTED_INDEX_LIST_VIEW,
