@@ -10,7 +10,7 @@ the shared work folder.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,10 +69,10 @@ def _table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return cl.table_cells(cl.resolve(cl.valid_puts(puts, families)), table)
 
 
-def _families_of(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Declared families of one table: a read of the small fixed catalog."""
-    rows = catalog.store_families(spark, root).where(F.col("table_name") == table).select("family").collect()
-    return sorted({r.family for r in rows})
+def _families_of(spark: SparkSession, root: str, table: str) -> dict[str, dict[str, str]]:
+    """Declared families of one table with their storage settings: a read of the small fixed catalog."""
+    rows = catalog.store_families(spark, root).where(F.col("table_name") == table).collect()
+    return {row["family"]: {"compression": row["compression"], "block_encoding": row["block_encoding"]} for row in rows}
 
 
 # ------------------------------------------------------------ reads
@@ -354,6 +354,47 @@ def table_compact(spark: SparkSession, root: str, store: str | None = None) -> D
     return out
 
 
+def _loaded(spark: SparkSession, root: str, store: str | None, tables: Sequence[str]) -> CellStore:
+    """The store with ``tables`` created as declared and every valid put to them applied."""
+    cs = _store(spark, store)
+    for table in tables:
+        cs.ensure(table, _families_of(spark, root, table))
+    valid = _valid(spark, root).where(F.col("table_name").isin(list(tables)))
+    cs.put_many(tables, valid.withColumn("batch", F.date_format("loaded_at", "yyyy-MM-dd")))
+    return cs
+
+
+def store_backup_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Copy every declared table into ``<table>-backup``, and report the copies' families, settings and cells.
+
+    Fails if one of the backups exists, which then stays as it is.
+    """
+    tables = sorted(row["table_name"] for row in catalog.store_families(spark, root).select("table_name").distinct().collect())
+    cs = _loaded(spark, root, store, tables)
+    copies = {table: f"{table}-backup" for table in tables}
+    cs.copy(copies)
+    declared = [
+        (copy, family, settings["compression"], settings["block_encoding"])
+        for copy in copies.values() for family, settings in cs.describe(copy)["families"].items()
+    ]
+    declared = spark.createDataFrame(declared, "table_name string, family string, compression string, block_encoding string")
+    cells = _store_scan(cs, list(copies.values())).groupBy("table_name", "family").agg(F.count(F.lit(1)).alias("cells"))
+    return declared.join(cells, ["table_name", "family"], "left").fillna(0, ["cells"])
+
+
+def table_recreate_job(
+    spark: SparkSession, root: str, names: Mapping[str, str] | None = None, table: str = MEMBERS, store: str | None = None
+) -> DataFrame:
+    """Drop a table and create it anew with other column families, carrying every current cell over.
+
+    ``names`` gives families their new names; by default, members' ``basicInfo``
+    becomes ``b`` and ``moreInfo`` becomes ``m``.
+    """
+    cs = _loaded(spark, root, store, [table])
+    cs.rename_families(table, {"basicInfo": "b", "moreInfo": "m"} if names is None else names)
+    return cs.scan(table).select("row_key", "family", "qualifier", "value")
+
+
 def cell_table_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """One printable record per current members cell, written as text to a new folder.
 

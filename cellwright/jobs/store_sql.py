@@ -243,3 +243,14 @@ SELECT table_name, row_key, family, qualifier, seq AS valid_from,
        lead(seq) OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY seq) AS valid_to, value
 FROM versions
 """
+
+STORE_BACKUP_JOB = _CURRENT + """
+SELECT f.table_name || '-backup' AS table_name, f.family, f.compression, f.block_encoding, count(cur.row_key) AS cells
+FROM store_families f LEFT JOIN cur ON f.table_name = cur.table_name AND f.family = cur.family
+GROUP BY ALL
+"""
+
+TABLE_RECREATE_JOB = _CURRENT + """
+SELECT row_key, CASE family WHEN 'basicInfo' THEN 'b' WHEN 'moreInfo' THEN 'm' ELSE family END AS family, qualifier, value
+FROM cur WHERE table_name = 'members'
+"""

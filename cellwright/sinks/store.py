@@ -22,7 +22,8 @@ Writes never overwrite or delete table files:
 
 Several tables can be written by one job (one pass over the input): rows
 carry ``table_name`` and the staging write is partitioned by it.
-Storage compression follows the table's declaration (``gz`` is gzip).
+Each family declares its storage compression (``gz`` is gzip) and encoding. Files
+are compressed as declared; the encoding is kept with the declaration.
 """
 
 from __future__ import annotations
@@ -54,6 +55,19 @@ STORED_DDL = "family string, row_key string, qualifier string, value string, seq
 _CODECS = {"gz": "gzip", "gzip": "gzip", "snappy": "snappy", "zstd": "zstd", "none": "none"}
 
 
+#: What a family is declared with if nothing else is said.
+SETTINGS = {"compression": "gz", "block_encoding": "diff"}
+
+#: Family names, or each family's settings by its name.
+Families = Sequence[str] | Mapping[str, Mapping[str, str]]
+
+
+def with_settings(families: Families, **settings: str) -> dict[str, dict[str, str]]:
+    """Every family with all of its settings, in order of their names."""
+    given = families if isinstance(families, Mapping) else dict.fromkeys(families, {})
+    return {name: SETTINGS | settings | dict(given[name]) for name in sorted(given)}
+
+
 class CellStore:
     """Cell tables below ``root`` (any Hadoop file-system URI or local path)."""
 
@@ -153,17 +167,18 @@ class CellStore:
     def families(self, table: str) -> list[str]:
         return list(self.describe(table)["families"])
 
-    def create(self, table: str, families: Sequence[str], compression: str = "gz",
-               block_encoding: str = "diff") -> None:
-        """Create a table with its families; fails when the table exists."""
+    def create(self, table: str, families: Families, **settings: str) -> None:
+        """Create a table with its families; fails when the table exists.
+
+        ``settings`` (``compression``, ``block_encoding``) hold for the families that don't declare their own.
+        """
         if self._exists(self.table_dir(table)):
             raise FileExistsError(f"table {table} already exists")
         self._fs.mkdirs(self._Path(self.table_dir(table)))
-        meta = {"table": table, "families": sorted(set(families)), "compression": compression,
-                "block_encoding": block_encoding}
+        meta = {"table": table, "families": with_settings(families, **settings)}
         self._write_text(f"{self.table_dir(table)}/_families.json", json.dumps(meta))
 
-    def ensure(self, table: str, families: Sequence[str], **kw) -> None:
+    def ensure(self, table: str, families: Families, **kw) -> None:
         if not self.exists(table):
             self.create(table, families, **kw)
 
@@ -174,7 +189,7 @@ class CellStore:
 
     # -- writes
 
-    def _checked(self, tables: Sequence[str], cells: DataFrame, families: Sequence[str] | None, deletes: bool) -> DataFrame:
+    def _checked(self, tables: Sequence[str], cells: DataFrame, families: Families | None, deletes: bool) -> DataFrame:
         """Cells whose family is declared for their table; anything else fails the job."""
         declared: Column | None = None
         for table in tables:
@@ -195,25 +210,40 @@ class CellStore:
             F.when(ok, F.col("family")).otherwise(F.raise_error(bad).cast("string")).alias("family"),
         )
 
-    def _codec(self, tables: Sequence[str]) -> str:
-        codecs = {_CODECS.get(self.describe(t).get("compression", "none"), "snappy") for t in tables}
-        return codecs.pop() if len(codecs) == 1 else "snappy"
+    def _codecs(self, tables: Sequence[str], families: Families | None) -> dict[str, Column]:
+        """For each compression in use, which rows are stored with it."""
+        out: dict[str, Column] = {}
+        for table in tables:
+            for family, settings in with_settings(families or self.describe(table)["families"]).items():
+                codec = _CODECS.get(settings["compression"], "snappy")
+                own = (F.col("table_name") == table) & (F.col("family") == family)
+                out[codec] = out[codec] | own if codec in out else own
+        return out
 
-    def _stage(self, tables: Sequence[str], cells: DataFrame, families: Sequence[str] | None = None, deletes: bool = False) -> str:
+    def _stage(self, tables: Sequence[str], cells: DataFrame, families: Families | None = None, deletes: bool = False) -> str:
         staging = self._staging()
         # Ranges over the folder columns and the cell's key: a task writes few
         # neighbouring folders, a large folder is written by many tasks, and
         # sorted keys let a lookup skip row groups.
         order = ["table_name", "batch", "family", "row_key", "qualifier", "seq"]
-        (
-            self._checked(tables, cells, families, deletes)
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .write.mode("errorifexists")
-            .option("compression", self._codec(tables))
-            .partitionBy("table_name", "batch", "family")
-            .parquet(staging)
-        )
+        cells = self._checked(tables, cells, families, deletes)
+        codecs = self._codecs(tables, families)
+        for number, (codec, rows) in enumerate(codecs.items()):
+            # The first write takes whatever no other does, so that it meets every invalid cell.
+            others = [own for other, own in codecs.items() if other != codec]
+            if not number:
+                rows = F.lit(True)
+                for own in others:
+                    rows = rows & ~F.coalesce(own, F.lit(False))
+            (
+                cells.where(rows)
+                .repartitionByRange(*order)
+                .sortWithinPartitions(*order)
+                .write.mode("append")
+                .option("compression", codec)
+                .partitionBy("table_name", "batch", "family")
+                .parquet(staging)
+            )
         return staging
 
     def _digests(self, staging: str) -> dict[tuple[str, str], str]:
@@ -275,7 +305,7 @@ class CellStore:
 
     def replace_many(
         self, tables: Sequence[str], cells: DataFrame, allow_self: bool = False,
-        families: Sequence[str] | None = None, notes: Mapping[str, str] | None = None,
+        families: Families | None = None, notes: Mapping[str, str] | None = None,
     ) -> None:
         """Write each table's cells as a new generation, in one pass over ``cells``.
 
@@ -307,8 +337,8 @@ class CellStore:
             if self._exists(src):
                 self._fs.rename(self._Path(src), self._Path(target))
             self._fs.mkdirs(self._Path(target))
-            meta = self.describe(table)
-            self._write_text(f"{target}/_families.json", json.dumps(meta | ({"families": sorted(set(families))} if families else {})))
+            meta = {"table": table, "families": with_settings(families or self.describe(table)["families"])}
+            self._write_text(f"{target}/_families.json", json.dumps(meta))
             for key, value in (notes or {}).items():
                 self._write_text(f"{target}/_note_{key}", value)
             old, done = replaced[table]
@@ -319,6 +349,44 @@ class CellStore:
             self._keep(table, gen, [name for name in self._batches(table, old) if name not in {*done, *later}])
         self._drop_staging(staging)
 
+    def copy(self, copies: Mapping[str, str]) -> None:
+        """Copy the current cells of tables into new ones with the same families and settings.
+
+        ``copies`` names each table's copy. If one of them exists, nothing is written.
+        """
+        for copy in copies.values():
+            if self._exists(self.table_dir(copy)):
+                raise FileExistsError(f"table {copy} already exists")
+        cells = None
+        for table, copy in copies.items():
+            self.create(copy, self.describe(table)["families"])
+            part = self.scan(table).withColumn("table_name", F.lit(copy))
+            cells = part if cells is None else cells.union(part)
+        if cells is not None:
+            self.put_many(list(copies.values()), cells)
+
+    def rename_families(self, table: str, names: Mapping[str, str]) -> None:
+        """Drop a table and create it anew with other family names, keeping every cell and all settings.
+
+        A family that ``names`` doesn't hold keeps its name. If two would get the
+        same one, a new name was another family's before (puts that arrive
+        meanwhile could mean either), or ``names`` has an undeclared family, nothing
+        is dropped.
+        """
+        old = self.describe(table)["families"]
+        new = {names.get(family, family): settings for family, settings in old.items()}
+        taken = any(now in old and now != was for was, now in names.items())
+        if len(new) < len(old) or taken or not set(names) <= set(old):
+            raise ValueError(f"families {sorted(old)} of {table} can't be renamed by {dict(names)}")
+        family = F.col("family")
+        for was, now in names.items():
+            family = F.when(F.col("family") == was, F.lit(now)).otherwise(family)
+        self.replace(table, self.scan(table).withColumn("family", family), allow_self=True, families=new)
+        # What was put to the old families meanwhile.
+        late = self.stored(table).where(~F.col("family").isin(list(new))).drop("batch")
+        if not late.isEmpty():
+            self.put_many([table], late.withColumn("family", family).withColumn("table_name", F.lit(table)), deletes=True)
+
     # -- reads
 
     def stored(self, table: str) -> DataFrame:
@@ -335,7 +403,8 @@ class CellStore:
         return out
 
     def scan(self, table: str) -> DataFrame:
-        """Current cells: ``row_key, family, qualifier, value, seq``; deleted ones are gone."""
-        return resolve(self.stored(table), ["row_key", "family", "qualifier"]).where("value is not null").select(
+        """Current cells of the declared families: ``row_key, family, qualifier, value, seq``; deleted ones are gone."""
+        declared = self.stored(table).where(F.col("family").isin(self.families(table)))
+        return resolve(declared, ["row_key", "family", "qualifier"]).where("value is not null").select(
             "row_key", "family", "qualifier", "value", "seq"
         )

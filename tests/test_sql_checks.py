@@ -50,6 +50,8 @@ CHECKS = {
     store.cell_project: store_sql.CELL_PROJECT,
     store.cell_flatten: store_sql.CELL_FLATTEN,
     store.cell_store_load_job: store_sql.CELL_STORE_LOAD_JOB,
+    store.store_backup_job: store_sql.STORE_BACKUP_JOB,
+    store.table_recreate_job: store_sql.TABLE_RECREATE_JOB,
     store.table_compact: store_sql.TABLE_COMPACT,
     store.cell_table_export: store_sql.CELL_TABLE_EXPORT,
     store.family_usage: store_sql.FAMILY_USAGE,
