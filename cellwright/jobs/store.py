@@ -9,7 +9,6 @@ the shared work folder.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -412,15 +411,10 @@ def inverted_index_job(spark: SparkSession, root: str, store: str | None = None)
     cs = _store(spark, store)
     cs.ensure(AGE_INDEX_TABLE, _families_of(spark, root, AGE_INDEX_TABLE) or [ix.INDEX_FAMILY])
     index = ix.inverted_index(_table(spark, root, MEMBERS), AGE_FAMILY, AGE_QUALIFIER)
-    cs.put(AGE_INDEX_TABLE, index.withColumn("seq", _run_seq()))
+    cs.put(AGE_INDEX_TABLE, index.withColumn("seq", ix.run_seq()))
     return index
 
 
-def _run_seq() -> Column:
-    """The time of this run in microseconds, so that a later run's entries win over an earlier one's."""
-    return F.lit(time.time_ns() // 1000).cast("bigint")
-
-
 def _index_tables() -> list[str]:
     return [f"{ACCOUNTS}-{q}" for q in ACCOUNT_INDEX_QUALIFIERS]
 
@@ -432,7 +426,7 @@ def secondary_index_job(spark: SparkSession, root: str, store: str | None = None
     for table in _index_tables():
         cs.ensure(table, _families_of(spark, root, table) or [ix.INDEX_FAMILY])
     index = _accounts_index(_table(spark, root, ACCOUNTS))
-    cs.put_many(_index_tables(), index.withColumn("seq", _run_seq()))
+    cs.put_many(_index_tables(), index.withColumn("seq", ix.run_seq()))
     return index
 
 
@@ -442,7 +436,7 @@ def secondary_index_rebuild(spark: SparkSession, root: str, store: str | None =
     for table in _index_tables():
         cs.ensure(table, _families_of(spark, root, table) or [ix.INDEX_FAMILY])
     index = _accounts_index(_table(spark, root, ACCOUNTS))
-    cs.replace_many(_index_tables(), index.withColumn("seq", _run_seq()))
+    cs.replace_many(_index_tables(), index.withColumn("seq", ix.run_seq()))
     out = None
     for table in _index_tables():
         part = cs.scan(table).select(F.lit(table).alias("table_name"), "row_key", "family", "qualifier", "value")

@@ -254,3 +254,15 @@ TABLE_RECREATE_JOB = _CURRENT + """
 SELECT row_key, CASE family WHEN 'basicInfo' THEN 'b' WHEN 'moreInfo' THEN 'm' ELSE family END AS family, qualifier, value
 FROM cur WHERE table_name = 'members'
 """
+
+# Repeated rows of a put are copies, so any of them will do.
+STREAM_WRITE_ACTIVITY = """
+WITH puts AS (
+    SELECT DISTINCT p.*, f.family IS NULL OR p.row_key = '' OR p.qualifier IS NULL OR p.value IS NULL AS bad
+    FROM cell_puts p LEFT JOIN (SELECT DISTINCT table_name, family FROM store_families) f
+      ON p.table_name = f.table_name AND p.family = f.family
+)
+SELECT table_name, date_trunc('hour', make_timestamp(seq)) AS hour, count(*) AS writes,
+       count_if(bad) AS invalid, max(epoch_us(loaded_at) - seq) AS max_delay
+FROM puts GROUP BY ALL
+"""

@@ -25,6 +25,11 @@ def moment(value: str | dt.datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def arrival_micros() -> Column:
+    """``loaded_at`` in microseconds since 1970, whatever the session's time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("loaded_at"))
+
+
 def as_of(puts: DataFrame, at: str | dt.datetime) -> DataFrame:
     """Puts that had arrived by ``at`` (``loaded_at <= at``)."""
     return puts.where(F.col("loaded_at") <= moment(at))
@@ -40,7 +45,7 @@ def late_puts(valid: DataFrame, keep_all: bool = False) -> DataFrame:
     share of all writes is still spread over many tasks. With ``keep_all``
     every put is returned with its ``newer_seq`` (null when none arrived before).
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("loaded_at"))
+    micros = arrival_micros()
     arrivals = valid.groupBy(*CELL_KEYS, micros.alias("t")).agg(F.max("seq").alias("arrived_max"))
     seen = ordered_context(
         arrivals, CELL_KEYS, ["t"], totals={"arrived_max": "max"}, seg_bits=ARRIVAL_SEG_BITS

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The index family and qualifier of secondary-index entries.
@@ -12,6 +13,11 @@ INDEX_FAMILY = "f1"
 INDEX_QUALIFIER = "ID"
 
 
+def run_seq() -> Column:
+    """The time of this run in microseconds, so that entries written later win, whether by a job or a stream."""
+    return F.lit(time.time_ns() // 1000).cast("bigint")
+
+
 def inverted_index(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
     """One index cell per source row holding a non-empty value: the value is the
     index row key, the source row key is both qualifier and value.

@@ -61,7 +61,7 @@ def stream_field_audit(blocks: DataFrame, state_root: str, checkpoint: str, dire
     def publish(batch_id: int) -> None:
         current = state.result()
         if current is not None:
-            current.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{state_root}/published")
+            write_once(current, f"{state_root}/published/batch={batch_id}")
 
     return run_block_stream(directory_blocks(blocks, directory), state, checkpoint, after_batch=publish)
 
@@ -195,7 +195,7 @@ def stream_secondary_index(puts: DataFrame, families: DataFrame, store_root: str
             F.lit(ix.INDEX_FAMILY).alias("family"),
             F.lit(ix.INDEX_QUALIFIER).alias("qualifier"),
             F.col("kept").alias("value"),
-            F.lit(batch_id).cast("bigint").alias("seq"),
+            ix.run_seq().alias("seq"),
         )
         cs.put_many(index_tables, entries, batch=tag, deletes=True)
 
