@@ -278,3 +278,20 @@ ITEM_LEDGER_JOB = (
     "SELECT item, clean_total, incoming_total, dept, unit_price FROM clean FULL JOIN incoming USING (item) "
     "FULL JOIN (SELECT item, max(dept) AS dept, max(unit_price) AS unit_price FROM goods GROUP BY item) USING (item)"
 )
+
+# Recounts all files after every day, and keeps what differs from the day before.
+STREAM_WORD_COUNT_SNAPSHOTS = r"""
+WITH blocks AS (
+    SELECT path, block_no, data, CAST(landed_at AS DATE) AS landed FROM file_blocks
+    WHERE starts_with(path, '/data/wc/') AND NOT contains(substr(path, 10), '/') AND NOT regexp_matches(path, '/[_.][^/]*$')
+),
+days AS (SELECT landed AS day, row_number() OVER (ORDER BY landed) AS n FROM blocks GROUP BY landed),
+texts AS (
+    SELECT n, path, string_agg(data, '' ORDER BY block_no) AS text FROM days JOIN blocks ON landed <= day GROUP BY n, path
+),
+tokens AS (SELECT n, unnest(regexp_split_to_array(text, '[ \t\n\r\f]+')) AS word FROM texts),
+counts AS (SELECT n, word, count(*) AS cnt FROM tokens WHERE word <> '' GROUP BY n, word),
+sides AS (SELECT n, word, cnt, 0 AS before FROM counts UNION ALL SELECT n + 1, word, 0, cnt FROM counts)
+SELECT day, word, CAST(sum(cnt) AS BIGINT) AS cnt FROM sides JOIN days USING (n)
+GROUP BY day, word HAVING sum(cnt) <> sum(before)
+"""
