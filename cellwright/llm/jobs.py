@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellwright.llm import (
     digests, html_text, language, mixing, passages, simhash, source_divergence, top_scores, toxicity, vector_codes, vector_graph,
 )
-from cellwright.llm.pieces import Pieces, decoded, encode, model_path
+from cellwright.llm.pieces import Pieces, encode, model_path
 from cellwright.llm.tables import stored, table
 from cellwright.plans.joins import broadcast_if_small
 
@@ -52,7 +52,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def documents_in_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every whole text into its two best segmentations; digest what decoding the best one gives back."""
     pieces = Pieces(model_path(tokenizers))
-    found = encode(table(spark, root, "documents"), pieces, n_best=2)
+    found = encode(table(spark, root, "documents"), pieces, n_best=2, decode=True)
     best = F.col("segmentations")[0]
     return found.select(
         "doc_id",
@@ -60,7 +60,7 @@ def documents_in_pieces(spark: SparkSession, root: str, tokenizers: str | None =
         best["score"].alias("score"),
         F.try_element_at("segmentations", F.lit(2))["score"].alias("second_score"),
         best["ids"].alias("ids"),
-        F.sha2(decoded(best["ids"], pieces), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -39,7 +39,7 @@ STRETCH = re.compile(rf"{MARK}*[^\W\d_²]+|{MARK}*(?:(?!{MARK})[\W\d_²])+|{MARK
 #: Scores are whole millionths, so that sums and ties are exact.
 UNIT = 1_000_000
 #: Stretches that a worker remembers, at most, and the longest of them; one takes about 240 bytes.
-REMEMBERED, REMEMBERED_CHARS = 350_000, 64
+REMEMBERED, REMEMBERED_CHARS = 450_000, 64
 #: A remembered segmentation: its score, what the second choice loses, and the ids.
 HEAD = struct.Struct("<qq")
 NO_CHOICE = (1 << 62) - 1
@@ -187,11 +187,39 @@ class Pieces:
         return b"".join(map(self.texts.get, ids, [b""] * len(ids)))[1:].decode("utf-8", "replace")
 
 
-def encode(docs: DataFrame, pieces: Pieces, n_best: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+class Decoder:
+    """Texts of many segmentations at once."""
+
+    def __init__(self, pieces: Pieces):
+        size = max(pieces.texts) + 1
+        self.lengths = np.array([len(pieces.texts.get(i, b"")) for i in range(size)])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.letters = np.frombuffer(b"".join(pieces.texts.get(i, b"") for i in range(size)), np.uint8)
+
+    def texts(self, column: pa.ListArray) -> list[str | None]:
+        """The text of each list of ids; null for null."""
+        out = []
+        for start in range(0, len(column), 256):
+            part = column.slice(start, 256)
+            ids = part.flatten().to_numpy()
+            own = self.lengths[ids]
+            ends = np.cumsum(own)
+            text = self.letters[np.repeat(self.starts[ids] - ends + own, own) + np.arange(own.sum())].tobytes()
+            cuts = np.concatenate([[0], ends])[np.cumsum([0, *(n or 0 for n in pc.list_value_length(part).to_pylist())])].tolist()
+            found = [text[a + 1 : b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+            out += [None if null else value for null, value in zip(part.is_null().to_pylist(), found)]
+        return out
+
+
+def encode(
+    docs: DataFrame, pieces: Pieces, n_best: int = 1, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """``doc_id, segmentations`` for every row: the ``n_best`` highest scores with their ids, best first.
 
-    A null or empty text has one segmentation: the word-start mark alone.
+    With ``decode``, the text that the best ids give back follows as ``decoded``. A
+    null or empty text has one segmentation: the word-start mark alone.
     """
+    decoder = Decoder(pieces) if decode else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1 << 20):
@@ -204,34 +232,23 @@ def encode(docs: DataFrame, pieces: Pieces, n_best: int = 1, id_col: str = "doc_
                 ends.append(len(scores))
             lists = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
             found = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), lists], ["score", "ids"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)], ["doc_id", "segmentations"]
-            )
+            columns = [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)]
+            if decoder:
+                columns.append(pa.array(decoder.texts(lists.take(pa.array(ends[:-1], pa.int32()))), pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "segmentations", "decoded"][: len(columns)])
 
     columns = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = columns.schema["doc_id"].dataType.simpleString()
-    return columns.mapInArrow(run, f"doc_id {id_type}, segmentations array<struct<score: double, ids: array<int>>>")
+    schema = f"doc_id {id_type}, segmentations array<struct<score: double, ids: array<int>>>"
+    return columns.mapInArrow(run, schema + (", decoded string" if decode else ""))
 
 
 def decoded(ids: Column, pieces: Pieces) -> Column:
     """The text of a column of ids; null for null."""
-    size = max(pieces.texts) + 1
-    lengths = np.array([len(pieces.texts.get(i, b"")) for i in range(size)])
-    starts = np.cumsum(lengths) - lengths
-    letters = np.frombuffer(b"".join(pieces.texts.get(i, b"") for i in range(size)), np.uint8)
+    decoder = Decoder(pieces)
 
     @F.arrow_udf("string")
     def run(column: pa.Array) -> pa.Array:
-        out = []
-        for start in range(0, len(column), 256):
-            part = column.slice(start, 256)
-            ids = part.flatten().to_numpy()
-            own = lengths[ids]
-            ends = np.cumsum(own)
-            text = letters[np.repeat(starts[ids] - ends + own, own) + np.arange(own.sum())].tobytes()
-            cuts = np.concatenate([[0], ends])[np.cumsum([0, *(n or 0 for n in pc.list_value_length(part).to_pylist())])].tolist()
-            found = [text[a + 1 : b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
-            out += [None if null else value for null, value in zip(part.is_null().to_pylist(), found)]
-        return pa.array(out, pa.string())
+        return pa.array(decoder.texts(column), pa.string())
 
     return run(ids)

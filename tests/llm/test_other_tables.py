@@ -170,6 +170,8 @@ def test_best_segmentations_and_round_trip(spark):
     docs = spark.createDataFrame([*enumerate(texts), (99, None)], "doc_id long, text string")
     back = encode(docs, pieces).select("doc_id", decoded(F.col("segmentations")[0]["ids"], pieces).alias("text"))
     assert {r["doc_id"]: r["text"] for r in back.collect()} == dict(enumerate(texts)) | {99: ""}
+    whole = encode(docs, pieces, n_best=2, decode=True).select("doc_id", "decoded")
+    assert dict(map(tuple, whole.collect())) == dict(enumerate(texts)) | {99: ""}
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
