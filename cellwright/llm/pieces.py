@@ -39,16 +39,17 @@ STRETCH = re.compile(rf"{MARK}*[^\W\d_²]+|{MARK}*(?:(?!{MARK})[\W\d_²])+|{MARK
 #: Scores are whole millionths, so that sums and ties are exact.
 UNIT = 1_000_000
 #: Stretches that a worker remembers, at most, and the longest of them; one takes about 240 bytes.
-REMEMBERED, REMEMBERED_CHARS = 450_000, 64
+REMEMBERED, REMEMBERED_CHARS = 700_000, 64
 #: A remembered segmentation: its score, what the second choice loses, and the ids.
 HEAD = struct.Struct("<qq")
 NO_CHOICE = (1 << 62) - 1
 
 
 class Remembered:
-    """Packed best segmentations of stretches, kept from their second time on.
+    """Packed best segmentations of stretches.
 
-    Words that occur once take no room, and those met early and often have theirs.
+    All are kept until half of the room is taken, and from then on those that
+    come up again, so words that occur once leave room for others.
     """
 
     def __init__(self):
@@ -56,8 +57,8 @@ class Remembered:
         self.met = bytearray(1 << 22)
 
     def offer(self, stretch: str, found: bytes) -> None:
-        slot = hash(stretch) & (len(self.met) - 1)
-        if self.met[slot] and len(stretch) <= REMEMBERED_CHARS and len(self.found) < REMEMBERED:
+        slot, taken = hash(stretch) & (len(self.met) - 1), len(self.found)
+        if len(stretch) <= REMEMBERED_CHARS and (taken < REMEMBERED // 2 or self.met[slot] and taken < REMEMBERED):
             self.found[stretch] = found
         self.met[slot] = 1
 
