@@ -6,7 +6,8 @@ skipped. The words of all of a host's pages are concatenated and their suffixes
 sorted; neighbours in that order show every run of words that repeats on
 another page. Such runs are boilerplate and removed, and what is unique to
 a page is kept. The page's own article is kept whole, since articles may quote
-each other or be published twice.
+each other or be published twice. Pages with the same text, such as one page
+under two addresses, count as one page and don't make each other boilerplate.
 
 The pages of a large host are dealt into groups with a suffix array each. What
 repeats only between groups is found by hashes of its runs of words, so results
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import numpy as np
@@ -46,15 +48,38 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Words of a class, id or role that name a part which is not the article. Inside an article, only whole classes and roles
-#: count: ids are anchors there, and longer names often tell what a section is about.
+#: Words of a class, id or role that name a part which is not the article.
 NOT_ARTICLE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted promotion related search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Words that may stand beside those in names of parts inside an article. Other words tell what a section is about.
+PART_WORDS = frozenset(
+    "area article articles bar block body box button buttons center container content count cta div embed entry feed form "
+    "frame group holder icons inline inner item items left link links list main media module panel placeholder post posts "
+    "reader readers reply replies right section signup slot stories story thread top unit user wrap wrapper zone".split()
+)
+#: Ids are anchors of sections inside an article, so only those with one of these words count there.
+NOT_ANCHORS = frozenset("ad ads advert adverts advertisement advertising comment comments disqus sponsored".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SPACE = re.compile(r"\s+")
-NAME_PARTS = re.compile(r"[^a-z]+")
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+def _not_article(tag: str, attrs: list[tuple[str, str | None]], article: bool) -> bool:
+    """Whether the names of an element say that it is not part of the article, ``article`` telling if it stands inside one."""
+    if tag in ("html", "body", "article", "main") or (article and tag in HEADINGS):
+        return False
+    for key, value in attrs:
+        if key not in ("class", "role", "id"):
+            continue
+        for name in (value or "").split():
+            words = {word.lower() for word in NAME_WORD.findall(name)}
+            listed = words & (NOT_ANCHORS if article and key == "id" else NOT_ARTICLE)
+            if listed and (not article or words <= NOT_ARTICLE | PART_WORDS):
+                return True
+    return False
 
 
 class _Blocks(HTMLParser):
@@ -87,9 +112,7 @@ class _Blocks(HTMLParser):
         if tag == "p":
             self._close("p", {"p"} | (BLOCKS - {"p"}))
         skipped, article = self._state()
-        names = [value.lower() for key, value in attrs if value and (key in ("class", "role") or key == "id" and not article)]
-        named = {part for name in names for part in (name.split() if article else NAME_PARTS.split(name))}
-        skipped = skipped or tag in SKIPPED or (tag == "header" and not article) or (tag not in ("html", "body", "article", "main") and bool(named & NOT_ARTICLE))
+        skipped = skipped or tag in SKIPPED or (tag == "header" and not article) or _not_article(tag, attrs, article)
         self.open.append((tag, skipped, article or tag in ("article", "main")))
 
     def _close(self, tag: str, until: frozenset[str] | set[str] = frozenset()) -> None:
@@ -154,12 +177,17 @@ def repeated_words(words: np.ndarray, pages: np.ndarray, sections: np.ndarray, l
     return _covered(starts[low[rank[starts]] < high[rank[starts]]], length, len(words))
 
 
-def _read(pages: list[str | None], outside: bool = False) -> tuple[list[tuple[int, bytes, bool]], np.ndarray, np.ndarray, np.ndarray]:
+def _read(pages: list[str | None], outside: bool = False) -> tuple[list[tuple[int, bytes, bool]], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Blocks ``(page, text, in_article)`` of all pages, their numbers of words, all words, and the section of each word.
 
-    With ``outside``, the blocks of articles are left out.
+    Last comes a hash of the text of each block's page, the same for copies of
+    a page. With ``outside``, the blocks of articles are left out.
     """
     blocks = [(page, text.encode("utf-8", "replace"), article) for page, html in enumerate(pages) for text, article in page_blocks(html or "")]
+    digests = [blake2b(digest_size=8) for _ in pages]
+    for page, text, _ in blocks:
+        digests[page].update(text + b"\n")
+    content = np.array([int.from_bytes(digest.digest(), "little", signed=True) for digest in digests], np.int64)
     # An article and what surrounds it are sections of their own.
     part = np.array([(page, article) for page, _, article in blocks], np.int64).reshape(-1, 2)
     section = np.cumsum(np.any(np.diff(part, axis=0, prepend=-1), axis=1)) if blocks else part[:, 0]
@@ -167,7 +195,8 @@ def _read(pages: list[str | None], outside: bool = False) -> tuple[list[tuple[in
         section, blocks = section[part[:, 1] == 0], [block for block in blocks if not block[2]]
     words = [word_hashes(text) for _, text, _ in blocks]
     sizes = np.array([len(w) for w in words], np.int64)
-    return blocks, sizes, mixed(np.concatenate([np.empty(0, np.uint64), *words])), np.repeat(section, sizes)
+    own = content[np.array([page for page, _, _ in blocks], np.int64)]
+    return blocks, sizes, mixed(np.concatenate([np.empty(0, np.uint64), *words])), np.repeat(section, sizes), own
 
 
 def _runs(words: np.ndarray, sections: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,12 +206,12 @@ def _runs(words: np.ndarray, sections: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def _page_runs(length: int, article: bool, filled: np.ndarray | None = None):
-    """Distinct hashes of the runs of words inside or outside the articles, if their bit of the filter is set."""
+    """Hashes of the runs of words inside or outside the articles, if their bit of the filter is set, and of their pages."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_slices(iter([batch])):
-                blocks, sizes, words, sections = _read(piece.column(2).to_pylist(), outside=not article)
+                blocks, sizes, words, sections, content = _read(piece.column(2).to_pylist(), outside=not article)
                 inside = np.repeat(np.array([a for _, _, a in blocks], bool), sizes)
                 page = np.repeat(np.array([p for p, _, _ in blocks], np.int64), sizes)
                 starts, keys = _runs(words, sections, length)
@@ -190,27 +219,29 @@ def _page_runs(length: int, article: bool, filled: np.ndarray | None = None):
                 if filled is not None:
                     bit = keys & (FILTER_BITS - 1)
                     wanted &= (filled[bit >> 6] >> (bit & 63)) & 1 == 1
+                at = pa.array(page[starts[wanted]])
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column(0).take(pa.array(page[starts[wanted]])), piece.column(1).take(pa.array(page[starts[wanted]])), pa.array(keys[wanted])],
-                    ["host", "part", "run"],
+                    [piece.column(0).take(at), piece.column(1).take(at), pa.array(keys[wanted]), pa.array(np.repeat(content, sizes)[starts[wanted]])],
+                    ["host", "part", "run", "page"],
                 )
 
     return run
 
 
 def _repeated_between_groups(large: DataFrame, length: int) -> DataFrame:
-    """``host, part, run``: hashes of the runs outside a group's articles that another group of the host has too."""
-    columns, pages = "host string, part long, run long", large.select("host", "part", "html")
-    outside = stored(pages.mapInArrow(_page_runs(length, False), columns).distinct(), "outside-runs")
+    """``host, part, run``: hashes of the runs outside a group's articles that another page of the host has too."""
+    columns, pages = "host string, part long, run long, page long", large.select("host", "part", "html")
+    ends = F.min("page").alias("low"), F.max("page").alias("high")
+    outside = stored(pages.mapInArrow(_page_runs(length, False), columns).groupBy("host", "part", "run").agg(*ends), "outside-runs")
     bit = F.col("run").bitwiseAND(F.lit(FILTER_BITS - 1))
     bits = outside.select(F.shiftright(bit, 6).alias("at"), F.expr("shiftleft(1L, cast(run & 63 AS int))").alias("bit"))
     bits = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     if not bits.num_rows:
-        return outside
+        return outside.select("host", "part", "run")
     filled = np.zeros(FILTER_BITS >> 6, np.int64)
     filled[bits["at"].to_numpy()] = bits["bits"].to_numpy()
-    every = outside.union(pages.mapInArrow(_page_runs(length, True, filled), columns))
-    shared = every.groupBy("host", "run").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    inside = pages.mapInArrow(_page_runs(length, True, filled), columns).groupBy("host", "part", "run").agg(*ends)
+    shared = outside.union(inside).groupBy("host", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
     return outside.join(shared.select("host", "run"), ["host", "run"]).select("host", "part", "run")
 
 
@@ -218,8 +249,8 @@ def _extract(length: int):
     """Texts of a group of pages of one host."""
 
     def run(table: pa.Table, repeated: pa.Table) -> pa.Table:
-        blocks, sizes, words, sections = _read(table["html"].to_pylist())
-        marks = repeated_words(words, np.repeat(np.array([page for page, _, _ in blocks], np.int64), sizes), sections, length)
+        blocks, sizes, words, sections, content = _read(table["html"].to_pylist())
+        marks = repeated_words(words, np.repeat(np.unique(content, return_inverse=True)[1], sizes), sections, length)
         if repeated.num_rows:
             starts, keys = _runs(words, sections, length)
             marks |= _covered(starts[np.isin(keys, repeated["run"].to_numpy())], length, len(words))
@@ -243,7 +274,7 @@ def main_text(pages: DataFrame, repeated: int = REPEATED_WORDS, group_pages: int
     read. Returns ``page_id, url, text``, one row per input row. Blocks are
     joined by a line end, and white space inside a block is one space. Null or
     empty pages give an empty text. Pages whose url is null or names no host
-    count as one host.
+    count as one host. Repeated pages each give the same text as a single one.
     """
     rows = pages.select("page_id", "url", "html", F.coalesce(F.regexp_extract("url", HOST, 1), F.lit("")).alias("host"))
     # Fewer than LARGE_HOSTS hosts can have more pages than this, so the table of them is safe to broadcast.

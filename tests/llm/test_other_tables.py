@@ -121,6 +121,23 @@ def test_anchors_inside_articles_stay():
     assert html_text.page_blocks(page) == [("Related work", True), ("History", True)]
 
 
+def test_comments_and_adverts_inside_articles_go():
+    parts = ['section id="comments"', 'div class="comments-section"', 'div class="ad-slot"', 'div class="related-posts"', 'div class="AdSlot wide"']
+    page = "<article><p>Text</p>" + "".join(f"<{part}><p>no</p></{part.split()[0]}>" for part in parts) + "<h3 class='comments'>Heading</h3></article>"
+    assert html_text.page_blocks(page) == [("Text", True), ("Heading", True)]
+
+
+def test_a_page_under_two_addresses_keeps_its_text(spark):
+    menu = "Home News Sport Weather Travel Money Arts"
+    stories = [" ".join(f"{word}{i // 2}" for word in "this page alone tells its own long story".split()) for i in range(12)]
+    pages = [f"<p>{menu}</p><p>{story}</p>" for story in stories]
+    rows = spark.createDataFrame([(i, f"https://h.example/{i}", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    for size in (500, 2):
+        found = {r["page_id"]: r["text"] for r in html_text.main_text(rows, group_pages=size).collect()}
+        assert found == dict(enumerate(stories))
+    assert html_text.main_text(rows.where("page_id < 0")).count() == 0
+
+
 def test_text_shared_by_few_pages_of_a_large_host(spark):
     shared = "this notice stands on two pages of the host"
     quoted = "these words are the article of another page only"
