@@ -4,7 +4,7 @@ A large-star step links every larger neighbour of a node to the smallest
 node of its neighbourhood, a small-star step does so for the smaller ones.
 Both keep connectivity, and repeating them turns every component into a star
 around its smallest node. Minima are combined before each shuffle and joined
-back, so a node with very many links is never gathered in one task.
+back by a join that splits nodes with very many links over several tasks.
 """
 
 from __future__ import annotations
@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwright.llm.tables import stored
+from cellwright.plans.joins import reduce_side_join
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return reduce_side_join(both.where("b > a"), least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = reduce_side_join(links, least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b")))
 
 

@@ -8,7 +8,6 @@ temperature fitted on rows set apart calibrates the probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,14 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwright.llm.tables import mixed, text_slices
+from cellwright.llm.tables import fresh_rows, mixed, text_slices
 
 COLUMNS = 1 << 15
-#: Labelled documents the weights are fitted on, about: a pseudo-random share of all of them.
+#: Distinct labelled texts the weights are fitted on, at most, shared evenly by the languages.
 SAMPLE_DOCS = 3000
 #: Characters counted at a time; a longer text is counted in steps.
 STEP = 1 << 19
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -119,43 +117,62 @@ def _statistics(text: DataFrame) -> tuple[int, np.ndarray]:
     return int(out[-1]), out[:-1]
 
 
+def quotas(sizes: dict[str, int], total: int) -> dict[str, int]:
+    """Share ``total`` evenly, but give none more than its size nor less than one; what small ones leave goes to the others."""
+    found, left = {}, total
+    for i, name in enumerate(sorted(sizes, key=lambda name: (sizes[name], name))):
+        found[name] = max(1, min(sizes[name], left // (len(sizes) - i)))
+        left = max(0, left - found[name])
+    return found
+
+
+def _limit(wanted: int, texts: int) -> int:
+    """A 64-bit hash that somewhat more than ``wanted`` of about ``texts`` distinct hashes don't exceed."""
+    share = 1.1 * (wanted + 4 * wanted**0.5 + 10) / max(texts, 1)
+    return (1 << 63) - 1 if share >= 1 else int(share * 2.0**64) - (1 << 63)
+
+
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE_DOCS) -> Model:
     """Fit a model on ``docs``.
 
-    Document frequencies are counted over all rows. The weights are fitted on a
-    share of the labelled rows, chosen by a hash of the text, of about
-    ``sample`` rows; only their counted features reach the driver.
+    Document frequencies are counted over all rows. The weights are fitted on at
+    most ``sample`` labelled texts, but one of each language at least, which a
+    hash of the text chooses. A repeated text counts once for each of its
+    languages. Languages with few texts give all of them, and the others fill
+    the rest. Only counted features reach the driver.
     """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     total, seen = _statistics(known.select("text"))
-    languages = known.where("lang is not null").groupBy("lang").count().orderBy("lang").collect()
-    names, labelled = [row["lang"] for row in languages], sum(row["count"] for row in languages)
+    labelled = known.where("lang is not null").withColumn("key", F.xxhash64("text", F.lit("sample")))
+    texts = dict(map(tuple, labelled.groupBy("lang").agg(F.approx_count_distinct("key", 0.02)).collect()))
+    names, quota = sorted(texts), quotas(texts, sample)
     model = Model(names, np.log((1 + total) / (1 + seen)) + 1, np.zeros((COLUMNS, max(1, len(names))), np.float32))
     if not names:
         return model
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in fresh_rows(text_slices(batches), 1, 2):
             found = [model.features(gram_counts(value.as_py() or "")) for value in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(1),
+                    batch.column(2),
                     pa.array([at.astype(np.int32) for at, _ in found], pa.list_(pa.int32())),
                     pa.array([values.astype(np.float32) for _, values in found], pa.list_(pa.float32())),
                 ],
-                ["lang", "at", "weights"],
+                ["lang", "key", "at", "weights"],
             )
 
-    share = min(1.0, sample / labelled)
-    chosen = known.where("lang is not null").where(
-        F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000) + 1
-    )
-    rows = chosen.mapInArrow(run, "lang string, at array<int>, weights array<float>").toArrow()
-    number = {name: i for i, name in enumerate(names)}
-    pairs = sorted(
-        ((number[lang], at, values) for lang, at, values in zip(*(rows[c].to_pylist() for c in rows.column_names))),
-        key=lambda row: (row[0], row[1], row[2]),
-    )
+    # Texts with the lowest hashes are drawn: somewhat more than the quota, so that the exact cut below can fill it.
+    limits = [x for name in names for x in (F.lit(name), F.lit(_limit(quota[name], texts[name])))]
+    chosen = labelled.where(F.col("key") <= F.create_map(*limits)[F.col("lang")]).select("text", "lang", "key")
+    drawn = chosen.mapInArrow(run, "lang string, key long, at array<int>, weights array<float>").dropDuplicates(["lang", "key"])
+    rows = drawn.toArrow()
+    number, left, pairs = {name: i for i, name in enumerate(names)}, dict(quota), []
+    for lang, _, at, values in sorted(zip(*(rows[c].to_pylist() for c in rows.column_names)), key=lambda row: row[:2]):
+        if left[lang]:
+            left[lang] -= 1
+            pairs.append((number[lang], at, values))
     pairs = [pairs[i] for i in np.random.default_rng(5).permutation(len(pairs))]
     fit(model, [(np.array(at, np.int64), np.array(v)) for _, at, v in pairs], np.array([label for label, _, _ in pairs], np.int64))
     return model
@@ -173,7 +190,7 @@ def predict(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str
             names, scores = [], []
             for value in batch.column(1):
                 text = value.as_py() or ""
-                if not LETTER.search(text) or not model.languages:
+                if not any(map(str.isalpha, text)) or not model.languages:
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue

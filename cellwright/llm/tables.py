@@ -37,6 +37,18 @@ def text_slices(batches: Iterator[pa.RecordBatch], limit: int = 4 << 20) -> Iter
             yield batch.slice(start, step)
 
 
+def fresh_rows(batches: Iterator[pa.RecordBatch], *columns: int) -> Iterator[pa.RecordBatch]:
+    """Leave out the rows whose values in ``columns`` an earlier row of the task had."""
+    seen = set()
+    for batch in batches:
+        fresh = []
+        for i, row in enumerate(zip(*(batch.column(c).to_pylist() for c in columns))):
+            if row not in seen:
+                seen.add(row)
+                fresh.append(i)
+        yield batch.take(pa.array(fresh, pa.int64()))
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; a null text counts as empty."""
     return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]

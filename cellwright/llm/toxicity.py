@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwright.llm.tables import as_bytes, mixed, text_slices
+from cellwright.llm.tables import as_bytes, fresh_rows, mixed, text_slices
 from cellwright.llm.words import word_hashes, word_spans
 
 COLUMNS = 1 << 18
@@ -207,8 +207,8 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     """Fit a model on the rows whose label is 0 or 1.
 
     Word frequencies are counted over all of them. The field is fitted on
-    about ``sample`` rows, chosen by a hash of the text; only their hashed
-    words reach the driver.
+    about ``sample`` texts, chosen by a hash, or fewer if many rows repeat a
+    text, which counts once for each label. Only hashed words reach the driver.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
     counts = _frequencies(rows)
@@ -217,14 +217,16 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     limit = F.when(F.col("toxic") == 1, F.lit(int(shares[1] * 1_000_000) + 1)).otherwise(F.lit(int(shares[0] * 1_000_000) + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in fresh_rows(text_slices(batches), 1, 2):
             words = [word_columns(text) for text in as_bytes(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.int64())), batch.column(1)], ["words", "toxic"])
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.int64())), *batch.columns[1:]], ["words", "toxic", "key"])
 
     # The second condition needs only the text, so rows outside the sample are left out before labels are joined.
-    drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
+    key = F.xxhash64("text", F.lit("sample"))
+    drawn = F.pmod(key, F.lit(1_000_000))
     chosen = rows.where((drawn < limit) & (drawn < int(max(shares) * 1_000_000) + 1))
-    found = chosen.mapInArrow(run, "words array<long>, toxic int").toArrow()
+    found = chosen.select("text", "toxic", key.alias("key")).mapInArrow(run, "words array<long>, toxic int, key long")
+    found = found.dropDuplicates(["toxic", "key"]).toArrow()
     pairs = sorted(zip(found["toxic"].to_pylist(), found["words"].to_pylist()))
     return fit([np.array(words, np.int64) for _, words in pairs], np.array([toxic == 1 for toxic, _ in pairs], bool), seeds)
 
@@ -246,10 +248,9 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
                 found, hits = [], np.flatnonzero(p >= least)
                 if len(hits):
                     firsts, lasts = word_spans(text, letters=True)
-                    found = [
-                        {"first": (at := len(text[:a].decode())), "after": at + len(text[a:b].decode())}
-                        for a, b in zip(firsts[hits].tolist(), lasts[hits].tolist())
-                    ]
+                    # Code points up to each byte: all bytes but those that continue a character.
+                    points = np.cumsum(np.frombuffer(b"\x80" + text, np.uint8) & 0xC0 != 0x80)
+                    found = [{"first": a, "after": b} for a, b in zip(points[firsts[hits]].tolist(), points[lasts[hits]].tolist())]
                 spans.append(found)
             kind = pa.list_(pa.struct([("first", pa.int64()), ("after", pa.int64())]))
             yield pa.RecordBatch.from_arrays(

@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cellwright.llm import language, mixing, passages, simhash, toxicity
-from cellwright.llm.components import connected_components
+from cellwright.llm.components import _large_star, _small_star, connected_components
+from cellwright.llm.tables import fresh_rows
 
 #: Two further columns clash with names that operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, fp string"
@@ -150,6 +153,35 @@ def test_language_and_toxicity_on_held_out_rows(spark):
     assert all(scored[i]["score"] < 0.5 and not scored[i]["spans"] for i in (1000, 1001, 1002))
 
 
+def test_numerals_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate("½ ² ① Ⅷ é ж 猫".split())], "doc_id long, text string")
+    train = docs.selectExpr("text", "'xx' AS lang")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.predict(docs, language.train(train)).collect()}
+    assert found == {i: "und" if i < 4 else "xx" for i in range(7)}
+
+
+def test_a_rare_language_is_learned_beside_a_text_with_many_copies(spark):
+    # Invented words, made up for this test.
+    hot = spark.range(20_000).select(F.lit("sulo melo sulo nimo").alias("text"), F.lit("aa").alias("lang"))
+    common = spark.range(5_000).select(F.format_string("sulo melo %d nimo selo", "id").alias("text"), F.lit("aa").alias("lang"))
+    rare = spark.createDataFrame([(f"krzt vrchk {i} pschk", "bb") for i in range(5)], "text string, lang string")
+    model = language.train(hot.union(common).union(rare), sample=200)
+    test = spark.createDataFrame([(1, "vrchk krzt"), (2, "melo sulo")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language.predict(test, model).collect()} == {1: "bb", 2: "aa"}
+    assert language.quotas({"a": 10_000, "b": 5, "c": 60}, 200) == {"b": 5, "c": 60, "a": 135}
+    batches = [pa.RecordBatch.from_pydict({"text": ["x", "x", "y"], "lang": ["aa", "bb", "aa"]})] * 2
+    assert [b.num_rows for b in fresh_rows(iter(batches), 0, 1)] == [3, 0]
+
+
+def test_offsets_of_toxic_words_count_characters(spark):
+    # An invented insult, made up for this test.
+    rows = [(f"é猫 {i} sulo {'blorgwit ' * (i % 2)}𝄞 melo nimo", i % 2) for i in range(400)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    text = "猫𝄞é sulo blorgwit é " * 20_000
+    (found,) = toxicity.score(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).collect()
+    assert {text[s["first"] : s["after"]] for s in found["spans"]} == {"blorgwit"} and len(found["spans"]) == 20_000
+
+
 def test_marginals_equal_enumeration():
     import itertools
 
@@ -173,6 +205,28 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 160)}
 
 
+def test_links_of_a_hub_are_followed_by_several_tasks(spark):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name) for name in small}
+    nodes = spark.range(1, 180_000, 1, 8)
+    least, most = nodes.selectExpr("id AS a", "0L AS b"), nodes.selectExpr("1000000L AS a", "id AS b")
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        for found in (_small_star(most), _large_star(least)):
+            tasks = found.select("a", "b", F.spark_partition_id().alias("task")).where("a <> b").groupBy("task").count().collect()
+            assert sum(row["count"] for row in tasks) >= 179_998
+            assert max(row["count"] for row in tasks) < 100_000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, [(0, "x")]).where("doc_id < 0")
     assert simhash.near_duplicates(docs).count() == 0
