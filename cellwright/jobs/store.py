@@ -9,6 +9,7 @@ the shared work folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from cellwright.operators import cells as cl
 from cellwright.operators import history as hs
 from cellwright.operators import indexes as ix
+from cellwright.operators.regions import row_regions, write_regions
 from cellwright.plans.joins import reduce_side_join as shuffle_join
 from cellwright.session import work_path
 from cellwright.sinks.once import FileSystem
@@ -128,6 +130,16 @@ def cell_history_job(spark: SparkSession, root: str) -> DataFrame:
     return hs.cell_history(_valid(spark, root))
 
 
+def owner_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Who owned each account from which write on, with the name and telephone number the owner had at that moment."""
+    valid = _valid(spark, root)
+    owner = (F.col("table_name") == ACCOUNTS) & (F.col("family") == "f1") & (F.col("qualifier") == "owner")
+    owners = valid.where(owner).groupBy(F.col("row_key").alias("account_key"), "seq").agg(F.max("value").alias("row_key"))
+    columns = {"owner_name": MEMBER_COLUMNS["name"], "owner_tel": MEMBER_COLUMNS["tel"]}
+    found = hs.values_at(owners, valid.where(F.col("table_name") == MEMBERS), columns)
+    return found.select("account_key", "seq", F.col("row_key").alias("owner_key"), "owner_name", "owner_tel")
+
+
 def write_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Cells whose newest seq was written concurrently with different values."""
     return hs.write_conflicts(_valid(spark, root))
@@ -394,6 +406,35 @@ def table_recreate_job(
     return cs.scan(table).select("row_key", "family", "qualifier", "value")
 
 
+def member_purge_job(spark: SparkSession, root: str, at: str = "2026-12-01 00:00:00", store: str | None = None) -> DataFrame:
+    """Delete the members who owned no account at ``at``, and return the members' cells with all later writes.
+
+    Writes up to ``at`` stay hidden even if they arrive later; newer ones bring a
+    row back. ``CellStore.deleted_rows`` lists the deleted members.
+    """
+    cs = _store(spark, store)
+    for table in STORE_TABLES:
+        cs.ensure(table, _families_of(spark, root, table))
+    valid = _valid(spark, root).where(F.col("table_name").isin(list(STORE_TABLES)))
+    state = cl.resolve(hs.as_of(valid, at))
+    owner = (F.col("table_name") == ACCOUNTS) & (F.col("family") == "f1") & (F.col("qualifier") == "owner")
+    owners = state.where(owner).select(F.col("value").alias("row_key")).distinct()
+    unused = state.where(F.col("table_name") == MEMBERS).select("row_key").distinct().join(owners, "row_key", "left_anti")
+    micros = (dt.datetime.fromisoformat(at) - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    cs.delete_rows(MEMBERS, unused, micros)
+    cs.put_many(STORE_TABLES, valid.withColumn("batch", F.date_format("loaded_at", "yyyy-MM-dd")))
+    return cs.scan(MEMBERS).select("row_key", "family", "qualifier", "value")
+
+
+def store_bulk_load_job(spark: SparkSession, root: str, regions: int = 16, output: str | None = None) -> DataFrame:
+    """Write every table's current cells as sorted files over even ranges of row keys, with each range's first key."""
+    output = output or work_path(spark, "bulk_load")
+    cells = cl.resolve(_valid(spark, root)).drop("seq")
+    return write_regions(cells, row_regions(cells, regions, f"{output}/row_sizes"), output).select(
+        "table_name", "region", "row_key", "family", "qualifier", "value"
+    )
+
+
 def cell_table_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """One printable record per current members cell, written as text to a new folder.
 

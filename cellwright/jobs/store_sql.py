@@ -266,3 +266,39 @@ SELECT table_name, date_trunc('hour', make_timestamp(seq)) AS hour, count(*) AS
        count_if(bad) AS invalid, max(epoch_us(loaded_at) - seq) AS max_delay
 FROM puts GROUP BY ALL
 """
+
+OWNER_HISTORY_JOB = _CURRENT + """
+, versions AS (
+    SELECT table_name, row_key, family, qualifier, seq, max(value) AS value FROM valid GROUP BY ALL
+),
+names AS (SELECT * FROM versions WHERE table_name = 'members' AND family = 'basicInfo' AND qualifier = 'name'),
+tels AS (SELECT * FROM versions WHERE table_name = 'members' AND family = 'moreInfo' AND qualifier = 'tel')
+SELECT o.row_key AS account_key, o.seq, o.value AS owner_key, n.value AS owner_name, t.value AS owner_tel
+FROM (SELECT * FROM versions WHERE table_name = 'accounts' AND family = 'f1' AND qualifier = 'owner') o
+ASOF LEFT JOIN names n ON o.value = n.row_key AND o.seq >= n.seq
+ASOF LEFT JOIN tels t ON o.value = t.row_key AND o.seq >= t.seq
+"""
+
+MEMBER_PURGE_JOB = _CURRENT + """
+, state AS (
+    SELECT * FROM valid WHERE loaded_at <= TIMESTAMP '2026-12-01 00:00:00'
+    QUALIFY row_number() OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY seq DESC, value DESC) = 1
+),
+owners AS (SELECT value FROM state WHERE table_name = 'accounts' AND family = 'f1' AND qualifier = 'owner'),
+purged AS (SELECT DISTINCT row_key FROM state WHERE table_name = 'members' AND row_key NOT IN (SELECT value FROM owners))
+SELECT row_key, family, qualifier, value FROM valid
+WHERE table_name = 'members'
+  AND NOT (seq <= epoch_us(TIMESTAMP '2026-12-01 00:00:00') AND row_key IN (SELECT row_key FROM purged))
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY seq DESC, value DESC) = 1
+"""
+
+STORE_BULK_LOAD_JOB = _CURRENT + """
+, sizes AS (SELECT table_name, row_key, count(*) AS n FROM cur GROUP BY ALL),
+sums AS (
+    SELECT *, sum(n) OVER (PARTITION BY table_name ORDER BY row_key) - n AS before, sum(n) OVER (PARTITION BY table_name) AS total
+    FROM sizes
+)
+SELECT table_name, CAST(2 * (before * 16 // total) + CAST(n * 16 > total AS INTEGER) AS INTEGER) AS region,
+       row_key, family, qualifier, value
+FROM cur JOIN sums USING (table_name, row_key)
+"""

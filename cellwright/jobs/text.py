@@ -20,6 +20,7 @@ from cellwright.operators import wordcount as wc
 from cellwright.operators.inputs import Input, mapped_union
 from cellwright.operators.packing import plan_archives, write_archives
 from cellwright.operators.stitch import file_lines, numbered_line_parity
+from cellwright.operators.text_index import word_places, write_places
 from cellwright.plans.joins import broadcast_if_small
 from cellwright.session import work_path
 from cellwright.sinks.once import stored
@@ -104,11 +105,25 @@ def block_index(spark: SparkSession, root: str, output: str | None = None) -> Da
     return index.drop("split_line_end", "split_token")
 
 
-def _indexed_lines(spark: SparkSession, root: str, directory: str, index: str | None) -> DataFrame:
-    """Lines placed by a stored index of the blocks, which is written first if there is none."""
+def _with_index(spark: SparkSession, root: str, directory: str, index: str | None) -> tuple[DataFrame, DataFrame]:
+    """Blocks and their stored index, which is written first if there is none."""
     blocks = _dir_blocks(spark, root, directory)
     stored = bi.read_index(spark, index) if index else bi.write_index(blocks, work_path(spark, "block_index"))
-    return bi.indexed_lines(blocks, directory_blocks(stored, directory))
+    return blocks, directory_blocks(stored, directory)
+
+
+def _indexed_lines(spark: SparkSession, root: str, directory: str, index: str | None) -> DataFrame:
+    return bi.indexed_lines(*_with_index(spark, root, directory, index))
+
+
+def text_index_job(
+    spark: SparkSession, root: str, output: str | None = None, directory: str = FREE_TEXT, index: str | None = None
+) -> DataFrame:
+    """Write an index of every place of every word; ``operators.text_index`` finds words and phrases in it.
+
+    ``index`` is the folder that ``block_index`` wrote for these blocks.
+    """
+    return write_places(word_places(*_with_index(spark, root, directory, index)), output or work_path(spark, "text_index"))
 
 
 def text_scan(spark: SparkSession, root: str, directory: str = FREE_TEXT, index: str | None = None) -> DataFrame:

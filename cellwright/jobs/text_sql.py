@@ -295,3 +295,20 @@ sides AS (SELECT n, word, cnt, 0 AS before FROM counts UNION ALL SELECT n + 1, w
 SELECT day, word, CAST(sum(cnt) AS BIGINT) AS cnt FROM sides JOIN days USING (n)
 GROUP BY day, word HAVING sum(cnt) <> sum(before)
 """
+
+TEXT_INDEX_JOB = _lines("/data/wc/") + r"""
+, words AS (SELECT path, line_no, list_filter(regexp_split_to_array(line, '[ \t\n\r\f]+'), lambda x: x <> '') AS w FROM lines),
+placed AS (SELECT path, line_no, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM words)
+SELECT word, path, row_number() OVER (PARTITION BY path ORDER BY line_no, i) AS position, CAST(line_no AS BIGINT) AS line_no
+FROM placed
+"""
+
+WORD_COUNT_TABLE_GROWTH = r"""
+WITH log AS (SELECT *, CAST(date_trunc('month', landed_at) AS DATE) AS month FROM file_blocks WHERE path = '/data/wc/service-main.log'),
+texts AS (
+    SELECT m.month, string_agg(data, '' ORDER BY block_no) AS text
+    FROM (SELECT DISTINCT month FROM log) m JOIN log ON log.month <= m.month GROUP BY m.month
+),
+words AS (SELECT month, unnest(regexp_split_to_array(text, '[ \t\n\r\f]+')) AS word FROM texts)
+SELECT month, word AS row_key, CAST(count(*) AS VARCHAR) AS value FROM words WHERE word <> '' GROUP BY month, word
+"""

@@ -15,7 +15,10 @@ from cellwright.jobs.store import WORDCOUNT_TABLE, _families_of, _store
 from cellwright.jobs.text import FREE_TEXT, _dir_blocks
 from cellwright.operators import wordcount as wc
 from cellwright.operators.history import moment
+from cellwright.session import work_path
+from cellwright.sinks.once import FileSystem
 from cellwright.sinks.store import CellStore
+from cellwright.sources import catalog
 
 COUNT_FAMILY, COUNT_QUALIFIER = "content", "count"
 
@@ -70,27 +73,23 @@ def word_count_table_job(spark: SparkSession, root: str, store: str | None = Non
 def refresh(cs: CellStore, blocks: DataFrame) -> None:
     """Bring the stored counts up to date with blocks that landed after those counted.
 
-    Only files with new blocks are read. Their words are counted as the files
-    stand now and taken off as they stood before, so a word that a new block
-    completes replaces its earlier piece.
+    Only files with new blocks are read, and only the new blocks' words are
+    counted, with those that touch the cuts between blocks. A word that a new
+    block completes replaces its earlier piece.
     """
     covered = cs.note(WORDCOUNT_TABLE, COVERED)
     newest = _newest(blocks)
     if newest is None or newest == covered:
         return
-    touched = blocks
-    earlier = []
-    if covered is not None:
-        files = blocks.where(F.col("landed_at") > moment(covered)).select("path").distinct()
-        touched = blocks.join(files, "path", "left_semi")
-        earlier = [_counts(touched.where(F.col("landed_at") <= moment(covered))).select("word", (-F.col("cnt")).alias("cnt"))]
+    if covered is None:
+        change = _counts(blocks)
+    else:
+        arrived = F.col("landed_at") > moment(covered)
+        change = wc.word_count_change(blocks.join(blocks.where(arrived).select("path").distinct(), "path", "left_semi"), arrived)
     stored = cs.scan(WORDCOUNT_TABLE).where(
         (F.col("family") == COUNT_FAMILY) & (F.col("qualifier") == COUNT_QUALIFIER)
     ).select(F.col("row_key").alias("word"), F.col("value").cast("bigint").alias("cnt"))
-    merged = stored
-    for part in [_counts(touched), *earlier]:
-        merged = merged.unionByName(part)
-    merged = merged.groupBy("word").agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
+    merged = stored.unionByName(change).groupBy("word").agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
     cs.replace(WORDCOUNT_TABLE, count_cells(merged), allow_self=True, notes={COVERED: newest})
 
 
@@ -108,6 +107,26 @@ def word_count_table_refresh(spark: SparkSession, root: str, cutoff: str = "2026
     return cs.scan(WORDCOUNT_TABLE).select("row_key", "value")
 
 
+def word_count_table_growth(spark: SparkSession, root: str, path: str = "/data/wc/service-main.log", store: str | None = None) -> DataFrame:
+    """Refresh the table after every month in which blocks of one log landed, and return its counts of each month."""
+    cs = _store(spark, store)
+    blocks = catalog.file_blocks(spark, root).where(F.col("path") == path)
+    month = F.trunc("landed_at", "month")
+    output = work_path(spark, "word_count_growth")
+    # One row for each month of arrivals: a short list however large the log.
+    for arrival in [row["month"] for row in blocks.select(month.alias("month")).distinct().orderBy("month").collect()]:
+        present = blocks.where(month <= F.lit(arrival))
+        if cs.current_generation(WORDCOUNT_TABLE) is None:
+            rebuild(cs, present, _families(spark, root))
+        else:
+            refresh(cs, present)
+        cs.scan(WORDCOUNT_TABLE).select("row_key", "value").write.parquet(f"{output}/month={arrival}")
+    found = "row_key string, value string, month date"
+    if not FileSystem(spark, output).exists(output):
+        return spark.createDataFrame([], found).select("month", "row_key", "value")
+    return spark.read.schema(found).parquet(output).select("month", "row_key", "value")
+
+
 def word_count_lookup(spark: SparkSession, root: str, words: Sequence[str] | None = None,
                       store: str | None = None) -> DataFrame:
     """Stored counts of the given words; absent words give no row. The table is built if there is none.

@@ -30,6 +30,16 @@ def _at_edge(test, text: Column) -> Column:
     return found
 
 
+def at_start(text: Column) -> Column:
+    """Whether a text starts with a token character."""
+    return _at_edge(F.startswith, text)
+
+
+def at_end(text: Column) -> Column:
+    """Whether a text ends with a token character."""
+    return _at_edge(F.endswith, text)
+
+
 def block_facts(blocks: DataFrame) -> DataFrame:
     """Counts of each block by itself, and what its edges could share with its neighbours."""
     data = F.col("data")
@@ -39,9 +49,9 @@ def block_facts(blocks: DataFrame) -> DataFrame:
         F.regexp_count(data, F.lit(LINE_TERMINATOR)).cast("bigint").alias("own_line_ends"),
         F.regexp_count(data, F.lit(TOKEN)).cast("bigint").alias("own_tokens"),
         data.startswith("\n").alias("starts_lf"),
-        _at_edge(F.startswith, data).alias("starts_token"),
+        at_start(data).alias("starts_token"),
         # The edge of the last block with any text is what the next one meets.
-        F.when(data != "", F.struct("block_no", data.endswith("\r").alias("cr"), _at_edge(F.endswith, data).alias("token"))).alias("edge"),
+        F.when(data != "", F.struct("block_no", data.endswith("\r").alias("cr"), at_end(data).alias("token"))).alias("edge"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +74,30 @@ def cell_history(valid: DataFrame, seg_bits: int = VERSION_SEG_BITS) -> DataFram
     return spans.select(*CELL_KEYS, F.col("seq").alias("valid_from"), F.col("prev_seq").alias("valid_to"), "value")
 
 
+def values_at(asked: DataFrame, valid: DataFrame, cells: Mapping[str, tuple[str, str]], seg_bits: int = VERSION_SEG_BITS) -> DataFrame:
+    """Add what cells of one table held at the moments that ``asked`` names.
+
+    ``asked`` has ``row_key`` and ``seq``; ``valid`` holds the table's puts.
+    ``cells`` maps each new column to a ``(family, qualifier)``. The column is the
+    value of the highest ``seq`` up to the row's own, or null if there is none.
+
+    Writes and questions are scanned together in order of ``seq``, segment by
+    segment, so a row that very many ask about is spread over many tasks.
+    """
+    own = {name: (F.col("family") == family) & (F.col("qualifier") == qualifier) for name, (family, qualifier) in cells.items()}
+    version = F.struct("seq", "value")
+    writes = (
+        valid.groupBy("row_key", "seq")
+        .agg(*[F.max(F.when(condition, version)).alias(f"_{name}") for name, condition in own.items()])
+        .where(F.coalesce(*[F.col(f"_{name}") for name in own]).isNotNull())
+    )
+    # No put has an empty row key, so null keys can pass as empty ones.
+    questions = asked.select(F.coalesce("row_key", F.lit("")).alias("row_key"), "seq", F.lit(1).alias("_turn"), F.struct(*asked.columns).alias("_asked"))
+    events = writes.withColumn("_turn", F.lit(0)).unionByName(questions, allowMissingColumns=True)
+    met = ordered_context(events, ["row_key"], ["seq", "_turn", "_asked"], totals={f"_{name}": "max" for name in own}, seg_bits=seg_bits)
+    return met.where("_turn = 1").select("_asked.*", *[F.col(f"_{name}_before.value").alias(name) for name in own])
+
+
 def write_conflicts(valid: DataFrame) -> DataFrame:
     """Cells whose newest ``seq`` holds two or more distinct values."""
     per_seq = (

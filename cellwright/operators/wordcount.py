@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwright.functions.text import tokens
-from cellwright.operators.stitch import file_tokens
+from cellwright.operators.stitch import assemble_tokens, file_tokens, interior_tokens, token_edges
 from cellwright.plans.joins import reduce_side_join
 
 
@@ -15,6 +15,24 @@ def word_count(blocks: DataFrame) -> DataFrame:
     return file_tokens(blocks).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def word_count_change(blocks: DataFrame, arrived: Column) -> DataFrame:
+    """``(word, cnt)``: by how much counts change as the blocks for which ``arrived`` holds join the others.
+
+    Only the words of new blocks are counted whole. Of the others, the first and
+    last word pieces are joined anew, since a new block may complete or part them.
+    """
+    edges = token_edges(blocks.withColumn("_new", arrived), "_new")
+    parts = (
+        (interior_tokens(blocks.where(arrived)), 1), (assemble_tokens(edges.drop("_new")), 1),
+        (assemble_tokens(edges.where("not _new").drop("_new")), -1),
+    )
+    changes = None
+    for words, sign in parts:
+        counted = words.groupBy("word").agg((F.count(F.lit(1)) * sign).alias("cnt"))
+        changes = counted if changes is None else changes.unionByName(counted)
+    return changes.groupBy("word").agg(F.sum("cnt").alias("cnt")).where("cnt <> 0")
+
+
 def word_count_by_file(blocks: DataFrame) -> DataFrame:
     return file_tokens(blocks).groupBy("path", "word").agg(F.count(F.lit(1)).alias("cnt"))
 

@@ -5,6 +5,7 @@ Layout of one table below the store root::
     <root>/<table>/_families.json                 declared families (written at create)
     <root>/<table>/g=<n>/batch=<b>/family=<f>/    parquet cells of generation n, batch b
     <root>/<table>/g=<n>/_families.json           families declared anew with generation n
+    <root>/<table>/deleted/upto=<seq>/            keys of rows deleted with all writes up to that seq
 
 Writes never overwrite or delete table files:
 
@@ -38,6 +39,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwright.operators.cells import resolve
+from cellwright.plans.joins import reduce_side_join
+from cellwright.sinks.once import write_once
 
 STORED = T.StructType(
     [
@@ -387,10 +390,27 @@ class CellStore:
         if not late.isEmpty():
             self.put_many([table], late.withColumn("family", family).withColumn("table_name", F.lit(table)), deletes=True)
 
+    def delete_rows(self, table: str, rows: DataFrame, upto: int) -> bool:
+        """Delete the rows whose ``row_key`` is in ``rows``: writes to them with a ``seq`` up to ``upto`` don't count.
+
+        That holds for good, also for writes that are put later and for the
+        table's later generations. Rows deleted with the same ``upto`` before stay
+        the only ones: a repeated call changes nothing and returns False.
+        """
+        return write_once(rows.select("row_key").distinct(), f"{self.table_dir(table)}/deleted/upto={int(upto)}")
+
     # -- reads
 
+    def deleted_rows(self, table: str) -> DataFrame:
+        """``row_key, upto`` of every deleted row: the highest ``seq`` up to which its writes don't count."""
+        path = f"{self.table_dir(table)}/deleted"
+        if not self._children(path):
+            return self.spark.createDataFrame([], "row_key string, upto long")
+        self.spark.catalog.refreshByPath(path)
+        return self.spark.read.schema("row_key string, upto long").parquet(path).groupBy("row_key").agg(F.max("upto").alias("upto"))
+
     def stored(self, table: str) -> DataFrame:
-        """Every stored cell write of the current generation."""
+        """Every stored cell write of the current generation, but those that a deletion of their row hides."""
         folders: dict[str, list[str]] = {}
         for name in self._batches(table, self.current_generation(table)):
             folders.setdefault(f"{self.table_dir(table)}/{name.split('/')[0]}", []).append(f"{self.table_dir(table)}/{name}")
@@ -400,7 +420,10 @@ class CellStore:
             self.spark.catalog.refreshByPath(base)
             part = self.spark.read.schema(STORED).option("basePath", base).parquet(*paths)
             out = out.union(part) if number else part
-        return out
+        if not self._children(f"{self.table_dir(table)}/deleted"):
+            return out
+        marked = reduce_side_join(out, self.deleted_rows(table), "row_key", "left")
+        return marked.where(F.col("upto").isNull() | (F.col("seq") > F.col("upto"))).select(*out.columns)
 
     def scan(self, table: str) -> DataFrame:
         """Current cells of the declared families: ``row_key, family, qualifier, value, seq``; deleted ones are gone."""

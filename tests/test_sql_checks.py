@@ -39,8 +39,10 @@ CHECKS = {
     text.word_pairs_job: text_sql.WORD_PAIRS_JOB,
     text.tf_idf_job: text_sql.TF_IDF_JOB,
     text.item_ledger_job: text_sql.ITEM_LEDGER_JOB,
+    text.text_index_job: text_sql.TEXT_INDEX_JOB,
     wordcount_tables.word_count_table_job: text_sql.WORD_COUNT_TABLE_JOB,
     wordcount_tables.word_count_table_refresh: text_sql.WORD_COUNT_TABLE_REFRESH,
+    wordcount_tables.word_count_table_growth: text_sql.WORD_COUNT_TABLE_GROWTH,
     wordcount_tables.word_count_lookup: text_sql.WORD_COUNT_LOOKUP,
     pipes.pipe_word_count_job: text_sql.WORD_COUNT_JOB,
     pipes.pipe_map_reduce: text_sql.PIPE_MAP_REDUCE,
@@ -71,6 +73,9 @@ CHECKS = {
     store.index_lookup: store_sql.INDEX_LOOKUP,
     store.index_drift: store_sql.INDEX_DRIFT,
     store.reduce_side_join: store_sql.REDUCE_SIDE_JOIN,
+    store.owner_history_job: store_sql.OWNER_HISTORY_JOB,
+    store.member_purge_job: store_sql.MEMBER_PURGE_JOB,
+    store.store_bulk_load_job: store_sql.STORE_BULK_LOAD_JOB,
 }
 
 
