@@ -63,10 +63,22 @@ class Summary:
 EDGE_BUCKETS = 256
 
 
-def _bucket() -> Column:
+def edge_bucket() -> Column:
     return F.pmod(F.xxhash64("path"), F.lit(EDGE_BUCKETS)).cast("int")
 
 
+def store_edges(edges: DataFrame, folder: str) -> None:
+    """Write a batch's edge pieces once, by bucket.
+
+    Each bucket is written by one task, or one for every 2**16 block numbers of
+    a long file: a batch adds about as many files as it has buckets, however
+    many tasks read its blocks.
+    """
+    edges = edges.withColumn("bucket", edge_bucket())
+    dealt = edges.repartition(EDGE_BUCKETS // 4, "bucket", F.shiftright("block_no", 16))
+    write_once(dealt, folder, partition_by=("bucket",))
+
+
 class BlockStreamState:
     """The state folders of one incremental job below ``root``."""
 
@@ -99,12 +111,11 @@ class BlockStreamState:
         else:
             whole, edges = interior_lines(blocks), line_edges(blocks)
         self._write(self.summary.of(whole), "delta", batch_id)
-        write_once(edges.withColumn("bucket", _bucket()), f"{self.root}/edges/batch={batch_id}",
-                   partition_by=("bucket",))
+        store_edges(edges, f"{self.root}/edges/batch={batch_id}")
 
         touched = blocks.select("path").distinct()
         # At most EDGE_BUCKETS small numbers: which buckets to read back.
-        buckets = [r[0] for r in touched.select(_bucket()).distinct().collect()]
+        buckets = [r[0] for r in touched.select(edge_bucket()).distinct().collect()]
         self.spark.catalog.refreshByPath(f"{self.root}/edges")
         schema = T.StructType(
             [*edges.schema.fields, T.StructField("batch", T.IntegerType()), T.StructField("bucket", T.IntegerType())]

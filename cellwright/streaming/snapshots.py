@@ -16,9 +16,8 @@ from cellwright.operators.stitch import assemble_tokens, interior_tokens, token_
 from cellwright.plans.joins import reduce_side_join
 from cellwright.sinks.once import FileSystem, write_once
 from cellwright.sources.blocks import directory_blocks
+from cellwright.streaming.blocks import edge_bucket, store_edges
 
-#: Edges are stored in so many groups of files; a batch reads back those that it touches.
-EDGE_BUCKETS = 256
 EDGES = "path string, block_no bigint, day date, t int, j int, piece string, t_last int, batch bigint, bucket int"
 PUBLISHED = "day date, word string, cnt bigint, batch bigint"
 
@@ -26,10 +25,6 @@ PUBLISHED = "day date, word string, cnt bigint, batch bigint"
 BEFORE = "0001-01-01"
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("path"), F.lit(EDGE_BUCKETS)).cast("int")
-
-
 class WordCountSnapshots:
     """State folders below ``root``: ``edges`` and ``published``, each written once per batch id."""
 
@@ -70,10 +65,9 @@ class WordCountSnapshots:
         if self.files.exists(target):
             return
         blocks = blocks.select("path", "block_no", "data", F.to_date("landed_at").alias("day"))
-        edges = token_edges(blocks, "day").withColumn("bucket", _bucket())
-        write_once(edges, f"{self.root}/edges/batch={batch_id}", partition_by=("bucket",))
+        store_edges(token_edges(blocks, "day"), f"{self.root}/edges/batch={batch_id}")
         days = blocks.select("path", "day").distinct()
-        buckets = [row["bucket"] for row in days.select(_bucket().alias("bucket")).distinct().collect()]  # at most EDGE_BUCKETS
+        buckets = [row["bucket"] for row in days.select(edge_bucket().alias("bucket")).distinct().collect()]  # at most EDGE_BUCKETS
         inside = interior_tokens(blocks, "day").groupBy("day", "word").agg(F.count(F.lit(1)).alias("change"))
         changes = inside.unionByName(self._crossing(days, buckets, batch_id)).groupBy("day", "word").agg(F.sum("change").alias("change"))
         changes = changes.where("change <> 0")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 import datetime as dt
+import glob
 
 from cellwright.operators import wordcount as wc
 from cellwright.streaming.blocks import BlockStreamState
@@ -36,6 +37,21 @@ def test_line_counts_with_a_line_end_cut_between_batches(spark, scratch):
     assert (got.lines, got.too_few, got.too_many) == (3, 1, 1)
 
 
+def test_a_batch_adds_one_file_of_edges_per_bucket(spark, scratch):
+    """However many tasks read the blocks, and also where a long file is stored in parts."""
+    rows = [(f"/w/{n % 9}", n, f"a{n} b c{n}") for n in range(90)]
+    state = BlockStreamState(spark, f"{scratch}/state", "tokens", WORD_SUMMARY)
+    blocks = spark.createDataFrame(rows, SCHEMA).repartition(10)
+    state.apply(blocks, 0)
+    state.apply(spark.createDataFrame([("/w/0", 1 << 16, "d e"), ("/w/0", 1, "f g")], SCHEMA), 1)
+    buckets = glob.glob(f"{scratch}/state/edges/batch=0/bucket=*")
+    assert 1 < len(buckets) <= 9
+    assert all(len(glob.glob(f"{bucket}/*.parquet")) == 1 for bucket in buckets)
+    both = [*rows, ("/w/0", 1 << 16, "d e"), ("/w/0", 1, "f g")]
+    expected = sorted(tuple(r) for r in wc.word_count(spark.createDataFrame(both, SCHEMA)).collect())
+    assert sorted(tuple(r) for r in state.result().collect()) == expected
+
+
 def test_puts_are_late_only_after_a_strictly_earlier_arrival(spark, scratch):
     """One arrival time is spread over two batches; the last batch holds an arrival from before."""
     schema = "put_id long, table_name string, row_key string, family string, qualifier string, seq long, loaded_at timestamp_ntz"
