@@ -112,7 +112,11 @@ def _with_index(spark: SparkSession, root: str, directory: str, index: str | Non
     return blocks, directory_blocks(stored, directory)
 
 
-def _indexed_lines(spark: SparkSession, root: str, directory: str, index: str | None) -> DataFrame:
+def _placed_lines(spark: SparkSession, root: str, directory: str, index: str | None, **kw) -> DataFrame:
+    """Lines placed by a stored index, or else by ``file_lines``, which gets ``kw``."""
+    if index is None:
+        # A line end may be cut with an empty block between its halves.
+        return file_lines(_dir_blocks(spark, root, directory).where(F.col("data") != ""), **kw)
     return bi.indexed_lines(*_with_index(spark, root, directory, index))
 
 
@@ -131,12 +135,12 @@ def text_scan(spark: SparkSession, root: str, directory: str = FREE_TEXT, index:
 
     ``index`` is the folder that ``block_index`` wrote for these blocks.
     """
-    return _indexed_lines(spark, root, directory, index).select("path", "offset", "line")
+    return _placed_lines(spark, root, directory, index, offsets=True).select("path", "offset", "line")
 
 
 def numbered_line_scan(spark: SparkSession, root: str, directory: str = FREE_TEXT, index: str | None = None) -> DataFrame:
     """Lines numbered from 1 per file, however many blocks the file has; ``index`` as for ``text_scan``."""
-    return _indexed_lines(spark, root, directory, index).select("path", "line_no", "line")
+    return _placed_lines(spark, root, directory, index, numbered=True).select("path", "line_no", "line")
 
 
 def multi_input_union(
