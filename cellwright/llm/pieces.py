@@ -41,7 +41,8 @@ UNIT = 1_000_000
 #: Stretches that a worker remembers, at most, and the longest of them; one takes about 240 bytes.
 REMEMBERED, REMEMBERED_CHARS = 700_000, 64
 #: A remembered segmentation: its score, what the second choice loses, and the ids.
-HEAD = struct.Struct("<qq")
+HEAD = "<qq"
+HEAD_SIZE = struct.calcsize(HEAD)
 NO_CHOICE = (1 << 62) - 1
 
 
@@ -156,16 +157,16 @@ class Pieces:
                 if found[i] is None:
                     choices = self.search(part, min(n, 2))
                     loss = choices[0][0] - choices[1][0] if len(choices) > 1 else NO_CHOICE
-                    found[i] = HEAD.pack(choices[0][0], loss) + array("i", choices[0][1]).tobytes()
+                    found[i] = struct.pack(HEAD, choices[0][0], loss) + array("i", choices[0][1]).tobytes()
                     known.offer(part, found[i])
         return parts, found
 
     def encode(self, text: str, n: int = 1) -> list[tuple[int, array]]:
         """The ``n`` best segmentations of a text as ``(score, ids)``, best first; fewer if there are no more."""
         parts, found = self.stretches(text, n)
-        best, losses = np.frombuffer(b"".join([own[: HEAD.size] for own in found]), "<i8").reshape(-1, 2).T
+        best, losses = np.frombuffer(b"".join([own[:HEAD_SIZE] for own in found]), "<i8").reshape(-1, 2).T
         score = int(best.sum())
-        first = array("i", b"".join([own[HEAD.size :] for own in found]))
+        first = array("i", b"".join([own[HEAD_SIZE:] for own in found]))
         out = [(score, first)]
         if n > 1:
             # Only the n - 1 stretches that lose least by their second choice can differ from the best.
@@ -175,7 +176,7 @@ class Pieces:
             for i in differ:
                 top = int(best[i])
                 choices = heapq.nsmallest(n, ((loss + top - s, (*picks, (i, k))) for loss, picks in choices for k, (s, _) in enumerate(options[i])))
-            ends = np.cumsum([(len(own) - HEAD.size) // first.itemsize for own in found])
+            ends = np.cumsum([(len(own) - HEAD_SIZE) // first.itemsize for own in found])
             for loss, picks in choices[1:]:
                 own = first[:]
                 for i, k in reversed(picks):
