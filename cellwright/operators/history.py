stream_late_puts: judge each batch of writes once

Symptom: Every micro-batch compared its writes with the earlier ones twice, once for each state folder it writes, and each time read the batch and the stored state more than once.
Evidence: On 1.02 million writes the stream read 25.3 million rows, shuffled 1302 MB and took 1904 CPU seconds a GB. Each stored arrival was read four times per batch, because a null filter in one branch of the prefix scan kept the two branches from sharing a shuffle.
Fix: The arrival order is never null now, so both branches read one shuffle, and the judged writes stay on local disk until both folders are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2865 -> 1356 s, shuffle 14.06 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 14.95 -> 8.62 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 246 -> 246 MB; at 6 GB of input CPU 15815 -> 5176 s, shuffle 83.13 -> 34.42 GB, spill 0.00 -> 0.00 GB, read 89.14 -> 51.68 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 3573 -> 1522 s, shuffle 13.50 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 13.31 -> 7.73 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 288 -> 288 MB.

@@ -47,7 +47,11 @@ def late_puts(valid: DataFrame, keep_all: bool = False) -> DataFrame:
     every put is returned with its ``newer_seq`` (null when none arrived before).
     """
     micros = arrival_micros()
-    arrivals = valid.groupBy(*CELL_KEYS, micros.alias("t")).agg(F.max("seq").alias("arrived_max"))
+    # A put without an arrival time counts as the earliest of its cell. As the
+    # order is never null, Spark adds no null filter to one branch of the prefix
+    # scan only, and both branches read the same shuffle.
+    order = F.coalesce(micros, F.lit(-(1 << 63)))
+    arrivals = valid.groupBy(*CELL_KEYS, order.alias("t")).agg(F.max("seq").alias("arrived_max"))
     seen = ordered_context(
         arrivals, CELL_KEYS, ["t"], totals={"arrived_max": "max"}, seg_bits=ARRIVAL_SEG_BITS
     ).select(*CELL_KEYS, "t", F.col("arrived_max_before").alias("newer_seq"))

@@ -8,6 +8,7 @@ function reads the current result from the state.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -245,16 +246,20 @@ class LatePutState:
             # Earlier arrivals at this batch's cells take part without a put_id.
             earlier = seen.join(valid.select(*keys).distinct(), keys, "left_semi")
             rows = rows.unionByName(earlier, allowMissingColumns=True)
-        puts = hs.late_puts(rows, keep_all=True).where("put_id is not null")
+        # Both writes read the judged puts. On local disk they take no memory from the tasks.
+        puts = hs.late_puts(rows, keep_all=True).where("put_id is not null").persist(StorageLevel.DISK_ONLY)
         flagged = puts.where("newer_seq > seq")
         emitted = self._read("late", batch_id)
         if emitted is not None:
             flagged = flagged.join(emitted.select("put_id"), "put_id", "left_anti")
-        # The new maxima go in first: a stop between the two writes leaves
-        # "late" absent, so the replay recomputes it from the same state.
         newest = puts.where("newer_seq is null or newer_seq < seq").groupBy(*keys, "loaded_at").agg(F.max("seq").alias("seq"))
-        write_once(newest, f"{self.root}/seen/batch={batch_id}")
-        write_once(flagged.select("put_id", "newer_seq").distinct(), f"{self.root}/late/batch={batch_id}")
+        try:
+            # The new maxima go in first: a stop between the two writes leaves
+            # "late" absent, so the replay recomputes it from the same state.
+            write_once(newest, f"{self.root}/seen/batch={batch_id}")
+            write_once(flagged.select("put_id", "newer_seq").distinct(), f"{self.root}/late/batch={batch_id}")
+        finally:
+            puts.unpersist()
 
     def result(self) -> DataFrame:
         late = self._read("late", 1 << 62)

@@ -40,6 +40,27 @@ def test_late_puts_match_brute_force(spark, monkeypatch, seg_bits):
     assert got == sorted(expected)
 
 
+def test_late_puts_with_nulls_and_copies(spark):
+    """A put without an arrival time counts as the earliest; one without a full cell key is never late."""
+    at = [dt.datetime(2026, 11, 1, hour) for hour in range(3)]
+    rows = [
+        (1, "t", "r", "f", "q", "a", 5, None), (2, "t", "r", "f", "q", "a", 3, at[1]), (2, "t", "r", "f", "q", "a", 3, at[1]),
+        (3, "t", "r", "f", "q", "a", None, at[2]), (4, "t", None, "f", "q", "a", 9, at[0]), (5, "t", None, "f", "q", "a", 1, at[1]),
+    ]
+    puts = spark.createDataFrame(rows, PUTS)
+    assert [tuple(r) for r in history.late_puts(puts).collect()] == [(2, "t", "r", "f", "q", 3, 5)]
+    judged = history.late_puts(puts, keep_all=True).select("put_id", "newer_seq").collect()
+    assert sorted(tuple(r) for r in judged) == [(2, 5), (2, 5), (3, 5)]
+
+
+def test_late_puts_are_read_once_for_the_scan_and_once_for_the_result(spark, scratch):
+    spark.createDataFrame(_log(1), PUTS).write.parquet(f"{scratch}/puts")
+    late = history.late_puts(spark.read.parquet(f"{scratch}/puts"))
+    late.collect()
+    plan = late._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 2
+
+
 @pytest.mark.parametrize("seg_bits", [2, 36])
 def test_spans_of_a_cell_meet_without_gap(spark, seg_bits):
     rows = _log(seg_bits)

@@ -7,6 +7,8 @@ import datetime as dt
 import glob
 
 from cellwright.operators import wordcount as wc
+from cellwright.sinks.once import write_once
+from cellwright.streaming import jobs
 from cellwright.streaming.blocks import BlockStreamState
 from cellwright.streaming.jobs import AUDIT_SUMMARY, WORD_SUMMARY, LatePutState
 
@@ -62,3 +64,18 @@ def test_puts_are_late_only_after_a_strictly_earlier_arrival(spark, scratch):
         rows = [(n, "t", "r", "f", "q", seq, dt.datetime(2026, 12, 1, 0, minute)) for n, seq, minute in batch]
         state.apply(spark.createDataFrame(rows, schema), min(i, 2))
     assert sorted(tuple(row) for row in state.result().collect()) == [(3, 5), (6, 9)]
+
+
+def test_a_batch_of_puts_is_judged_once_for_both_writes(spark, scratch, monkeypatch):
+    plans = []
+
+    def noted(df, target):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write_once(df, target)
+
+    monkeypatch.setattr(jobs, "write_once", noted)
+    schema = "put_id long, table_name string, row_key string, family string, qualifier string, seq long, loaded_at timestamp_ntz"
+    puts = spark.createDataFrame([(1, "t", "r", "f", "q", 5, dt.datetime(2026, 12, 1))], schema)
+    LatePutState(spark, f"{scratch}/late").apply(puts, 0)
+    assert len(plans) == 2 and all("InMemoryRelation" in plan for plan in plans)
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
