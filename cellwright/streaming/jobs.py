stream_secondary_index: read each batch once and compare its values once

Symptom: Every micro-batch was read about five times, and the table's stored cells three times, to find out which indexed values had changed.
Evidence: Spark's event log of one run over 102,283 writes on 8 local cores shows 1.70 million rows read, 318 jobs, 29.0 MB shuffled and 23.1 CPU seconds. The changed values were worked out anew for each write that needs them.
Fix: The table's valid writes stay on local disk while their batch is applied. The changed values come from one grouping of the values before and after, and are stored beside the earlier ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1878 -> 1147 s, shuffle 2.98 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 10.35 -> 6.26 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 174 -> 147 MB; at 6 GB of input CPU 5418 -> 3459 s, shuffle 17.65 -> 14.00 GB, spill 0.00 -> 0.00 GB, read 59.93 -> 37.70 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 420 -> 319 MB; with hot keys, at 1 GB of input CPU 1732 -> 1117 s, shuffle 2.54 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 5.58 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 172 -> 141 MB.

@@ -19,7 +19,7 @@ from cellwright.operators import cells as cl
 from cellwright.operators import history as hs
 from cellwright.operators import fields as fld
 from cellwright.operators import indexes as ix
-from cellwright.sinks.once import write_once
+from cellwright.sinks.once import stored, write_once
 from cellwright.sinks.store import CellStore
 from cellwright.sources.blocks import directory_blocks
 from cellwright.streaming.blocks import BlockStreamState, Summary, run_block_stream
@@ -147,19 +147,18 @@ def stream_secondary_index(puts: DataFrame, families: DataFrame, store_root: str
             "row_key", "qualifier", "value"
         )
 
-    def holder_cells(rows: DataFrame, held: str | None, batch_id: int) -> DataFrame:
+    def holder_cells(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(
             F.lit(holders_table).alias("table_name"),
             F.col("value").alias("row_key"),
             F.lit(HOLDER_FAMILY).alias("family"),
             F.concat(F.col("qualifier"), F.lit("\t"), F.col("row_key")).alias("qualifier"),
-            F.lit(held).cast("string").alias("value"),
+            F.when(F.col("came") > 0, F.lit("1")).alias("value"),
             F.lit(batch_id).cast("bigint").alias("seq"),
         )
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
+    def apply(valid: DataFrame, batch_id: int) -> None:
         tag = f"s{batch_id:09d}"
-        valid = cl.valid_puts(batch.where(F.col("table_name") == table), families)
         touched = (
             valid.where((F.col("family") == family) & F.col("qualifier").isin(list(qualifiers)))
             .select("row_key", "qualifier")
@@ -170,14 +169,15 @@ def stream_secondary_index(puts: DataFrame, families: DataFrame, store_root: str
         write_once(values_of(touched), before_path)
         before = spark.read.parquet(before_path)
         cs.put_many([table], valid, batch=tag)
-        after = values_of(touched)
-        keys = ["row_key", "qualifier", "value"]
-        gone = before.join(after, keys, "left_anti")
-        came = after.join(before, keys, "left_anti")
-        changes = holder_cells(gone, None, batch_id).unionByName(holder_cells(came, "1", batch_id))
-        cs.put_many([holders_table], changes, batch=tag, deletes=True)
-
-        affected = gone.select("qualifier", "value").unionByName(came.select("qualifier", "value")).distinct()
+        # A value held both before and after adds up to 0.
+        moves = before.withColumn("came", F.lit(-1)).unionByName(values_of(touched).withColumn("came", F.lit(1)))
+        changed = stored(
+            moves.groupBy("row_key", "qualifier", "value").agg(F.sum("came").alias("came")).where("came <> 0"),
+            f"{store_root}/_index_work/changed/batch={batch_id}",
+        )
+        cs.put_many([holders_table], holder_cells(changed, batch_id), batch=tag, deletes=True)
+
+        affected = changed.select("qualifier", "value").distinct()
         holders = (
             cs.scan(holders_table)
             .join(affected.select(F.col("value").alias("row_key")), "row_key", "left_semi")
@@ -200,6 +200,14 @@ def stream_secondary_index(puts: DataFrame, families: DataFrame, store_root: str
         )
         cs.put_many(index_tables, entries, batch=tag, deletes=True)
 
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        # Every step reads the table's puts. On local disk they take no memory from the tasks.
+        valid = cl.valid_puts(batch.where(F.col("table_name") == table), families).persist(StorageLevel.DISK_ONLY)
+        try:
+            apply(valid, batch_id)
+        finally:
+            valid.unpersist()
+
     return puts.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint).start()
 
 

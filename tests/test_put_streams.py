@@ -60,3 +60,28 @@ def test_a_stream_repoints_entries_that_a_job_wrote(spark, scratch):
     query.processAllAvailable()
     query.stop()
     assert [(r["row_key"], r["value"]) for r in CellStore(spark, f"{scratch}/store").scan("accounts-name").collect()] == [("ann", "a2")]
+
+
+def test_an_index_stream_reads_each_batch_once_and_repoints_moved_values(spark, scratch):
+    def put(number, key, value, qualifier="name", family="f1"):
+        return number, "accounts", key, family, qualifier, value, number, dt.datetime(2026, 12, 1)
+
+    families = spark.createDataFrame([(table, "f1", "gz", "diff") for table in ("accounts", "accounts-name", "accounts-city")], FAMILIES)
+    cs = CellStore(spark, f"{scratch}/store")
+    for table in ("accounts", "accounts-name", "accounts-city"):
+        cs.create(table, ["f1"])
+    batches = [
+        ([put(1, "a1", "ann"), put(2, "a2", "ann"), put(2, "a2", "ann"), put(3, "a3", "eve"), put(4, "a4", None), put(5, None, "ida")], {"ann": "a2", "eve": "a3"}),
+        ([put(6, "a2", "bob"), put(7, "a3", ""), put(8, "a1", "ann"), put(9, "a5", "joe", None), put(10, "a5", "joe", "name", None)], {"ann": "a1", "bob": "a2"}),
+    ]
+    spark.createDataFrame([], PUTS).write.parquet(f"{scratch}/arriving")
+    query = streams.stream_secondary_index(
+        spark.readStream.schema(PUTS).parquet(f"{scratch}/arriving"), families, f"{scratch}/store", f"{scratch}/ckpt", "accounts", "f1", ("name", "city")
+    )
+    for rows, expected in batches:
+        spark.createDataFrame(rows, PUTS).coalesce(1).write.mode("append").parquet(f"{scratch}/arriving")
+        query.processAllAvailable()
+        assert {r["row_key"]: r["value"] for r in cs.scan("accounts-name").collect()} == expected
+    read = sum(progress["numInputRows"] for progress in query.recentProgress)
+    query.stop()
+    assert read == sum(len(rows) for rows, _ in batches)
