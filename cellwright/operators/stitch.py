@@ -19,6 +19,8 @@ piece, which is dropped, and line numbers subtract the phantoms before them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,16 +70,19 @@ def interior_tokens(blocks: DataFrame, flag: str | None = None) -> DataFrame:
     return blocks.select("path", *extra, F.explode(_interior(split_tokens("data"))).alias("word"))
 
 
-def assemble_tokens(edges: DataFrame, flag: str | None = None, seg_bits: int = 16) -> DataFrame:
-    """Join edge pieces of neighbouring blocks into the tokens that cross block cuts."""
+def assemble_tokens(edges: DataFrame, flag: str | None = None, seg_bits: int = 16, keys: Sequence[str] = ("path",)) -> DataFrame:
+    """Join edge pieces of neighbouring blocks into the tokens that cross block cuts.
+
+    ``keys`` tell apart the texts that the pieces belong to.
+    """
     extra = [flag] if flag else []
-    ctx = ordered_context(edges, ["path"], ["block_no", "j"], totals=["t_last"], seg_bits=seg_bits)
+    ctx = ordered_context(edges, keys, ["block_no", "j"], totals=["t_last"], seg_bits=seg_bits)
     aggs = [_join_pieces().alias("word")] + ([F.max(flag).alias(flag)] if flag else [])
     return (
         ctx.where(F.col("piece") != "")
-        .groupBy("path", (F.col("t_last_before") + F.col("j")).alias("idx"))
+        .groupBy(*keys, (F.col("t_last_before") + F.col("j")).alias("idx"))
         .agg(*aggs)
-        .select("path", *extra, "word")
+        .select(*keys, *extra, "word")
     )
 
 

@@ -22,15 +22,11 @@ def word_count_change(blocks: DataFrame, arrived: Column) -> DataFrame:
     last word pieces are joined anew, since a new block may complete or part them.
     """
     edges = token_edges(blocks.withColumn("_new", arrived), "_new")
-    parts = (
-        (interior_tokens(blocks.where(arrived)), 1), (assemble_tokens(edges.drop("_new")), 1),
-        (assemble_tokens(edges.where("not _new").drop("_new")), -1),
-    )
-    changes = None
-    for words, sign in parts:
-        counted = words.groupBy("word").agg((F.count(F.lit(1)) * sign).alias("cnt"))
-        changes = counted if changes is None else changes.unionByName(counted)
-    return changes.groupBy("word").agg(F.sum("cnt").alias("cnt")).where("cnt <> 0")
+    # Pieces of the others take part twice: as they join now, and taken off as they joined before.
+    signs = F.when(~F.col("_new"), F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(1)))
+    joined = assemble_tokens(edges.select("*", F.explode(signs).alias("sign")), keys=["path", "sign"])
+    whole = interior_tokens(blocks.where(arrived)).withColumn("sign", F.lit(1))
+    return whole.unionByName(joined).groupBy("word").agg(F.sum("sign").alias("cnt")).where("cnt <> 0")
 
 
 def word_count_by_file(blocks: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellwright.jobs import store as store_jobs
 from cellwright.jobs import wordcount_tables as wt
+from cellwright.operators import wordcount as wc
 from cellwright.sinks.store import CellStore
 
 CELL = "row_key string, family string, qualifier string, value string, seq long"
@@ -160,3 +161,17 @@ def test_a_put_while_new_cells_are_written_stays(spark, scratch):
     cs._stage = stage
     cs.replace("t", _cells(spark, ("c", "3", 1)))
     assert _scan(cs, "t") == {"b": "2", "c": "3"}
+
+
+def test_changed_word_counts_read_old_blocks_once_for_both_states(spark, scratch):
+    old, new = dt.datetime(2026, 12, 1), dt.datetime(2026, 12, 2)
+    rows = [
+        ("/a", 0, "one two th", old), ("/a", 1, "ree four", new), ("/a", 2, "", old), ("/a", 3, "teen five", old),
+        ("/b", 0, "two", None), ("/b", 1, " two", new), ("/c", 0, None, old), ("/c", 1, "six six six", new),
+    ]
+    spark.createDataFrame(rows, BLOCK).write.parquet(f"{scratch}/blocks")
+    change = wc.word_count_change(spark.read.parquet(f"{scratch}/blocks"), F.col("landed_at") > F.lit(old))
+    expected = {"thteen": -1, "three": 1, "fourteen": 1, "two": 2, "six": 3}
+    assert {row["word"]: row["cnt"] for row in change.collect()} == expected
+    plan = change._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 3
